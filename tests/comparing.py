@@ -30,12 +30,12 @@ def as_tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return [tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row) for row in rows]
 
 
-def assert_same_rows(actual: pa.Table | DataFrame, expected: list[tuple]) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: list[tuple], where: str = "") -> None:
     found, wanted = Counter(as_tuples(actual)), Counter(expected)
     unexpected, missing = list(found - wanted), list(wanted - found)
     if unexpected or missing:
         raise AssertionError(
-            f"{len(unexpected)} unexpected rows, such as {str(unexpected[:3])[:900]}; "
+            f"{where}{len(unexpected)} unexpected rows, such as {str(unexpected[:3])[:900]}; "
             f"{len(missing)} missing rows, such as {str(missing[:3])[:900]}"
         )
 
@@ -45,4 +45,4 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: st
     expected = run_sql(folder, sql)
     layouts = [[(field.name, str(field.type)) for field in t.schema] for t in (actual, expected)]
     assert layouts[0] == layouts[1], layouts
-    assert_same_rows(actual, as_tuples(expected))
+    assert_same_rows(actual, as_tuples(expected), f"in {folder}: ")

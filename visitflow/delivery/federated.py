@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from visitflow.delivery.publishing import Delivery, publish
-from visitflow.delivery.records import check_records
+from visitflow.delivery.records import CheckedRecords, check_records
 from visitflow.functions.diagnoses import CHRONIC
 from visitflow.operators.keyed import union_all
 from visitflow.periods import REPORTING_START, STANDARD_LOOKBACK, Period
@@ -26,17 +26,14 @@ _HOME_FACILITY = "(SELECT MIN(hospitalcode) FROM opdconfig)"
 _MATCH_OPERATORS = {"mysql": "REGEXP", "postgresql": "~"}
 
 
-def sync_from_databases(
+def gather_report(
     spark: SparkSession,
     databases: Sequence[Database],
     report: Report,
     today: date,
-    destination: Endpoint | str | None,
-    timeout: float = DEFAULT_TIMEOUT,
-    dry_run: bool = False,
     statements: Sequence[str] = (),
-) -> Delivery:
-    """Have every server compute the report, all at once, then check and deliver the rows together.
+) -> CheckedRecords:
+    """Have every server compute the report, all at once, and check their rows together.
 
     Given ``statements`` in the servers' own dialect, the last is the report and the others run
     before it on the same connection. No facility may be reported by two databases, because the
@@ -48,7 +45,20 @@ def sync_from_databases(
     for database in databases:
         *setup, query = statements or [server_sql(report, database.dialect, today)]
         results.append(database.read_query(spark, query, setup))
-    return publish(check_records(union_all(results), report), destination, timeout, dry_run)
+    return check_records(union_all(results), report)
+
+
+def sync_from_databases(
+    spark: SparkSession,
+    databases: Sequence[Database],
+    report: Report,
+    today: date,
+    destination: Endpoint | str | None,
+    timeout: float = DEFAULT_TIMEOUT,
+    dry_run: bool = False,
+) -> Delivery:
+    """Gather a report from the facilities' servers and deliver it."""
+    return publish(gather_report(spark, databases, report, today), destination, timeout, dry_run)
 
 
 def server_sql(report: Report, dialect: str, today: date) -> str:

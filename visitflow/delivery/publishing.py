@@ -125,7 +125,9 @@ def _summarize(receipts: DataFrame, report: Report) -> tuple[Answer, ...]:
         .agg(F.count("*"), F.min_by(F.struct("body_kind", text), "request_id"))
         .collect()
     )
-    return tuple(
-        Answer(outcome, status, count, json.loads(body) if report.strict and kind == "json" else body)
-        for outcome, status, count, (kind, body) in groups
-    )
+    answers = []
+    for outcome, status_code, requests, (kind, body) in groups:
+        if report.strict and status_code is not None and kind != "text":
+            body = json.loads(body or "null")
+        answers.append(Answer(outcome, status_code, requests, body))
+    return tuple(answers)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from visitflow import files
 from visitflow.delivery.batches import BatchCourier, sound_rows
 from visitflow.delivery.publishing import DeliveryError, request_bodies
 from visitflow.delivery.records import CheckedRecords, normalize_report_rows
-from visitflow.delivery.sync import SyncRun, sync_report, sync_statements
+from visitflow.delivery.sync import compute_report, run_jobs, sync_report, sync_statements
 from visitflow.operators.keyed import constant_rows, latest_per_key, union_all
 from visitflow.periods import ANALYSIS_DAY
 from visitflow.reports import REMED, REPORTS, VISIT_TYPE, Report
@@ -111,9 +112,10 @@ def custom_query_sync(
 
 def startup_sync_run(spark: SparkSession, source: Source, today: date = ANALYSIS_DAY) -> DataFrame:
     """Show how both jobs end against an accepting, a rejecting and an unreachable receiver."""
-    run, outcomes = SyncRun(spark, source, today), []
+    compute_once = cache(partial(compute_report, open_tables(spark, source), today=today))
+    outcomes = []
     for receiver, reply in RECEIVER_BEHAVIOURS.items():
-        for job in run.run_jobs({report.name: FixedEndpoint(reply) for report in REPORTS}):
+        for job in run_jobs(compute_once, {report.name: FixedEndpoint(reply) for report in REPORTS}):
             if job.records is None:
                 raise job.error
             outcomes.append((receiver, job.report_name, job.records, job.status_code, job.exit_code))
@@ -125,8 +127,8 @@ def dry_run_payloads(spark: SparkSession, source: Source, today: date = ANALYSIS
 
     A report has at most one record per facility and day, however many visits lie behind it.
     """
-    run = SyncRun(spark, source, today)
-    return union_all(_preview(spark, run.records(report)) for report in REPORTS)
+    tables = open_tables(spark, source)
+    return union_all(_preview(spark, compute_report(tables, report, today)) for report in REPORTS)
 
 
 def _preview(spark: SparkSession, checked: CheckedRecords) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,46 +91,42 @@ class JobRun:
         return self.delivery.status_code if self.delivery else None
 
 
-class SyncRun:
-    """Both reports as of one day. Each is computed once, however often it is delivered."""
-
-    def __init__(self, spark: SparkSession, source: Source, today: date) -> None:
-        self.tables = open_tables(spark, source)
-        self.today = today
-        self._computed: dict[Report, CheckedRecords] = {}
-
-    def records(self, report: Report) -> CheckedRecords:
-        if report not in self._computed:
-            self._computed[report] = compute_report(self.tables, report, self.today)
-        return self._computed[report]
-
-    def run_jobs(
-        self,
-        destinations: Mapping[str, Endpoint | str],
-        timeout: float = DEFAULT_TIMEOUT,
-        dry_run: bool = False,
-        reports: Sequence[Report] = REPORTS,
-    ) -> list[JobRun]:
-        """Deliver the reports in turn, each to the destination under its name.
-
-        A job's failure is logged and returned, and never keeps the next job from running.
-        """
-        return [
-            self._run_job(report, destinations.get(report.name), timeout, dry_run)
-            for report in reports
-        ]
-
-    def _run_job(
-        self, report: Report, destination: Endpoint | str | None, timeout: float, dry_run: bool
-    ) -> JobRun:
+def sync_all(
+    spark: SparkSession,
+    source: Source,
+    today: date,
+    destinations: Mapping[str, Endpoint | str],
+    timeout: float = DEFAULT_TIMEOUT,
+    dry_run: bool = False,
+) -> list[JobRun]:
+    """Run both jobs, visit types first. This is what a schedule starts twice a day."""
+    compute = partial(compute_report, open_tables(spark, source), today=today)
+    return run_jobs(compute, destinations, timeout, dry_run)
+
+
+def run_jobs(
+    compute: Callable[[Report], CheckedRecords],
+    destinations: Mapping[str, Endpoint | str],
+    timeout: float = DEFAULT_TIMEOUT,
+    dry_run: bool = False,
+    reports: Sequence[Report] = REPORTS,
+) -> list[JobRun]:
+    """Compute and deliver the reports in turn, each to the destination under its name.
+
+    A job's failure is logged and returned, and never keeps the next job from running.
+    """
+    runs = []
+    for report in reports:
         started_at = datetime.now(UTC)
         log.info("%s: started", report.name)
         size = delivery = failure = None
         try:
-            size = self.records(report).size
-            delivery = publish(self.records(report), destination, timeout, dry_run)
+            checked = compute(report)
+            size = checked.size
+            delivery = publish(checked, destinations.get(report.name), timeout, dry_run)
             log.info("%s: finished", report.name)
         except Exception as error:
             failure = error
             log.error("%s: failed: %s", report.name, error)
-        return JobRun(report.name, started_at, datetime.now(UTC), size, delivery, failure)
+        runs.append(JobRun(report.name, started_at, datetime.now(UTC), size, delivery, failure))
+    return runs

@@ -75,7 +75,8 @@ def approx_common_baskets(spark: SparkSession, source: Source, one_in: int = 100
             F.count("signature").alias("baskets"),
         )
     )
-    combined = partial.agg(
+    # Combining no sketches at all is an error, which a constant grouping key turns into no row.
+    combined = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("baskets").alias("all_baskets"),
     )

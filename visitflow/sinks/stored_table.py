@@ -55,6 +55,7 @@ def by_hash(column: str, buckets: int) -> Partitioning:
 class _Version:
     number: int = 0
     schema: dict | None = None
+    divided_by: str | None = None
     loads_by_partition: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
 
@@ -193,6 +194,14 @@ class StoredTable:
         replaced: Collection[str] = (),
         batch: int | None = None,
     ) -> None:
+        loads = {
+            partition: list(kept)
+            for partition, kept in version.loads_by_partition.items()
+            if partition not in replaced
+        }
+        if loads and version.divided_by != self.partitioning.expression:
+            raise ValueError(f"the table at {self.path} is divided by {version.divided_by}")
+
         load, name = uuid.uuid4().hex, self.partitioning.name
         # Rebalancing splits a large partition over several tasks and keeps a small one in one file.
         divided = rows.withColumn(name, F.expr(self.partitioning.expression))
@@ -200,15 +209,15 @@ class StoredTable:
             divided = divided.hint("rebalance", name)
         divided.write.partitionBy(name).parquet(f"{self.path}/loads/{load}")
 
-        loads = {
-            partition: list(kept)
-            for partition, kept in version.loads_by_partition.items()
-            if partition not in replaced
-        }
         for partition in files.list_names(self.spark, f"{self.path}/loads/{load}"):
             loads.setdefault(partition, []).append(load)
-        last_batch = version.last_batch if batch is None else batch
-        following = _Version(version.number + 1, rows.schema.jsonValue(), loads, last_batch)
+        following = _Version(
+            number=version.number + 1,
+            schema=rows.schema.jsonValue(),
+            divided_by=self.partitioning.expression,
+            loads_by_partition=loads,
+            last_batch=version.last_batch if batch is None else batch,
+        )
         text = json.dumps(asdict(following))
         files.publish_text(self.spark, f"{self.path}/versions", f"{following.number:010}.json", text)
 

@@ -77,9 +77,10 @@ class Database:
 
     def read_query(self, spark: SparkSession, query: str, setup: Sequence[str] = ()) -> DataFrame:
         """The result of a query that the server runs itself, after the ``setup`` statements."""
-        reader = self._reader(spark).option("query", query)
+        reader = self._reader(spark).option("query", query.strip().removesuffix(";"))
         if setup:
-            reader = reader.option("sessionInitStatement", ";\n".join(setup))
+            script = ";\n".join(statement.strip().removesuffix(";") for statement in setup)
+            reader = reader.option("sessionInitStatement", script)
             if self.dialect == "mysql":
                 reader = reader.option("allowMultiQueries", "true")
         return reader.load()

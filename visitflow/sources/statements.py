@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.sources.schemas import SCHEMAS
 from visitflow.sources.tables import Tables
@@ -15,8 +16,7 @@ from visitflow.workspace import checkpoint
 def run_statements(tables: Tables, statements: Sequence[str]) -> DataFrame:
     """Run the statements in order and return the last result set, or no rows if none has one.
 
-    The tables that the statements mention are temporary views for the length of the run. Each
-    result is computed in its turn, so later statements may drop or change what it read.
+    Each result is computed in its turn, so later statements may drop or change what it read.
     """
     if isinstance(statements, str):
         statements = [statements]
@@ -24,17 +24,26 @@ def run_statements(tables: Tables, statements: Sequence[str]) -> DataFrame:
     if not statements:
         raise ValueError("there is no statement to run")
 
-    spark = tables.spark
-    mentioned = SCHEMAS.keys() & set(re.findall(r"\w+", " ".join(statements).lower()))
-    for table in mentioned:
-        tables[table].createOrReplaceTempView(table)
-    try:
-        last_result = spark.range(0).select()
-        for statement in statements:
-            result = spark.sql(statement)
-            if result.columns:
-                last_result = checkpoint(result)
-        return last_result
-    finally:
-        for table in mentioned:
-            spark.catalog.dropTempView(table)
+    words = set(re.findall(r"\w+", " ".join(statements).lower()))
+    session = _private_session(tables, SCHEMAS.keys() & words)
+    last_result = session.range(0).select()
+    for statement in statements:
+        result = session.sql(statement)
+        if result.columns:
+            last_result = checkpoint(result)
+    return last_result
+
+
+def _private_session(tables: Tables, names: Iterable[str]) -> SparkSession:
+    """A session with the named tables as views, whose views and settings affect no other run."""
+    spark, session = tables.spark, tables.spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    shared_views = spark.conf.get("spark.sql.globalTempDatabase")
+    for name in names:
+        handle = f"{name}_{uuid.uuid4().hex}"
+        tables[name].createGlobalTempView(handle)
+        session.table(f"{shared_views}.{handle}").createTempView(name)
+        spark.catalog.dropGlobalTempView(handle)
+    return session
