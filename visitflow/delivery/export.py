@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.functions.json_writing import json_object, json_safe
+from visitflow.operators.frames import spread
 from visitflow.sources.tables import Source, open_tables
 from visitflow.workspace import new_folder
 
@@ -16,7 +17,7 @@ def export_json_lines(spark: SparkSession, source: Source, target: str | None =
 
     Dates and times are ISO text, decimals have no trailing zeros and nulls are written out.
     """
-    lines = open_tables(spark, source)["opitemrece"]
+    lines = spread(open_tables(spark, source)["opitemrece"])
     record = json_object([json_safe(lines.schema[name]) for name in EXPORTED_MEMBERS])
     exported = lines.select("line_id", record.alias("json_line"))
     exported.select("json_line").write.text(target or new_folder(spark, "json_lines"))

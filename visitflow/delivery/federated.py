@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from visitflow.delivery.publishing import Delivery, publish
 from visitflow.delivery.records import CheckedRecords, check_records
 from visitflow.functions.diagnoses import CHRONIC
-from visitflow.operators.keyed import union_all
+from visitflow.operators.frames import union_all
 from visitflow.periods import REPORTING_START, STANDARD_LOOKBACK, Period
 from visitflow.reports import COUNTED_CODES, REPEAT_COUNT, VISIT_TYPE, Report
 from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint

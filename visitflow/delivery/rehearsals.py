@@ -19,7 +19,8 @@ from visitflow.delivery.batches import BatchCourier, sound_rows
 from visitflow.delivery.publishing import DeliveryError, request_bodies
 from visitflow.delivery.records import CheckedRecords, normalize_report_rows
 from visitflow.delivery.sync import compute_report, run_jobs, sync_report, sync_statements
-from visitflow.operators.keyed import constant_rows, latest_per_key, union_all
+from visitflow.operators.frames import constant_rows, union_all
+from visitflow.operators.keyed import latest_per_key
 from visitflow.periods import ANALYSIS_DAY
 from visitflow.reports import REMED, REPORTS, VISIT_TYPE, Report
 from visitflow.sinks.endpoints import FixedEndpoint, FolderEndpoint, Reply

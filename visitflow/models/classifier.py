@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.operators.keyed import union_all
+from visitflow.operators.frames import union_all
 from visitflow.sinks.stored_table import StoredTable
 from visitflow.workspace import materialize
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from visitflow.functions.diagnoses import CHRONIC
 from visitflow.functions.text import matches_whole
 from visitflow.models.classifier import assess, report_quality, score, train_and_store
+from visitflow.operators.frames import constant_rows, union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import constant_rows, union_all
 from visitflow.periods import ALL_DATES, REPORTING_START, day_literal
 from visitflow.plans.baskets import BASKET_KEY, basket_drugs, drug_lines
 from visitflow.sources.tables import Source, Tables, open_tables

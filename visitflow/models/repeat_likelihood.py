@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from visitflow.functions.diagnoses import any_code_matches
 from visitflow.models.classifier import assess, report_quality, score, train_and_store
 from visitflow.operators.asof import days_before
+from visitflow.operators.frames import constant_rows
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import constant_rows
 from visitflow.periods import ANALYSIS_DAY, REPORTING_START, Period
 from visitflow.plans.baskets import BASKET_KEY
-from visitflow.plans.pairing import STANDARD_RULES, RepeatRules, RepeatSearch, one_pair_per_visit
+from visitflow.plans.pairing import (
+    STANDARD_RULES,
+    RepeatRules,
+    RepeatSearch,
+    compare_pairs,
+    one_pair_per_visit,
+    paired_baskets,
+)
 from visitflow.sources.tables import Source, Tables, open_tables
 from visitflow.workspace import materialize, new_folder
 
@@ -65,29 +72,38 @@ def repeat_examples(tables: Tables, today: date, rules: RepeatRules = STANDARD_R
     is kept depends on later days.
     """
     search = RepeatSearch(tables, Period(last=today), rules)
+    pairs = materialize(search.with_prior(search.tested()))
+    codes = search.codes(paired_baskets(pairs)).withColumns(
+        {
+            "diagnoses": F.log1p(F.size("codes")),
+            "in_cohort": any_code_matches(F.col("codes"), rules.cohort).cast("int"),
+        }
+    )
     compared = materialize(
-        search.compare(materialize(search.with_prior(search.tested()))).select(
+        compare_pairs(pairs, search.contents(pairs), codes).select(
             *BASKET_KEY,
             "is_repeat",
             F.floor(F.datediff("vstdate", "prior_date") / 7).alias("gap_weeks"),
             F.log1p(F.size("prior_contents")).alias("prior_drugs"),
-            F.log1p(F.array_size("prior_codes")).alias("prior_diagnoses"),
-            any_code_matches(F.col("prior_codes"), rules.cohort).cast("int").alias("prior_in_cohort"),
-        )
-    )
-    earlier = days_before(["hn"], "vstdate", rules.lookback.min_gap)
-    repeats, changes = F.col("repeats"), F.col("changes")
-    record = (
-        compared.groupBy("hn", "vstdate")
-        .agg(F.count_if("is_repeat").alias("repeats"), F.count_if(~F.col("is_repeat")).alias("changes"))
-        .select(
-            "hn",
-            "vstdate",
-            (F.log1p(F.sum(repeats).over(earlier)) - F.log1p(F.sum(changes).over(earlier))).alias(
-                "repeat_log_odds"
-            ),
-            F.last(F.signum(repeats - changes)).over(earlier).alias("last_outcome"),
+            "prior_diagnoses",
+            "prior_in_cohort",
         )
     )
+    record = _track_record(compared, rules.lookback.min_gap)
     examples = lookup_join(one_pair_per_visit(compared), record, ["hn", "vstdate"])
     return examples.fillna(0, list(FEATURES))
+
+
+def _track_record(compared: DataFrame, min_gap: int) -> DataFrame:
+    """Per patient and day: how the comparisons at least ``min_gap`` days earlier turned out."""
+    days = compared.groupBy("hn", "vstdate").agg(
+        F.count_if("is_repeat").alias("repeats"), F.count_if(~F.col("is_repeat")).alias("changes")
+    )
+    earlier = days_before(["hn"], "vstdate", min_gap)
+    repeats, changes = (F.log1p(F.sum(name).over(earlier)) for name in ("repeats", "changes"))
+    return days.select(
+        "hn",
+        "vstdate",
+        (repeats - changes).alias("repeat_log_odds"),
+        F.last(F.signum(F.col("repeats") - F.col("changes"))).over(earlier).alias("last_outcome"),
+    )

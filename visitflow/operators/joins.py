@@ -27,6 +27,10 @@ def lookup_join(
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    # Sorting looks at the first eight bytes first, in which serial numbers as text rarely differ.
+    on_both_sides = set(rows.dtypes) & set(lookup.dtypes)
+    if texts := [key for key in keys if (key, "string") in on_both_sides]:
+        matches.insert(0, F.xxhash64(*texts) == F.xxhash64(*(aliases[key] for key in texts)))
     if condition is not None:
         matches.append(condition)
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -1,31 +1,13 @@
-"""Combining frames, and choosing rows within each key."""
+"""Choosing or summing rows within each key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def constant_rows(
-    spark: SparkSession, rows: Sequence[Sequence[object]], types: Mapping[str, str]
-) -> DataFrame:
-    """A few rows known in advance, as literals in the plan so that no Python task is needed."""
-
-    def record(row: Sequence[object]) -> Column:
-        typed = zip(row, types.items(), strict=True)
-        return F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in typed))
-
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(record, rows))))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def last_row(order: Sequence[str], others: Sequence[str]) -> Column:
     """Aggregate to the struct of the row that sorts last by ``order``. Nulls sort first."""
     return F.max(F.struct(*order, *others))

@@ -36,7 +36,8 @@ def basket_contents(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Lines are summed before they are collected, so an array is never longer than the drug list.
     """
     key = [*scope, *BASKET_KEY]
-    totals = lines.groupBy(*key, "icode").agg(F.sum("qty").alias("total"))
+    # Summing scatters a basket's drugs, so collecting them before the next shuffle gains nothing.
+    totals = lines.groupBy(*key, "icode").agg(F.sum("qty").alias("total")).repartition(*key)
     entry = F.when(F.col("total").isNotNull(), F.struct("icode", "total"))
     return totals.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias("contents"))
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from visitflow.functions.diagnoses import CHRONIC
 from visitflow.functions.text import matches_whole
 from visitflow.operators.asof import days_before
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import union_all
 from visitflow.operators.series import date_spine, fill_gaps
 from visitflow.periods import (
     RESTATED_PERIOD,
@@ -28,13 +28,7 @@ from visitflow.periods import (
     at_time,
     day_literal,
 )
-from visitflow.plans.baskets import (
-    BASKET_KEY,
-    basket_contents,
-    code_sets,
-    drug_lines,
-    unpack_prior,
-)
+from visitflow.plans.baskets import BASKET_KEY, basket_contents, code_sets, drug_lines, unpack_prior
 from visitflow.plans.pairing import compare_pairs, paired_baskets
 from visitflow.sources.tables import Source, open_tables
 from visitflow.workspace import materialize

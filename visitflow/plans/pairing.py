@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from visitflow.functions.diagnoses import CHRONIC, CODE_READINGS
 from visitflow.functions.signatures import equal_and_filled, set_key
 from visitflow.functions.text import matches_whole
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import latest_per_key, union_all
+from visitflow.operators.keyed import latest_per_key
 from visitflow.periods import STANDARD_LOOKBACK, Lookback, Period
 from visitflow.plans.baskets import (
     BASKET_KEY,
@@ -154,19 +155,16 @@ def compare_pairs(
 ) -> DataFrame:
     """Add ``same_drugs``, ``same_diagnoses`` and ``is_repeat``, none of which is ever null.
 
-    Also adds ``contents``, ``prior_contents`` and ``prior_codes``. The tested side carries only a
-    bounded key of its codes through the shuffle between the two joins.
+    Both baskets' ``contents`` are attached too, as is any further column of ``codes``. The code sets
+    themselves are not: only their bounded keys are copied to the baskets of a visit number.
     """
-    keyed_codes = codes.withColumn("code_key", set_key(F.col("codes")))
-    details = lookup_join(contents, keyed_codes, [*scope, "vn"], "left")
+    keys = codes.withColumn("code_key", set_key(F.col("codes"))).drop("codes")
+    details = lookup_join(contents, keys, [*scope, "vn"], "left")
     same_drugs = equal_and_filled(F.col("contents"), F.col("prior_contents"))
     same_diagnoses = equal_and_filled(F.col("code_key"), F.col("prior_code_key"))
-    return attach_to_both(pairs, details, scope).select(
-        *pairs.columns,
-        "contents",
-        "prior_contents",
-        "prior_codes",
-        same_drugs.alias("same_drugs"),
-        same_diagnoses.alias("same_diagnoses"),
-        (same_drugs & same_diagnoses).alias("is_repeat"),
-    )
+    verdicts = {
+        "same_drugs": same_drugs,
+        "same_diagnoses": same_diagnoses,
+        "is_repeat": same_drugs & same_diagnoses,
+    }
+    return attach_to_both(pairs, details, scope).withColumns(verdicts)

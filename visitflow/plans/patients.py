@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.diagnoses import CHRONIC, DIABETES, HYPERTENSION
 from visitflow.functions.text import matches_whole
+from visitflow.operators.frames import union_all
 from visitflow.operators.graphs import connected_components
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import union_all
 from visitflow.operators.series import trailing_distinct
 from visitflow.periods import (
     ALL_DATES,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.diagnoses import WELL_FORMED
 from visitflow.functions.text import is_missing, matches_whole
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import union_all
 from visitflow.periods import RESTATED_DAYS
 from visitflow.sources.schemas import ROW_IDS
 from visitflow.sources.tables import Source, Tables, open_tables

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.signatures import codes_text, contents_text
 from visitflow.functions.text import matches_whole
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import latest_per_key, sample_per_group, union_all
+from visitflow.operators.keyed import latest_per_key, sample_per_group
 from visitflow.operators.series import date_spine, fill_gaps, for_each_day
 from visitflow.periods import (
     ALL_DATES,
@@ -25,7 +26,14 @@ from visitflow.periods import (
     Period,
 )
 from visitflow.plans.baskets import BASKET_KEY
-from visitflow.plans.pairing import STANDARD_RULES, RepeatRules, RepeatSearch, one_pair_per_visit
+from visitflow.plans.pairing import (
+    STANDARD_RULES,
+    RepeatRules,
+    RepeatSearch,
+    compare_pairs,
+    one_pair_per_visit,
+    paired_baskets,
+)
 from visitflow.reports import REPEAT_COUNT, TELEMEDICINE_CODE
 from visitflow.sources.tables import Source, Tables, open_tables
 from visitflow.workspace import materialize
@@ -102,14 +110,16 @@ def repeat_visits(
     rules: RepeatRules = STANDARD_RULES,
 ) -> DataFrame:
     """List each visit that repeats an earlier one, with the drugs and diagnoses that they share."""
-    repeats = RepeatSearch(open_tables(spark, source), period, rules).repeats()
-    return repeats.select(
-        *BASKET_KEY,
-        "prior_vn",
-        "prior_date",
-        contents_text(F.col("contents")).alias("drugs"),
-        codes_text(F.col("prior_codes")).alias("diagnoses"),
+    search = RepeatSearch(open_tables(spark, source), period, rules)
+    pairs = search.pairs()
+    codes = search.codes(paired_baskets(pairs))
+    repeats = (
+        compare_pairs(pairs, search.contents(pairs), codes)
+        .where("is_repeat")
+        .select(*BASKET_KEY, "prior_vn", "prior_date", contents_text(F.col("contents")).alias("drugs"))
     )
+    texts = codes.select("vn", codes_text(F.col("codes")).alias("diagnoses"))
+    return lookup_join(repeats, texts, ["vn"])
 
 
 def repeat_series(tables: Tables, period: Period, rules: RepeatRules = STANDARD_RULES) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from visitflow.functions.diagnoses import CODE_READINGS, any_code_matches
 from visitflow.functions.signatures import equal_and_filled, set_key
 from visitflow.operators.asof import greatest_per_day
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import union_all
 from visitflow.operators.series import date_spine, fill_gaps
 from visitflow.periods import RESTATED_PERIOD, Lookback, Period
 from visitflow.plans.baskets import BASKET_KEY, prior_basket, unpack_prior

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators.keyed import latest_per_key, union_all
+from visitflow.operators.frames import union_all
+from visitflow.operators.keyed import latest_per_key
 from visitflow.operators.versions import change_history
 from visitflow.receiver.validation import RECORD_ORDER, accepted_records, is_accepted, judge_records
 from visitflow.reports import REPORT_KEY, REPORTS, VISIT_TYPE, Report

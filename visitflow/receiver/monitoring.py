@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitflow.operators.keyed import union_all
 from visitflow.operators.series import for_each_day, with_run_start
 from visitflow.periods import REPORTED_PERIOD, Period
 from visitflow.plans.visit_types import daily_counts, dated_visits

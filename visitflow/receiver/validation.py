@@ -18,6 +18,7 @@ from visitflow.functions.json_reading import (
     with_strict_json,
 )
 from visitflow.functions.text import day_from_text, is_missing
+from visitflow.operators.frames import spread
 from visitflow.operators.keyed import latest_per_key
 from visitflow.reports import REPORT_KEY, VISIT_TYPE, Report
 from visitflow.sources.tables import Tables
@@ -42,7 +43,7 @@ def judge_records(tables: Tables, report: Report) -> DataFrame:
     registry = tables.registry().select("hoscode", F.lit(True).alias("registered"))
     verdict = (
         F.when(F.col("record_no") == 0, "invalid_body")
-        .when(_lacks_key(F.col("element")), "missing_key")
+        .when(F.col("request_rejected") & _lacks_key(F.col("element")), "missing_key")
         .when(day_from_text(F.col("visit_date")).isNull(), "bad_date")
         .when(F.col("registered").isNull(), "unknown_facility")
         .when(report.total().isNull(), "bad_count")
@@ -74,7 +75,7 @@ def received_counts(tables: Tables, report: Report = VISIT_TYPE) -> DataFrame:
 
 def _split_requests(requests: DataFrame, report: Report) -> DataFrame:
     """One row per ``element`` of a body, also read as a ``record`` of the report's members."""
-    own = requests.where(F.col("report_name") == report.name)
+    own = spread(requests.where(F.col("report_name") == report.name))
     body = F.col("body")
     lone_object = body.isNotNull() & F.col("request_body").rlike(r"\A\s*\{")
     has_records = (F.size("elements") > 0).eqNullSafe(True)

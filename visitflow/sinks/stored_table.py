@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitflow import files
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import union_all
 from visitflow.reports import REPORT_KEY
 from visitflow.workspace import materialize, scratch_scope
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.delivery.receipts import has_success_status
+from visitflow.operators.frames import union_all
 from visitflow.operators.intervals import filter_by_nearby_event, merge_spells
-from visitflow.operators.keyed import union_all
 from visitflow.periods import moment_literal
 from visitflow.sinks.stored_table import StoredTable, by_hash, by_month
 from visitflow.streaming.job import Ledger, StreamJob

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators.keyed import last_row, union_all
+from visitflow.operators.frames import union_all
+from visitflow.operators.keyed import last_row
 from visitflow.receiver.loads import quarantine_table, set_aside
 from visitflow.receiver.validation import RECORD_ORDER, accepted_records, judge_records
 from visitflow.reports import REPORT_KEY, VISIT_TYPE
 from visitflow.sinks.stored_table import StoredTable, report_table
 from visitflow.streaming.job import StreamJob
+from visitflow.workspace import materialize
 
 
 class ReceiverJob(StreamJob):
@@ -21,12 +23,12 @@ class ReceiverJob(StreamJob):
         return report_table(self.spark, f"{self.target}/visit_types")
 
     def stream(self) -> DataFrame:
-        requests = self.arriving("api_requests")
-        return judge_records(self.tables.replacing(api_requests=requests), VISIT_TYPE)
+        return self.arriving("api_requests").where(F.col("report_name") == VISIT_TYPE.name)
 
     def apply(self, rows: DataFrame, batch: int | None) -> None:
-        quarantine_table(self.spark, self.target).append(set_aside(rows), batch)
-        records = accepted_records(rows, VISIT_TYPE).withColumns(
+        judged = materialize(judge_records(self.tables.replacing(api_requests=rows), VISIT_TYPE))
+        quarantine_table(self.spark, self.target).append(set_aside(judged), batch)
+        records = accepted_records(judged, VISIT_TYPE).withColumns(
             {"times_received": F.lit(1), "first_received_at": F.col("received_at")}
         )
         self.table.merge(_condense(records), _condense, batch)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import union_all
 from visitflow.periods import RESTATED_PERIOD, Period
 from visitflow.plans.baskets import drug_lines
 from visitflow.plans.pairing import STANDARD_RULES, RepeatRules, RepeatSearch

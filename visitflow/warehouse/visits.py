@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.diagnoses import CHRONIC
 from visitflow.functions.text import matches_whole
+from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.keyed import last_row, latest_per_key, union_all
+from visitflow.operators.keyed import last_row, latest_per_key
 from visitflow.sinks.stored_table import StoredTable, by_month
 from visitflow.sources.tables import Source, Tables, open_tables
 from visitflow.workspace import new_folder
