@@ -29,7 +29,8 @@ def test_sql_files_can_replace_a_report(empty, tmp_path, capsys):
     query.write_text("SELECT hospitalcode hoscode, 'x' visit_date FROM opdconfig;", "utf-8-sig")
     command = ["sync", "--source", empty, "--report", "remed", "--sql-file", str(query)]
     assert main([*command, "--dry-run"]) == 0
-    assert json.loads(capsys.readouterr().out) == [{"hoscode": HOME, "visit_date": "x", REPEAT_COUNT: 0}]
+    printed = json.loads(capsys.readouterr().out)
+    assert printed == [{"hoscode": HOME, "visit_date": "x", REPEAT_COUNT: 0}]
     assert main(command) == 1
 
 

@@ -118,7 +118,11 @@ def test_both_reports_run_straight_from_a_database(spark, database, awkward):
     assert_matches_sql(remed_summary(spark, database), awkward, REMED_SUMMARY)
 
 
-@pytest.mark.parametrize(("report", "sql"), [(VISIT_TYPE, VISIT_TYPE_DAILY), (REMED, REMED_SUMMARY)], ids=["visit_type", "remed"])
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [(VISIT_TYPE, VISIT_TYPE_DAILY), (REMED, REMED_SUMMARY)],
+    ids=["visit_type", "remed"],
+)
 def test_the_sql_for_servers_states_the_same_reports(sample, awkward, report, sql):
     query = server_sql(report, "postgresql", TODAY)
     as_text = f"SELECT * REPLACE (visit_date::VARCHAR AS visit_date) FROM ({query})"

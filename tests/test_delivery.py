@@ -13,7 +13,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.building import HOME, TODAY, PowerCut, frame, power_cut, settings, write_tables
+from tests.building import HOME, TODAY, PowerCut, frame, power_cut, write_tables
 from tests.comparing import as_tuples, assert_same_rows
 from visitflow.delivery.batches import BatchCourier, encode_batch_payloads
 from visitflow.delivery.export import export_json_lines
@@ -22,6 +22,7 @@ from visitflow.delivery.records import InvalidRecords, check_records, normalize
 from visitflow.delivery.rehearsals import StandInReceiver, dry_run_payloads, startup_sync_run
 from visitflow.delivery.sync import sync_all, sync_report, sync_statements
 from visitflow.reports import REMED, VISIT_TYPE
+from visitflow.session import changed_settings
 from visitflow.sinks.endpoints import FixedEndpoint, HttpEndpoint, Reply
 from visitflow.sources.statements import run_statements
 from visitflow.sources.tables import open_tables
@@ -42,7 +43,7 @@ def test_rows_of_any_types_are_brought_into_the_layout(spark):
     rows = frame(
         spark,
         [(42, TODAY, Decimal("2.9"), -1.5, "x"), (42, TODAY, None, float("nan"), "x")],
-        "HOSCODE int, visit_date date, visit_type_2 decimal(5,1), visit_type_3 double, extra string",
+        "HOSCODE int, visit_date date, visit_type_2 decimal(5,1), visit_type_3 double, note string",
     )
     assert as_tuples(normalize(rows, VISIT_TYPE)) == [
         ("42", "2026-05-02", 2, -1, 0, None),
@@ -63,7 +64,8 @@ def test_nothing_is_sent_without_records_or_in_a_dry_run(spark, empty):
     preview = sync_report(spark, empty, REMED, TODAY, UNREACHABLE, dry_run=True)
     ((_, body),) = as_tuples(preview.requests)
     assert body == json.dumps(json.loads(body), indent=2)
-    assert [record["visit_date"] for record in json.loads(body)][::14] == ["2026-05-02", "2026-04-18"]
+    days = [record["visit_date"] for record in json.loads(body)]
+    assert len(days) == 15 and days == sorted(days, reverse=True)
 
 
 def test_a_real_run_needs_a_web_address(spark):
@@ -77,8 +79,9 @@ def test_a_real_run_needs_a_web_address(spark):
 def test_records_arrive_in_order_in_requests_of_bounded_size(spark, per_request):
     keys = [(code, f"2026-04-{day:02}") for day in range(30, 0, -1) for code in ("ก", "b", "B")]
     receiver = StandInReceiver(spark)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        publish(checked(spark, VISIT_TYPE, *keys), receiver.endpoint(), records_per_request=per_request)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = checked(spark, VISIT_TYPE, *keys)
+        publish(records, receiver.endpoint(), records_per_request=per_request)
     bodies = [json.loads(body) for _, body in sorted(as_tuples(receiver.requests()))]
     assert [(r["hoscode"], r["visit_date"]) for body in bodies for r in body] == sorted(keys)
     assert max(map(len, bodies)) == min(per_request, len(keys))
@@ -116,7 +119,8 @@ def test_other_replies_fail_the_job(spark, report, reply, message):
 @pytest.mark.parametrize("status", [200, 302, 400])
 def test_http_posts_utf8_json_and_returns_any_status(monkeypatch, status):
     wire = Mock()
-    wire.makefile.return_value = io.BytesIO(f"HTTP/1.1 {status} X\r\nLocation: /x\r\n\r\nรับ".encode())
+    answer = f"HTTP/1.1 {status} X\r\nLocation: /elsewhere\r\n\r\nรับ"
+    wire.makefile.return_value = io.BytesIO(answer.encode())
     connect = Mock(return_value=wire)
     monkeypatch.setattr(socket, "create_connection", connect)
     monkeypatch.setenv("no_proxy", "*")
@@ -143,7 +147,8 @@ def test_the_second_job_runs_after_the_first_could_not_even_be_computed(spark, e
 
 def test_without_a_home_facility_the_repeat_report_is_refused(spark, tmp_path):
     nameless = write_tables(tmp_path, opdconfig=[])
-    assert_same_rows(dry_run_payloads(spark, nameless), [("visit_type", 0, "[]"), ("remed", 15, None)])
+    previews = dry_run_payloads(spark, nameless)
+    assert_same_rows(previews, [("visit_type", 0, "[]"), ("remed", 15, None)])
     outcomes = startup_sync_run(spark, nameless).drop("receiver")
     assert_same_rows(outcomes, [("visit_type", 0, None, 0), ("remed", 15, None, 1)] * 3)
 

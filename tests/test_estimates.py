@@ -53,7 +53,7 @@ def test_common_prescriptions_stand_out_from_far_more_rare_ones_than_the_sketch_
         "id AS vn",
         "CAST(NULL AS DATE) AS vstdate",
         "'A' AS icode",
-        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 210 = 1 THEN -2 WHEN id % 3 > 0 THEN id END AS qty",
+        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 210 = 1 THEN -2 WHEN id % 3 > 0 THEN id END qty",
     )
     exact = Counter(f"A:{qty}.0000" for (qty,) in as_tuples(lines.select("qty").dropna()))
     tables = {"opitemrece": lines, "drugitems": lines.limit(1)}

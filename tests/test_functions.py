@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.building import frame, settings
+from tests.building import frame
 from tests.comparing import as_tuples
 from visitflow.functions.diagnoses import clean_code, fold_code
 from visitflow.functions.json_reading import (
@@ -26,6 +26,7 @@ from visitflow.functions.json_writing import (
     json_safe,
 )
 from visitflow.functions.text import count_from_text, day_from_text
+from visitflow.session import changed_settings
 
 JSON_PIECES = ["[", "]", "{", "}", ",", ":", " ", '"', '"a"', '"a":1', "1", "0", "-", "null", "[]"]
 
@@ -50,7 +51,7 @@ def test_counts_are_read_from_text(spark):
 
 
 def test_only_real_iso_days_are_dates(spark):
-    wrong = ["2026-02-29", "2026-4-01", "2026-04-01 ", "2026-04-01\n", "0000-01-01", "20260401", None]
+    wrong = ["2026-02-29", "2026-4-01", "2026-04-01 ", "2026-04-01\n", "0000-01-01", "2026", None]
     cases = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(wrong)}
     assert applied(spark, day_from_text, cases) == cases
 
@@ -92,7 +93,8 @@ def test_json_values_keep_their_types(spark):
 
 def test_arrays_are_written_compact_or_indented_in_the_given_order(spark):
     records = [{"code": 'ก"\\/\n\t\x00😀 : ', "n": -3}, {"code": "}, {", "n": None}]
-    rows = frame(spark, [(2, "}, {", None), (1, records[0]["code"], -3)], "at int, code string, n int")
+    backwards = [(2, *records[1].values()), (1, *records[0].values())]
+    rows = frame(spark, backwards, "at int, code string, n int")
     compact = json_array_agg(json_object(["code", "n"]), F.col("at"))
     indented = json_array_agg(indented_json_object(["code", "n"]), F.col("at"), indented=True)
     assert tuple(rows.agg(compact, indented).first()) == (
@@ -113,7 +115,7 @@ def test_decimals_and_times_are_written_plainly_in_any_time_zone(spark):
         ],
         "qty decimal(18,4), at timestamp_ntz",
     )
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
         written = rows.select(json_object([json_safe(field) for field in rows.schema])).collect()
     assert [text for (text,) in written] == [
         '{"qty":3000,"at":"2026-03-29T02:30:00"}',

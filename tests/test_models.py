@@ -93,7 +93,8 @@ def test_repeat_features_ignore_the_tested_basket_and_later_visits(spark, awkwar
 
 
 def test_the_forecast_beats_both_baselines(spark, sample, tmp_path):
-    counts = f"UNPIVOT {daily_counts(first='2025-08-01')} ON COLUMNS('visit_type') INTO NAME kind VALUE n"
+    daily = daily_counts(first="2025-08-01")
+    counts = f"UNPIVOT {daily} ON COLUMNS('visit_type') INTO NAME kind VALUE n"
     history = run_sql(sample, f"SELECT *, kind[-1] AS export_code FROM ({counts})").to_pandas()
     days = pd.date_range("2025-08-01", "2026-05-02").date
 

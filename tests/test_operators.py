@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.building import frame, settings
+from tests.building import frame
 from tests.comparing import as_tuples, assert_same_rows
 from visitflow.operators.asof import greatest_per_day, latest_within
 from visitflow.operators.graphs import ancestry, connected_components
@@ -20,6 +20,7 @@ from visitflow.operators.keyed import sample_per_group
 from visitflow.operators.series import date_spine, trailing_distinct
 from visitflow.operators.versions import change_history
 from visitflow.periods import Lookback, Period
+from visitflow.session import changed_settings
 
 KEYS = st.sampled_from(["a", "a", "b", None])
 
@@ -66,7 +67,8 @@ def test_trailing_distinct_counts_are_exact(spark, rows):
 
 
 def test_a_spine_has_every_day_once_and_never_runs_backwards(spark):
-    assert as_tuples(date_spine(spark, Period(day(0), day(399)), "d")) == [(day(n),) for n in range(400)]
+    spine = date_spine(spark, Period(day(0), day(399)), "d")
+    assert as_tuples(spine) == [(day(number),) for number in range(400)]
     assert date_spine(spark, Period(day(1), day(0)), "d").isEmpty()
 
 
@@ -118,14 +120,15 @@ def test_versions_are_numbered_across_the_slices_of_a_hot_key(spark, slices):
         "spark.sql.shuffle.partitions": str(slices),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, unmerged):
+    with changed_settings(spark, unmerged):
         assert_same_rows(change_history(rows, ["key"], ["at", "id"], ["value"]), expected)
 
 
 def test_components_are_found_in_long_paths_hubs_and_rings(spark):
     nodes = Random(0).sample(range(400), 400)
     path, hub, ring = nodes[:120], nodes[120:390], nodes[390:]
-    edges = [*pairwise(path), *((max(hub), node) for node in hub), *pairwise(ring + ring), (999, 999)]
+    spokes = [(max(hub), node) for node in hub]
+    edges = [*pairwise(path), *spokes, *pairwise(ring + ring), (999, 999)]
     assert_same_rows(
         connected_components(frame(spark, edges, "a int, b int")),
         [(node, min(component)) for component in (path, hub, ring) for node in component],

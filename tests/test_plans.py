@@ -7,7 +7,6 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import settings
 from visitflow.operators.joins import lookup_join
 from visitflow.periods import RESTATED_PERIOD
 from visitflow.plans.baskets import prior_visits
@@ -17,6 +16,7 @@ from visitflow.plans.repeats import remed_by_facility, remed_summary
 from visitflow.plans.visit_types import visit_type_daily
 from visitflow.receiver.monitoring import missing_report_days
 from visitflow.receiver.validation import received_counts
+from visitflow.session import changed_settings
 from visitflow.sources.tables import open_tables
 
 # Makes a few kilobytes look to the optimizer the way gigabytes do.
@@ -33,7 +33,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def scans_of(spark, rows: DataFrame, table: str) -> list[str]:
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         scans = [line for line in plan_of(rows).splitlines() if f"/{table}.parquet" in line]
     assert scans
     return scans
@@ -60,7 +60,7 @@ def test_pairing_reads_only_keys_and_only_the_days_within_reach(spark, sample):
     "query", [visit_type_daily, remed_summary, remed_by_facility, prior_visits, missing_report_days]
 )
 def test_nothing_is_paired_without_keys_broadcast_unchecked_or_run_in_python(spark, awkward, query):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(query(spark, awkward))
     assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython", plan)
 
@@ -75,7 +75,7 @@ def test_rankings_are_cut_before_their_shuffle(spark, awkward):
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
@@ -88,7 +88,7 @@ def test_a_patient_with_a_third_of_all_visits_is_spread_over_tasks(spark):
         "if(id = 0, DATE '2026-01-01', DATE '2026-02-01') AS vstdate",
         "'A' AS icode",
     )
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         paired = prior_visits(spark, {"opitemrece": lines, "drugitems": lines.limit(1)})
         assert sum(row.gap_days == 31 for row in paired.collect()) == 29_999
         assert re.search(r"Join\(skew=true\).*hn.*LeftOuter", plan_of(paired))

@@ -7,12 +7,16 @@ from datetime import datetime
 
 from tests.building import HOME, write_tables
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
+from visitflow.delivery.publishing import request_bodies
+from visitflow.delivery.records import check_records
+from visitflow.periods import REPORTED_PERIOD
 from visitflow.receiver.loads import (
     quarantine_table,
     receive_both_reports,
     receive_visit_types,
     validate_payload_records,
 )
+from visitflow.receiver.monitoring import corrections
 from visitflow.receiver.receiver_sql import BOTH_REPORTS, RECEIVED_VISIT_TYPES
 from visitflow.reports import REMED, VISIT_TYPE
 from visitflow.sources.tables import open_tables
@@ -31,7 +35,8 @@ def posted(folder, *bodies) -> str:
         }
         for body in bodies
     ]
-    return write_tables(folder, api_requests=requests, hospital=[{"hospcode": HOME}, {"hospcode": "7"}])
+    registry = [{"hospcode": HOME}, {"hospcode": "7"}]
+    return write_tables(folder, api_requests=requests, hospital=registry)
 
 
 def test_a_record_replaces_the_whole_row_and_absent_counts_are_zero(spark, tmp_path):
@@ -53,7 +58,7 @@ def test_what_is_not_accepted_is_quarantined_with_verdict_and_content(spark, tmp
     skipped = [record(31), record(hoscode=7), record(visit_type_2="3")]
     source = posted(tmp_path / "in", "[] ", [record(), "ping"], [record(), *skipped])
     validate_payload_records(spark, source, str(tmp_path))
-    kept = quarantine_table(spark, str(tmp_path)).read().orderBy("request_id", "record_no").collect()
+    kept = quarantine_table(spark, str(tmp_path)).read().sort("request_id", "record_no").collect()
     assert [(row.verdict, row.request_rejected, json.loads(row.content)) for row in kept] == [
         ("invalid_body", True, []),
         ("ok", True, record()),
@@ -81,3 +86,13 @@ def test_the_reports_share_the_dashboard_in_any_order(spark, awkward, tmp_path):
     assert as_tuples(first.select(*VISIT_TYPE.counts).distinct()) == [(None, None, None)]
     both = receive_both_reports(spark, awkward, str(tmp_path), [VISIT_TYPE, REMED])
     assert_matches_sql(both, awkward, BOTH_REPORTS)
+
+
+def test_once_the_corrections_are_received_nothing_is_left_to_correct(spark, awkward):
+    tables = open_tables(spark, awkward)
+    checked = check_records(corrections(tables, REPORTED_PERIOD), VISIT_TYPE)
+    resent = request_bodies(checked).selectExpr(
+        "*", "'visit_type' AS report_name", "TIMESTAMP_NTZ '2027-01-01' AS received_at"
+    )
+    corrected = tables.replacing(api_requests=tables["api_requests"].unionByName(resent))
+    assert checked.size > 0 and corrections(corrected, REPORTED_PERIOD).isEmpty()

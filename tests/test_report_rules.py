@@ -114,14 +114,17 @@ PATIENTS = {
     "an empty candidate wins and fails": ([Visit(12), Visit(42, "A:"), Visit(72)], []),
     "the greatest visit number wins a tie": ([Visit(12), Visit(42, "B:5"), Visit(42)], [12]),
     "a zero quantity stays": ([Visit(0, "A:30 B:0"), Visit(30)], []),
-    "a visit billed twice counts on its later day": ([Visit(0), Visit(1, number=0), Visit(31)], [0]),
+    "of two billing days the later counts": ([Visit(0), Visit(1, number=0), Visit(31)], [0]),
     "unless only the earlier has a pair": ([Visit(0), Visit(1, number=0), Visit(101)], [1]),
     "a separator in a code fools nothing": (
         [Visit(2, codes=("I10", "J00, J01")), Visit(32, codes=("I10", "J00", "J01"))],
         [],
     ),
     "long diagnosis sets can agree": (twice(9, codes=MANY_CODES), [9]),
-    "and differ at their end": ([Visit(9, codes=(*MANY_CODES, "ZZ")), Visit(39, codes=MANY_CODES)], []),
+    "and differ at their end": (
+        [Visit(9, codes=(*MANY_CODES, "ZZ")), Visit(39, codes=MANY_CODES)],
+        [],
+    ),
 }
 
 

@@ -1,4 +1,4 @@
-"""Every exact query gives what a plain SQL statement of it gives, on three very different inputs."""
+"""Every exact query gives what a plain SQL statement of it gives, on three different inputs."""
 
 from __future__ import annotations
 
@@ -38,7 +38,9 @@ STATEMENTS = {
     rehearsals.visit_type_sync: visit_types_sql.VISIT_TYPE_DAILY,
     rehearsals.remed_summary_sync: repeats_sql.REMED_SUMMARY,
     rehearsals.startup_sync_run: delivery_sql.JOB_OUTCOMES,
+    rehearsals.remed_by_facility_sync: repeats_sql.REMED_BY_FACILITY,
     rehearsals.custom_query_sync: delivery_sql.TELEMEDICINE_RECORDS,
+    rehearsals.resend_differences: receiver_sql.CORRECTIONS,
     rehearsals.dry_run_payloads: delivery_sql.DRY_RUN_PAYLOADS,
     records.normalize_report_rows: delivery_sql.NORMALIZED_REPORT_ROWS,
     batches.encode_batch_payloads: delivery_sql.BATCH_PAYLOADS,
@@ -79,9 +81,11 @@ STATEMENTS = {
     sensitivity.remed_criteria_funnel: repeats_sql.REMED_CRITERIA_FUNNEL,
     sensitivity.remed_gap_sweep: repeats_sql.REMED_GAP_SWEEP,
     sensitivity.remed_code_cleanup: repeats_sql.REMED_CODE_CLEANUP,
+    sensitivity.remed_copy_impact: repeats_sql.REMED_COPY_IMPACT,
     drift.remed_late_row_drift: repeats_sql.REMED_LATE_ROW_DRIFT,
     regimens.basket_changes: repeats_sql.BASKET_CHANGES,
     regimens.top_repeated_regimens: repeats_sql.TOP_REPEATED_REGIMENS,
+    regimens.refills_due: repeats_sql.REFILLS_DUE,
     regimens.repeat_chains: repeats_sql.REPEAT_CHAINS,
     prescriptions.frequent_drug_sets: baskets_sql.FREQUENT_DRUG_SETS,
     prescriptions.approx_refill_gap_quantiles: baskets_sql.REFILL_GAP_QUANTILES,

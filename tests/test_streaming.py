@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 from itertools import count
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_tables import awkward_tables
 from tests.building import arrow_table, power_cut
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
-from visitflow.plans.repeats_sql import REMED_SUMMARY
+from visitflow.plans.repeats_sql import REMED_SUMMARY, summary
 from visitflow.plans.visit_types_sql import VISIT_TYPE_DAILY
 from visitflow.receiver.loads import quarantine_table, receive_visit_types
 from visitflow.receiver.receiver_sql import RECEIVED_VISIT_TYPES_WITH_TALLY
@@ -102,6 +103,14 @@ def test_a_stream_can_start_without_input_and_takes_files_of_any_age(spark, tmp_
     assert_matches_sql(job.catch_up(), feed.folder, streaming_sql.DRUG_TOTALS)
 
 
+def test_the_repeat_stream_moves_on_with_the_calendar_even_without_new_rows(spark, awkward):
+    yesterday = RemedJob(spark, awkward, today=lambda: date(2026, 5, 1))
+    assert_matches_sql(yesterday.catch_up(), awkward, summary("2026-04-17", "2026-05-01"))
+    counts = RemedJob(spark, awkward, yesterday.target, today=lambda: date(2026, 5, 2)).catch_up()
+    assert counts.count() == 16
+    assert_matches_sql(counts.where("visit_date > '2026-04-17'"), awkward, REMED_SUMMARY)
+
+
 def test_the_running_receiver_quarantines_what_a_batch_load_would(spark, tmp_path):
     feed = Feed(tmp_path / "in", ["api_requests"])
     for half in (0, 1):

@@ -66,7 +66,8 @@ def test_a_backfill_replaces_only_its_own_days(spark, awkward, empty, tmp_path):
 
 @pytest.mark.parametrize("loads", [1, 4])
 def test_batches_merge_the_same_however_they_are_divided(spark, awkward, loads):
-    assert_matches_sql(replace_by_key(spark, awkward, loads=loads), awkward, warehouse_sql.MERGED_BATCHES)
+    merged = replace_by_key(spark, awkward, loads=loads)
+    assert_matches_sql(merged, awkward, warehouse_sql.MERGED_BATCHES)
 
 
 def test_late_lines_join_old_months_and_no_line_lands_twice(spark, awkward, tmp_path):
@@ -98,7 +99,7 @@ def test_edits_can_be_applied_again_and_unknown_ones_are_set_aside(spark, awkwar
     )
 
 
-def test_the_visit_summary_is_divided_by_month_and_replaced_by_a_rerun(spark, awkward, empty, tmp_path):
+def test_the_visit_summary_is_divided_by_month_and_replaced_whole(spark, awkward, empty, tmp_path):
     visit_summary_table(spark, awkward, str(tmp_path))
     months = {Path(folder).name for folder in StoredTable(spark, str(tmp_path)).folders()}
     assert {"month=2026-04", "month=2026-05", "month=undated"} <= months

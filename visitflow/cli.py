@@ -27,20 +27,21 @@ from visitflow.sources.tables import Source, open_tables
 from visitflow.streaming.alerts import OutagesJob, UncodedVisitsJob
 from visitflow.streaming.drug_totals import DrugTotalsJob
 from visitflow.streaming.receiver import ReceiverJob
+from visitflow.streaming.repeats import RemedJob
 from visitflow.streaming.visit_types import EditedCountsJob, VisitCountsJob
 from visitflow.warehouse.summaries import refresh_report, remed_history_backfill
 
 PASSWORD_VARIABLE = "VISITFLOW_DB_PASSWORD"
 
 _REPORTS = {report.name: report for report in REPORTS}
-_ONGOING = {"period": Period(first=REPORTING_START)}
 _STREAMS = {
-    "visit-counts": (VisitCountsJob, _ONGOING),
-    "edited-counts": (EditedCountsJob, _ONGOING),
-    "receiver": (ReceiverJob, {}),
-    "drug-totals": (DrugTotalsJob, {}),
-    "uncoded-visits": (UncodedVisitsJob, {}),
-    "outages": (OutagesJob, {}),
+    "visit-counts": VisitCountsJob,
+    "edited-counts": EditedCountsJob,
+    "repeats": RemedJob,
+    "receiver": ReceiverJob,
+    "drug-totals": DrugTotalsJob,
+    "uncoded-visits": UncodedVisitsJob,
+    "outages": OutagesJob,
 }
 
 
@@ -71,7 +72,7 @@ def _sync(options: Namespace) -> int:
             return gather_report(spark, [source], report, today, statements)
         if statements:
             return check_records(run_statements(open_tables(spark, source), statements), report)
-        return compute_report(open_tables(spark, source), report, today)
+        return compute_report(open_tables(spark, source), report, today, options.per_facility)
 
     destinations = {name: getattr(options, f"{name}_url") for name in _REPORTS}
     runs = run_jobs(compute, destinations, options.timeout, options.dry_run, reports)
@@ -104,9 +105,18 @@ def _stream(options: Namespace) -> None:
     """Keep a stored table current as files arrive."""
     if not options.source:
         raise SystemExit("a stream needs a folder as the source")
-    job, settings = _STREAMS[options.job]
-    query = job(build_session(), options.source, options.target, **settings).start(options.every)
-    query.awaitTermination()
+    ongoing = {"period": Period(first=REPORTING_START)}
+    calendars = {
+        VisitCountsJob: ongoing,
+        EditedCountsJob: ongoing,
+        RemedJob: {"today": lambda: _now(options).date()},
+    }
+    kind = _STREAMS[options.job]
+    job = kind(build_session(), options.source, options.target, **calendars.get(kind, {}))
+    if options.every:
+        job.start(options.every).awaitTermination()
+    else:
+        job.catch_up()
 
 
 def _run(options: Namespace) -> None:
@@ -174,11 +184,12 @@ def _parser() -> ArgumentParser:
     sync.add_argument("--report", choices=_REPORTS, help="only this report")
     sync.add_argument("--today", type=date.fromisoformat)
     for name in _REPORTS:
-        sync.add_argument(f"--{name.replace('_', '-')}-url", help=f"where {name} records are posted")
+        sync.add_argument(f"--{name.replace('_', '-')}-url", help="where this report is posted")
     sync.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT, help="seconds per request")
     sync.add_argument("--dry-run", action="store_true", help="print the JSON instead of posting")
     sync.add_argument("--compact", action="store_true", help="never indent the printed JSON")
     sync.add_argument("--strict", action="store_true", help="let any refused report fail")
+    sync.add_argument("--per-facility", action="store_true", help="keep pooled facilities apart")
     sync.add_argument("--in-database", action="store_true", help="let the server do the computing")
     sync.add_argument(
         "--sql-file", type=Path, action="append", default=[], help="one statement; may be repeated"

@@ -46,7 +46,8 @@ def encode_batches(rows: DataFrame) -> DataFrame:
     sorted and joined in parallel pieces that only remain to be put end to end.
     """
     flagged = unsound_batches(rows).withColumn("unsound", F.lit(True))
-    record = F.when(F.col("unsound").isNull(), F.struct("row_id", json_object(VISIT_TYPE.columns).alias("text")))
+    text = json_object(VISIT_TYPE.columns).alias("text")
+    record = F.when(F.col("unsound").isNull(), F.struct("row_id", text))
     pieces = (
         lookup_join(rows, flagged, ["batch_id"], "left")
         .groupBy("batch_id", F.expr(f"row_id div {_ROW_IDS_PER_PIECE}").alias("piece"))

@@ -19,7 +19,7 @@ def _count(name: str) -> str:
 
 
 NORMALIZED_REPORT_ROWS = f"""
-    SELECT *, CASE WHEN coalesce(hoscode, '') = '' OR coalesce(visit_date, '') = '' THEN 'missing_key'
+    SELECT *, CASE WHEN '' IN (coalesce(hoscode, ''), coalesce(visit_date, '')) THEN 'missing_key'
                    WHEN visit_type_2 + visit_type_3 + visit_type_5 IS NULL THEN 'bad_count'
               END AS problem
     FROM (
@@ -132,7 +132,8 @@ DELIVERY_OUTCOMES = f"""
     FROM (
         SELECT *, status_code NOT BETWEEN 200 AND 299 AS refused,
                CASE WHEN status_code IS NULL THEN 'failed'
-                    WHEN report_name = 'visit_type' AND (refused OR body_kind = 'text') THEN 'failed'
+                    WHEN report_name = 'visit_type' AND (refused OR body_kind = 'text')
+                        THEN 'failed'
                     WHEN refused OR {_reply_text("$.status")} = 'error' THEN 'silent' END AS outcome
         FROM {_REPLIES}
     )

@@ -75,10 +75,11 @@ def request_bodies(
     else:
         ordered = records.orderBy(report.order())
     encode = indented_json_object if indented else json_object
+    body = json_array_agg(encode(report.columns), F.col("position"), indented)
     return (
         ordered.withColumn("position", F.monotonically_increasing_id())
         .groupBy(F.expr(f"position div {records_per_request}").alias("request_id"))
-        .agg(json_array_agg(encode(report.columns), F.col("position"), indented).alias("request_body"))
+        .agg(body.alias("request_body"))
     )
 
 
@@ -92,7 +93,7 @@ def publish(
     """Post a report, or in a dry run only return its request bodies.
 
     Nothing is sent if any record is invalid or there is none. Whether a refusal is an error depends
-    on the report's policy. Requests may arrive twice, which a receiver that replaces by key absorbs.
+    on the report's policy. A request may arrive twice; the receiver's replace by key absorbs that.
     """
     report = checked.report
     requests = request_bodies(checked, records_per_request, dry_run and report.indented_preview)
@@ -112,8 +113,9 @@ def publish(
         level = logging.INFO if answer.outcome == "delivered" else logging.WARNING
         log.log(level, "%s: %s", report.name, answer)
     if failure := next((answer for answer in answers if answer.outcome == "failed"), None):
-        got = "no connection" if failure.status_code is None else f"status {failure.status_code}"
-        raise DeliveryError(f"the {report.name} report got {got}: {failure.body}", failure.status_code)
+        status = failure.status_code
+        got = "no connection" if status is None else f"status {status}"
+        raise DeliveryError(f"the {report.name} report got {got}: {failure.body}", status)
     return Delivery(checked.size, requests, answers)
 
 

@@ -59,7 +59,7 @@ class CheckedRecords:
     def valid_records(self) -> DataFrame:
         """The records, unless any of them has a problem."""
         if self.problems:
-            found = ", ".join(f"{count} with {name}" for name, count in sorted(self.problems.items()))
+            found = ", ".join(f"{n} with {problem}" for problem, n in sorted(self.problems.items()))
             raise InvalidRecords(f"the {self.report.name} report has invalid records: {found}")
         return self.records
 

@@ -6,7 +6,7 @@ installation, query or error policy can be tried before it is pointed at a dashb
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 from functools import cache, partial
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from visitflow import files
 from visitflow.delivery.batches import BatchCourier, sound_rows
-from visitflow.delivery.publishing import DeliveryError, request_bodies
-from visitflow.delivery.records import CheckedRecords, normalize_report_rows
+from visitflow.delivery.publishing import DeliveryError, publish, request_bodies
+from visitflow.delivery.records import CheckedRecords, check_records, normalize_report_rows
 from visitflow.delivery.sync import compute_report, run_jobs, sync_report, sync_statements
 from visitflow.operators.frames import constant_rows, union_all
-from visitflow.operators.keyed import latest_per_key
-from visitflow.periods import ANALYSIS_DAY
+from visitflow.operators.keyed import latest_per_key, sum_by_key
+from visitflow.periods import ANALYSIS_DAY, REPORTED_PERIOD, Period
+from visitflow.receiver.monitoring import corrections
 from visitflow.reports import REMED, REPORTS, VISIT_TYPE, Report
-from visitflow.sinks.endpoints import FixedEndpoint, FolderEndpoint, Reply
+from visitflow.sinks.endpoints import Endpoint, FixedEndpoint, FolderEndpoint, Reply
 from visitflow.sources.tables import Source, open_tables
 from visitflow.workspace import new_folder
 
@@ -84,31 +85,46 @@ class StandInReceiver:
         return bodies.select("request_id", F.inline(F.from_json("request_body", layout)))
 
 
+def rehearse(spark: SparkSession, report: Report, job: Callable[[Endpoint], object]) -> DataFrame:
+    """Run a job with a stand-in as its destination, and return the records that arrived."""
+    receiver = StandInReceiver(spark)
+    job(receiver.endpoint())
+    return receiver.records(report).drop("request_id")
+
+
 def visit_type_sync(spark: SparkSession, source: Source, today: date = ANALYSIS_DAY) -> DataFrame:
     """Compute, check and deliver the daily visit-type counts, and return what arrived."""
-    return _rehearse(spark, source, VISIT_TYPE, today)
+    return rehearse(spark, VISIT_TYPE, partial(sync_report, spark, source, VISIT_TYPE, today))
 
 
 def remed_summary_sync(
     spark: SparkSession, source: Source, today: date = ANALYSIS_DAY
 ) -> DataFrame:
     """Compute, check and deliver 15 days of repeat-medication counts, and return what arrived."""
-    return _rehearse(spark, source, REMED, today)
+    return rehearse(spark, REMED, partial(sync_report, spark, source, REMED, today))
 
 
-def _rehearse(spark: SparkSession, source: Source, report: Report, today: date) -> DataFrame:
-    receiver = StandInReceiver(spark)
-    sync_report(spark, source, report, today, receiver.endpoint())
-    return receiver.records(report).drop("request_id")
+def remed_by_facility_sync(
+    spark: SparkSession, source: Source, today: date = ANALYSIS_DAY
+) -> DataFrame:
+    """Deliver the repeat-medication counts of all pooled facilities, and return what arrived."""
+    job = partial(sync_report, spark, source, REMED, today, per_facility=True)
+    return rehearse(spark, REMED, job)
 
 
 def custom_query_sync(
     spark: SparkSession, source: Source, statements: Sequence[str] = TELEMEDICINE_STATEMENTS
 ) -> DataFrame:
     """Deliver a caller's own SQL as the visit-type report, and return what arrived."""
-    receiver = StandInReceiver(spark)
-    sync_statements(spark, source, statements, receiver.endpoint())
-    return receiver.records(VISIT_TYPE).drop("request_id")
+    return rehearse(spark, VISIT_TYPE, partial(sync_statements, spark, source, statements))
+
+
+def resend_differences(
+    spark: SparkSession, source: Source, period: Period = REPORTED_PERIOD
+) -> DataFrame:
+    """Deliver only the visit-type records that the receiver has wrong, and return what arrived."""
+    checked = check_records(corrections(open_tables(spark, source), period), VISIT_TYPE)
+    return rehearse(spark, VISIT_TYPE, partial(publish, checked))
 
 
 def startup_sync_run(spark: SparkSession, source: Source, today: date = ANALYSIS_DAY) -> DataFrame:
@@ -116,10 +132,11 @@ def startup_sync_run(spark: SparkSession, source: Source, today: date = ANALYSIS
     compute_once = cache(partial(compute_report, open_tables(spark, source), today=today))
     outcomes = []
     for receiver, reply in RECEIVER_BEHAVIOURS.items():
-        for job in run_jobs(compute_once, {report.name: FixedEndpoint(reply) for report in REPORTS}):
+        destinations = {report.name: FixedEndpoint(reply) for report in REPORTS}
+        for job in run_jobs(compute_once, destinations):
             if job.records is None:
                 raise job.error
-            outcomes.append((receiver, job.report_name, job.records, job.status_code, job.exit_code))
+            outcomes += [(receiver, job.report_name, job.records, job.status_code, job.exit_code)]
     return constant_rows(spark, outcomes, _JOB_OUTCOME)
 
 
@@ -159,8 +176,7 @@ def resume_batch_delivery(spark: SparkSession, source: Source) -> DataFrame:
     with suppress(DeliveryError):
         courier.deliver(tables["report_rows"], receiver.endpoint(down_after=(first + last) // 2))
     courier.deliver(tables["report_rows"], receiver.endpoint())
-    return (
-        receiver.records(VISIT_TYPE)
-        .groupBy(F.col("request_id").alias("batch_id"))
-        .agg(F.count("*").alias("records"), *(F.sum(name).alias(name) for name in VISIT_TYPE.counts))
+    held = receiver.records(VISIT_TYPE).selectExpr(
+        "request_id AS batch_id", "1L AS records", *VISIT_TYPE.counts
     )
+    return sum_by_key(held, ["batch_id"])

@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from visitflow.delivery.publishing import Delivery, DeliveryError, publish
 from visitflow.delivery.records import CheckedRecords, check_records
 from visitflow.periods import REPORTING_START, Period
 from visitflow.plans.pairing import RepeatSearch
-from visitflow.plans.repeats import summarize_repeats
+from visitflow.plans.repeats import remed_by_facility, summarize_repeats
 from visitflow.plans.visit_types import daily_counts
-from visitflow.reports import REMED, REPORTS, VISIT_TYPE, Report
+from visitflow.reports import REPORTS, VISIT_TYPE, Report
 from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint
 from visitflow.sources.statements import run_statements
 from visitflow.sources.tables import Source, Tables, open_tables
@@ -24,21 +24,22 @@ from visitflow.sources.tables import Source, Tables, open_tables
 log = logging.getLogger(__name__)
 
 
-def _visit_type_rows(tables: Tables, today: date) -> DataFrame:
-    return daily_counts(tables, Period(REPORTING_START, today))
+def compute_report(
+    tables: Tables, report: Report, today: date, per_facility: bool = False
+) -> CheckedRecords:
+    """The records that a run on ``today`` restates.
 
-
-def _remed_rows(tables: Tables, today: date) -> DataFrame:
-    period = Period.trailing(today)
-    return summarize_repeats(RepeatSearch(tables, period).repeats(), tables, period)
-
-
-_REPORT_ROWS = {VISIT_TYPE.name: _visit_type_rows, REMED.name: _remed_rows}
-
-
-def compute_report(tables: Tables, report: Report, today: date) -> CheckedRecords:
-    """The records that a run on ``today`` restates."""
-    return check_records(_REPORT_ROWS[report.name](tables, today), report)
+    Visit types are always counted per facility. Repeats all go to the home facility, unless the
+    tables pool several and ``per_facility`` is set.
+    """
+    restated = Period.trailing(today)
+    if report.name == VISIT_TYPE.name:
+        rows = daily_counts(tables, Period(REPORTING_START, today))
+    elif per_facility:
+        rows = remed_by_facility(tables.spark, tables, restated)
+    else:
+        rows = summarize_repeats(RepeatSearch(tables, restated).repeats(), tables, restated)
+    return check_records(rows, report)
 
 
 def sync_report(
@@ -49,9 +50,10 @@ def sync_report(
     destination: Endpoint | str | None,
     timeout: float = DEFAULT_TIMEOUT,
     dry_run: bool = False,
+    per_facility: bool = False,
 ) -> Delivery:
-    """Compute one of the two reports and deliver it. Only a dry run can do without a destination."""
-    checked = compute_report(open_tables(spark, source), report, today)
+    """Compute one of the two reports and deliver it. Only a dry run needs no destination."""
+    checked = compute_report(open_tables(spark, source), report, today, per_facility)
     return publish(checked, destination, timeout, dry_run)
 
 

@@ -52,7 +52,8 @@ def assess(scored: DataFrame, label: str) -> DataFrame:
     """
     histogram = (
         scored.dropna(subset=label)
-        .groupBy(F.lit(label).alias("label"), F.floor(F.col("probability") * _SCORE_BINS).alias("bin"))
+        .withColumns({"label": F.lit(label), "bin": F.floor(F.col("probability") * _SCORE_BINS)})
+        .groupBy("label", "bin")
         .agg(
             F.count_if(label).cast("double").alias("positives"),
             F.count_if(~F.col(label)).cast("double").alias("negatives"),

@@ -71,11 +71,12 @@ def _profiles(regimens: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("takers"))
     )
     share = F.col("takers") / F.col("patients")
+    shares = F.sort_array(F.collect_list(F.struct("icode", share)))
     return (
         takers.join(sizes, "segment")
         .groupBy("segment", "patients")
         .agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("icode", share)))).alias("mean"),
+            F.map_from_entries(shares).alias("mean"),
             F.sum(share * share).alias("squared_length"),
         )
     )

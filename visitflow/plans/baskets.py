@@ -119,7 +119,7 @@ def prior_visits(
 def lookback_candidates(
     spark: SparkSession, source: Source, lookback: Lookback = STANDARD_LOOKBACK
 ) -> DataFrame:
-    """Count for every dated basket the patient's baskets within the look-back and nearer than it."""
+    """Count for every dated basket the patient's baskets within the look-back, and nearer ones."""
     baskets = _dated_baskets(open_tables(spark, source))
     in_range = days_before(["hn"], "vstdate", lookback.min_gap, lookback.max_gap)
     not_too_old = days_before(["hn"], "vstdate", 1, lookback.max_gap)

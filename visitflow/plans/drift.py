@@ -18,7 +18,6 @@ from visitflow.functions.text import matches_whole
 from visitflow.operators.asof import days_before
 from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.operators.series import date_spine, fill_gaps
 from visitflow.periods import (
     RESTATED_PERIOD,
     RUN_TIMES,
@@ -30,6 +29,7 @@ from visitflow.periods import (
 )
 from visitflow.plans.baskets import BASKET_KEY, basket_contents, code_sets, drug_lines, unpack_prior
 from visitflow.plans.pairing import compare_pairs, paired_baskets
+from visitflow.plans.repeats import before_and_after
 from visitflow.sources.tables import Source, open_tables
 from visitflow.workspace import materialize
 
@@ -68,20 +68,8 @@ def remed_late_row_drift(
     wanted = paired_baskets(pairs, _VIEW)
     contents = basket_contents(_as_seen(lines, wanted, list(BASKET_KEY)), _VIEW)
     codes = code_sets(_as_seen(diagnoses, wanted, ["vn"]), _VIEW)
-    counts = (
-        compare_pairs(pairs, contents, codes, _VIEW)
-        .where("is_repeat")
-        .groupBy(F.col("vstdate").alias("visit_date"), "hn")
-        .agg((F.min("view") < final).alias("at_first"), (F.max("view") == final).alias("at_last"))
-        .groupBy("visit_date")
-        .agg(
-            F.count_if("at_first").alias("first_count"),
-            F.count_if("at_last").alias("final_count"),
-            F.count_if(~F.col("at_first")).alias("gained"),
-            F.count_if(~F.col("at_last")).alias("lost"),
-        )
-    )
-    return fill_gaps(date_spine(spark, period, "visit_date"), counts)
+    repeats = compare_pairs(pairs, contents, codes, _VIEW).where("is_repeat")
+    return before_and_after(repeats, F.col("view") == final, period, ("first_count", "final_count"))
 
 
 def _first_run_day(run_time: time) -> Column:

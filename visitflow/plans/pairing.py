@@ -75,7 +75,8 @@ class RepeatSearch:
         reachable = period.extended_back(rules.lookback.max_gap)
         code = CODE_READINGS[rules.code_reading](F.col("icd10")).alias("icd10")
         self.lines = drug_lines(tables, reachable).select(*scope, *BASKET_KEY, "icode", "qty")
-        self.diagnoses = tables["ovstdiag"].select(*scope, "vn", code).dropna(subset=["vn", "icd10"])
+        diagnoses = tables["ovstdiag"].select(*scope, "vn", code)
+        self.diagnoses = diagnoses.dropna(subset=["vn", "icd10"])
         self.procedures = tables["doctor_operation"].select(*scope, "vn").dropna(subset="vn")
 
     def baskets(self) -> DataFrame:
@@ -113,12 +114,14 @@ class RepeatSearch:
     def contents(self, pairs: DataFrame) -> DataFrame:
         """The ``contents`` of the baskets on either side of the pairs."""
         wanted = paired_baskets(pairs, self.scope).distinct()
-        return basket_contents(lookup_join(self.lines, wanted, wanted.columns, "left_semi"), self.scope)
+        lines = lookup_join(self.lines, wanted, wanted.columns, "left_semi")
+        return basket_contents(lines, self.scope)
 
     def codes(self, baskets: DataFrame) -> DataFrame:
         """The diagnosis ``codes`` of the baskets' visits."""
         wanted = baskets.select(*self.scope, "vn").distinct()
-        return code_sets(lookup_join(self.diagnoses, wanted, wanted.columns, "left_semi"), self.scope)
+        diagnoses = lookup_join(self.diagnoses, wanted, wanted.columns, "left_semi")
+        return code_sets(diagnoses, self.scope)
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """The pairs with the columns that :func:`compare_pairs` adds."""
@@ -155,8 +158,8 @@ def compare_pairs(
 ) -> DataFrame:
     """Add ``same_drugs``, ``same_diagnoses`` and ``is_repeat``, none of which is ever null.
 
-    Both baskets' ``contents`` are attached too, as is any further column of ``codes``. The code sets
-    themselves are not: only their bounded keys are copied to the baskets of a visit number.
+    Both baskets' ``contents`` are attached too, as is any further column of ``codes``. The code
+    sets themselves are not: only their bounded keys are copied to the baskets of a visit number.
     """
     keys = codes.withColumn("code_key", set_key(F.col("codes"))).drop("codes")
     details = lookup_join(contents, keys, [*scope, "vn"], "left")

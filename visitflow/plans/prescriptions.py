@@ -33,7 +33,8 @@ def frequent_drug_sets(
     subsets of any basket.
     """
     tables = open_tables(spark, source)
-    baskets = materialize(basket_drugs(of_cohort_visits(drug_lines(tables), tables)).select("drugs"))
+    lines = of_cohort_visits(drug_lines(tables), tables)
+    baskets = materialize(basket_drugs(lines).select("drugs"))
     total = baskets.count()
     needed = max(math.ceil(total * min_support), min_baskets)
     # FP-growth takes a share and turns it back into a count; half a basket absorbs the float error.

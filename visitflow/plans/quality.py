@@ -61,7 +61,7 @@ def late_arrival_profile(
 
 
 def source_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count for each clinical table how many of its rows fail each check. A row can fail several."""
+    """Count for each clinical table how many rows fail each check. A row can fail several."""
     tables = open_tables(spark, source)
     summaries = union_all([*(_row_flaws(tables, name) for name in ROW_IDS), _visit_flaws(tables)])
     return (
@@ -125,7 +125,8 @@ def _visit_flaws(tables: Tables) -> DataFrame:
     flaws = {name: {"orphan_vn": rows_where(F.col("ovst") == 0, name)} for name in _DETAIL_TABLES}
     flaws["opitemrece"]["vn_on_several_dates"] = rows_where(F.col("several_dates"), "opitemrece")
     summaries = (
-        F.struct(F.lit(name).alias("table_name"), _flaw_list(found)) for name, found in flaws.items()
+        F.struct(F.lit(name).alias("table_name"), _flaw_list(found))
+        for name, found in flaws.items()
     )
     return visits.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 

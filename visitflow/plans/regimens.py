@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.functions.signatures import drugs_text
+from visitflow.functions.signatures import contents_text, drugs_text
 from visitflow.operators.joins import lookup_join
 from visitflow.operators.keyed import latest_per_key, top_per_group
-from visitflow.periods import ALL_DATES, Period
+from visitflow.periods import ALL_DATES, ANALYSIS_DAY, Period
 from visitflow.plans.baskets import BASKET_KEY
 from visitflow.plans.pairing import STANDARD_RULES, RepeatRules, RepeatSearch, attach_to_both
 from visitflow.sources.tables import Source, open_tables
@@ -75,6 +77,31 @@ def top_repeated_regimens(
     )
 
 
+def refills_due(
+    spark: SparkSession,
+    source: Source,
+    today: date = ANALYSIS_DAY,
+    horizon: int = 14,
+    rules: RepeatRules = STANDARD_RULES,
+) -> DataFrame:
+    """List the stable patients who are due back soon, so they can be offered a remote refill.
+
+    A patient is stable if their latest basket is a repeat, and is expected after the same number of
+    days again. They are listed if that falls within the ``horizon`` days after today.
+    """
+    recent_days = Period.trailing(today, rules.lookback.max_gap)
+    coming_days = Period.trailing(today + timedelta(horizon), horizon)
+    search = RepeatSearch(open_tables(spark, source), recent_days, rules)
+    latest = latest_per_key(search.baskets(), ["hn"], ["vstdate", "vn"])
+    due = (
+        search.with_prior(lookup_join(search.tested(), latest, BASKET_KEY, "left_semi"))
+        .withColumn("due_date", F.date_add("vstdate", F.datediff("vstdate", "prior_date")))
+        .where(coming_days.contains("due_date"))
+    )
+    stable = search.compare(materialize(due)).where("is_repeat")
+    return stable.select(*BASKET_KEY, "due_date", contents_text(F.col("contents")).alias("drugs"))
+
+
 def repeat_chains(
     spark: SparkSession,
     source: Source,

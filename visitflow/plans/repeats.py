@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.functions.signatures import codes_text, contents_text
@@ -116,7 +116,8 @@ def repeat_visits(
     repeats = (
         compare_pairs(pairs, search.contents(pairs), codes)
         .where("is_repeat")
-        .select(*BASKET_KEY, "prior_vn", "prior_date", contents_text(F.col("contents")).alias("drugs"))
+        .withColumn("drugs", contents_text(F.col("contents")))
+        .select(*BASKET_KEY, "prior_vn", "prior_date", "drugs")
     )
     texts = codes.select("vn", codes_text(F.col("codes")).alias("diagnoses"))
     return lookup_join(repeats, texts, ["vn"])
@@ -143,6 +144,24 @@ def repeat_series(tables: Tables, period: Period, rules: RepeatRules = STANDARD_
     return series.withColumn("repeat_share", F.try_divide("repeat_patients", "paired_patients"))
 
 
+def before_and_after(
+    repeats: DataFrame, is_after: Column, period: Period, names: tuple[str, str]
+) -> DataFrame:
+    """For every day: the patients in two sets of repeats, and how many were gained and lost."""
+    counts = (
+        repeats.groupBy(F.col("vstdate").alias("visit_date"), "hn")
+        .agg(F.bool_or(~is_after).alias("before"), F.bool_or(is_after).alias("after"))
+        .groupBy("visit_date")
+        .agg(
+            F.count_if("before").alias(names[0]),
+            F.count_if("after").alias(names[1]),
+            F.count_if(~F.col("before")).alias("gained"),
+            F.count_if(~F.col("after")).alias("lost"),
+        )
+    )
+    return fill_gaps(date_spine(repeats.sparkSession, period, "visit_date"), counts)
+
+
 def remed_by_visit_type(
     spark: SparkSession,
     source: Source,

@@ -9,6 +9,7 @@ from visitflow.plans.visit_types_sql import FACILITY, HOME_FACILITY, calendar
 _WINDOW_START = "2026-04-18"
 _WINDOW = f"vstdate BETWEEN DATE '{_WINDOW_START}' AND DATE '2026-05-02'"
 _ANY_DATE = "vstdate IS NOT NULL"
+_DRUGS = "array_to_string([concat(d.icode, ':', d.total) FOR d IN contents], '|') AS drugs"
 
 
 def search(
@@ -17,6 +18,7 @@ def search(
     visible: str = "true",
     code: str = "icd10",
     gaps: str = "20 AND 100",
+    lines: str = "opitemrece",
 ) -> str:
     """The named steps ``baskets``, ``tested`` and ``pairs``, ready to follow ``WITH``.
 
@@ -32,7 +34,7 @@ def search(
                list(struct_pack(icode, total) ORDER BY icode) FILTER (total IS NOT NULL) AS contents
         FROM (
             SELECT variant, hn, vn, vstdate, icode, sum(qty) AS total
-            FROM {rows("opitemrece")} WHERE {IS_DRUG_LINE} GROUP BY ALL
+            FROM {rows(lines)} WHERE {IS_DRUG_LINE} GROUP BY ALL
         )
         GROUP BY ALL
     ),
@@ -97,8 +99,7 @@ COHORT_VISITS = f"""
 
 REPEAT_VISITS = f"""
     WITH {search(_ANY_DATE)}
-    SELECT hn, vn, vstdate, prior_vn, prior_date,
-           array_to_string([concat(d.icode, ':', d.total) FOR d IN contents], '|') AS drugs,
+    SELECT hn, vn, vstdate, prior_vn, prior_date, {_DRUGS},
            array_to_string(codes, ', ') AS diagnoses
     FROM pairs WHERE is_repeat
 """
@@ -137,7 +138,8 @@ REMED_CRITERIA_FUNNEL = f"""
                     WHEN NOT b.chronic THEN 'not_in_cohort'
                     WHEN b.operated THEN 'procedure'
                     WHEN NOT EXISTS (
-                        FROM baskets e WHERE e.hn = b.hn AND b.vstdate - e.vstdate BETWEEN 20 AND 100
+                        FROM baskets e
+                        WHERE e.hn = b.hn AND b.vstdate - e.vstdate BETWEEN 20 AND 100
                     ) THEN 'no_earlier_basket'
                     WHEN p.vstdate <> b.vstdate THEN 'other_date_kept'
                     WHEN NOT p.same_codes THEN 'diagnoses_differ'
@@ -146,8 +148,10 @@ REMED_CRITERIA_FUNNEL = f"""
         FROM (FROM baskets WHERE {_WINDOW}) b LEFT JOIN pairs p USING (hn, vn)
     ),
     cells AS (
-        SELECT day, unnest(['no_diagnosis', 'not_in_cohort', 'procedure', 'no_earlier_basket',
-                            'other_date_kept', 'diagnoses_differ', 'drugs_differ', 'repeat']) outcome
+        SELECT day, unnest([
+            'no_diagnosis', 'not_in_cohort', 'procedure', 'no_earlier_basket', 'other_date_kept',
+            'diagnoses_differ', 'drugs_differ', 'repeat'
+        ]) AS outcome
         FROM {calendar(_WINDOW_START)}
     )
     SELECT day AS visit_date, outcome, count(hn) AS baskets, count(DISTINCT hn) AS patients
@@ -193,7 +197,8 @@ _IN_VIEW = "variant.is_final OR loaded_at <= variant.day + INTERVAL 16 HOUR"
 REMED_LATE_ROW_DRIFT = f"""
     WITH {search("vstdate = variant.day", variant=_VIEWS, visible=_IN_VIEW)},
     patients AS (
-        SELECT hn, vstdate, bool_or(NOT variant.is_final) AS early, bool_or(variant.is_final) AS late
+        SELECT hn, vstdate, bool_or(NOT variant.is_final) AS early,
+               bool_or(variant.is_final) AS late
         FROM pairs WHERE is_repeat GROUP BY ALL
     )
     SELECT day AS visit_date, count(*) FILTER (early) AS first_count,
@@ -203,6 +208,29 @@ REMED_LATE_ROW_DRIFT = f"""
     GROUP BY day
 """
 
+_REPEAT_DAYS = "SELECT DISTINCT hn, vstdate, true AS found FROM pairs WHERE is_repeat"
+
+REMED_COPY_IMPACT = f"""
+    WITH reported AS (WITH {search()} {_REPEAT_DAYS}),
+    corrected AS (WITH {search(lines="(SELECT DISTINCT * FROM opitemrece)")} {_REPEAT_DAYS})
+    SELECT day AS visit_date, count(r.found) AS reported_count, count(c.found) AS corrected_count,
+           count(hn) - count(r.found) AS gained, count(hn) - count(c.found) AS lost
+    FROM reported r FULL JOIN corrected c USING (hn, vstdate)
+    RIGHT JOIN {calendar(_WINDOW_START)} ON vstdate = day
+    GROUP BY day
+"""
+
+REFILLS_DUE = f"""
+    WITH {search("vstdate <= DATE '2026-05-02'")},
+    latest AS (
+        SELECT DISTINCT ON (hn) hn, vn, vstdate FROM baskets WHERE vstdate <= DATE '2026-05-02'
+        ORDER BY vstdate DESC, vn DESC NULLS LAST
+    )
+    SELECT hn, vn, vstdate, vstdate + (vstdate - prior_date)::INTEGER AS due_date, {_DRUGS}
+    FROM pairs JOIN latest USING (hn, vn, vstdate)
+    WHERE is_repeat AND due_date BETWEEN DATE '2026-05-03' AND DATE '2026-05-16'
+"""
+
 BASKET_CHANGES = f"""
     WITH {search(_ANY_DATE)},
     sides AS (
@@ -217,7 +245,8 @@ BASKET_CHANGES = f"""
     )
     SELECT date_trunc('month', vstdate)::DATE AS visit_month, icode,
            count(*) FILTER (earlier IS NULL) AS started, count(*) FILTER (later IS NULL) AS stopped,
-           count(*) FILTER (later > earlier) AS raised, count(*) FILTER (later < earlier) AS lowered,
+           count(*) FILTER (later > earlier) AS raised,
+           count(*) FILTER (later < earlier) AS lowered,
            count(*) FILTER (later = earlier) AS unchanged
     FROM drugs GROUP BY ALL
 """

@@ -25,6 +25,7 @@ from visitflow.plans.pairing import (
     one_pair_per_visit,
     paired_baskets,
 )
+from visitflow.plans.repeats import before_and_after
 from visitflow.sources.tables import Source, open_tables
 from visitflow.workspace import materialize
 
@@ -111,9 +112,7 @@ def remed_gap_sweep(
     widest = max(lookbacks, key=lambda lookback: lookback.max_gap)
     search = RepeatSearch(open_tables(spark, source), period, replace(rules, lookback=widest))
     gaps = ["min_gap", "max_gap"]
-    labels = {
-        lookback: [F.lit(getattr(lookback, gap)).alias(gap) for gap in gaps] for lookback in lookbacks
-    }
+    labels = {each: [F.lit(getattr(each, gap)).alias(gap) for gap in gaps] for each in lookbacks}
 
     choices = [F.struct(*label, prior_basket(["hn"], each)) for each, label in labels.items()]
     priors = unpack_prior(
@@ -153,7 +152,8 @@ def remed_code_cleanup(
     cohort_keys = []
     for name, read in CODE_READINGS.items():
         codes = F.sort_array(F.array_distinct(F.array_compact(F.transform("codes", read))))
-        cohort_keys.append(F.when(any_code_matches(codes, rules.cohort), set_key(codes)).alias(name))
+        in_cohort = any_code_matches(codes, rules.cohort)
+        cohort_keys.append(F.when(in_cohort, set_key(codes)).alias(name))
     keys = search.codes(paired_baskets(pairs)).select("vn", *cohort_keys)
     details = lookup_join(search.contents(pairs), keys, ["vn"])
 
@@ -170,3 +170,26 @@ def remed_code_cleanup(
         .agg(*(F.count_if(name).alias(f"{name}_count") for name in CODE_READINGS))
     )
     return fill_gaps(date_spine(spark, period, "visit_date"), counts)
+
+
+def remed_copy_impact(
+    spark: SparkSession,
+    source: Source,
+    period: Period = RESTATED_PERIOD,
+    rules: RepeatRules = STANDARD_RULES,
+) -> DataFrame:
+    """Compare each day's count with what it would be if no billed line had arrived twice.
+
+    The report adds up copies of a line, which changes a quantity. ``gained`` counts the patients
+    whose repeat a copy hides, and ``lost`` those whose repeat exists only through one.
+    """
+    tables = open_tables(spark, source)
+    search = RepeatSearch(tables, period, rules)
+    pairs = search.pairs()
+    once = tables["opitemrece"].select("line_id", *search.lines.columns).distinct()
+    corrected = RepeatSearch(tables.replacing(opitemrece=once), period, rules)
+    repeats = union_all(
+        each.compare(pairs).where("is_repeat").withColumn("after", F.lit(each is corrected))
+        for each in (search, corrected)
+    )
+    return before_and_after(repeats, F.col("after"), period, ("reported_count", "corrected_count"))

@@ -35,7 +35,9 @@ def set_aside(judged: DataFrame) -> DataFrame:
     return judged.where(~is_accepted()).select(*_VERDICT_COLUMNS)
 
 
-def receive_visit_types(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def receive_visit_types(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Upsert the posted visit-type records into ``<target>/visit_types`` and return that table.
 
     A record replaces the whole row of its facility and day. Whatever is rejected or skipped goes
@@ -83,7 +85,8 @@ def receive_both_reports(
     table = report_table(spark, target or new_folder(spark, "dashboard"))
     for report in reports:
         accepted = accepted_records(judge_records(tables, report), report)
-        table.merge(_newest_of_each_report(_as_dashboard_rows(accepted, report)), _newest_of_each_report)
+        updates = _newest_of_each_report(_as_dashboard_rows(accepted, report))
+        table.merge(updates, _newest_of_each_report)
     return table.read().drop(*map(_origin, REPORTS))
 
 
@@ -107,7 +110,9 @@ def _newest_of_each_report(*frames: DataFrame) -> DataFrame:
     return union_all(frames).groupBy(*REPORT_KEY).agg(*counts, *stamps)
 
 
-def restatement_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def restatement_history(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Store every version of each facility-day's received counts, which overwriting would lose.
 
     A version starts with each record that changes a count and is valid until the next one starts.
@@ -115,7 +120,8 @@ def restatement_history(spark: SparkSession, source: Source, target: str | None
     accepted = accepted_records(judge_records(open_tables(spark, source), VISIT_TYPE), VISIT_TYPE)
     history = report_table(spark, target or new_folder(spark, "restatements"))
     with scratch_scope(spark):
-        versions = change_history(materialize(accepted), REPORT_KEY, RECORD_ORDER, VISIT_TYPE.counts)
+        log = materialize(accepted)
+        versions = change_history(log, REPORT_KEY, RECORD_ORDER, VISIT_TYPE.counts)
         valid_from = F.col("received_at").alias("valid_from")
         history.replace(
             versions.select(

@@ -54,10 +54,6 @@ def reconcile_received_counts(
 
     Each difference is the source's count minus the receiver's, a missing side counting as 0.
     """
-    tables = open_tables(spark, source)
-    counts = F.struct(*VISIT_TYPE.counts)
-    computed = daily_counts(tables, period).select(*REPORT_KEY, counts.alias("computed"))
-    received = _received_in(tables, period).select(*REPORT_KEY, counts.alias("received"))
     finding = (
         F.when(F.col("received").isNull(), "not_received")
         .when(F.col("computed").isNull(), "not_in_source")
@@ -68,11 +64,35 @@ def reconcile_received_counts(
         (F.zeroifnull(f"computed.{name}") - F.zeroifnull(f"received.{name}")).alias(f"diff_{code}")
         for code, name in zip(COUNTED_CODES, VISIT_TYPE.counts)
     ]
-    return computed.join(received, list(REPORT_KEY), "full").select(
+    return _side_by_side(open_tables(spark, source), period).select(
         "hoscode", F.col("visit_date").cast("string"), finding.alias("finding"), *differences
     )
 
 
+def corrections(tables: Tables, period: Period) -> DataFrame:
+    """The fewest visit-type records that would make the receiver agree with the visits.
+
+    A day that the receiver counts although it no longer has any visit is set to zeros, which a
+    regular run never does. Unregistered facilities are left out, as they would be refused again.
+    """
+    zeros = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in VISIT_TYPE.counts))
+    return (
+        _side_by_side(tables, period)
+        .join(tables.registry(), "hoscode", "left_semi")
+        .withColumn("computed", F.coalesce("computed", zeros))
+        .where(~F.col("computed").eqNullSafe(F.col("received")))
+        .select(*REPORT_KEY, "computed.*")
+    )
+
+
+def _side_by_side(tables: Tables, period: Period) -> DataFrame:
+    """Per facility and day on either side: the ``computed`` and the ``received`` counts."""
+    counts = F.struct(*VISIT_TYPE.counts)
+    computed = daily_counts(tables, period).select(*REPORT_KEY, counts.alias("computed"))
+    received = _received_in(tables, period).select(*REPORT_KEY, counts.alias("received"))
+    return computed.join(received, list(REPORT_KEY), "full")
+
+
 def missing_report_days(
     spark: SparkSession, source: Source, period: Period = REPORTED_PERIOD
 ) -> DataFrame:
@@ -121,9 +141,8 @@ def received_count_anomalies(
         .withColumn("spread", F.median(F.abs(deviation)).over(peers))
         .withColumn("score", deviation / F.greatest("spread", F.lit(1.0)))
         .where((F.col("peers") >= min_peers) & (F.abs("score") > threshold))
-        .select(
-            "hoscode", F.col("visit_date").cast("string"), "day_total", "usual_total", "spread", "score"
-        )
+        .withColumn("visit_date", F.col("visit_date").cast("string"))
+        .select(*REPORT_KEY, "day_total", "usual_total", "spread", "score")
     )
 
 

@@ -10,7 +10,7 @@ _LOG_OF_KEY = "PARTITION BY hoscode, visit_date ORDER BY received_at, request_id
 
 
 def _text(name: str) -> str:
-    return f"CASE WHEN json_type(item, '$.{name}') = 'VARCHAR' THEN item ->> '$.{name}' END AS {name}"
+    return f"if(json_type(item, '$.{name}') = 'VARCHAR', item ->> '$.{name}', NULL) AS {name}"
 
 
 def _count(name: str) -> str:
@@ -24,8 +24,8 @@ def _count(name: str) -> str:
 def _judged(report: Report) -> str:
     return f"""(
     WITH bodies AS (
-        SELECT *, CASE json_type(body) WHEN 'OBJECT' THEN [body] WHEN 'ARRAY' THEN body -> '$[*]' END
-                  AS items
+        SELECT *, CASE json_type(body) WHEN 'OBJECT' THEN [body] WHEN 'ARRAY' THEN body -> '$[*]'
+                  END AS items
         FROM (SELECT *, {strict_json("request_body")} AS body FROM api_requests)
         WHERE report_name = '{report.name}'
     ),
@@ -116,7 +116,8 @@ RESTATEMENT_HISTORY = f"""
 RECONCILED_COUNTS = f"""
     SELECT hoscode, visit_date,
            CASE WHEN NOT received THEN 'not_received' WHEN NOT computed THEN 'not_in_source'
-                WHEN [diff_2, diff_3, diff_5] = [0, 0, 0] THEN 'equal' ELSE 'differs' END AS finding,
+                WHEN [diff_2, diff_3, diff_5] = [0, 0, 0] THEN 'equal'
+                ELSE 'differs' END AS finding,
            diff_2, diff_3, diff_5
     FROM (
         SELECT hoscode, visit_date,
@@ -129,6 +130,15 @@ RECONCILED_COUNTS = f"""
     )
 """
 
+CORRECTIONS = f"""
+    WITH compared AS ({RECONCILED_COUNTS}), computed AS ({VISIT_TYPE_DAILY})
+    SELECT hoscode, visit_date, coalesce(visit_type_2, 0) AS visit_type_2,
+           coalesce(visit_type_3, 0) AS visit_type_3, coalesce(visit_type_5, 0) AS visit_type_5
+    FROM compared LEFT JOIN computed USING (hoscode, visit_date)
+    WHERE hoscode IN (SELECT hospcode FROM hospital)
+      AND (finding = 'not_received' OR [diff_2, diff_3, diff_5] <> [0, 0, 0])
+"""
+
 MISSING_REPORT_DAYS = f"""
     WITH missing AS (
         SELECT hospcode, day,

@@ -53,7 +53,8 @@ def judge_records(tables: Tables, report: Report) -> DataFrame:
     return (
         fields.join(registry, "hoscode", "left")
         .withColumn("verdict", verdict)
-        .select(*RECORD_ORDER, *report.columns, "verdict", "request_rejected", content.alias("content"))
+        .withColumn("content", content)
+        .select(*RECORD_ORDER, *report.columns, "verdict", "request_rejected", "content")
     )
 
 
@@ -104,4 +105,5 @@ def _lacks_key(element: Column) -> Column:
 def _count(value: Column) -> Column:
     """A posted count: 0 if absent, and null unless it is a JSON number within the limit."""
     number = truncated_number(value)
-    return F.when(is_absent(value), 0).when(number.between(1 - COUNT_LIMIT, COUNT_LIMIT - 1), number)
+    within_limit = (number > -COUNT_LIMIT) & (number < COUNT_LIMIT)
+    return F.when(is_absent(value), 0).when(within_limit, number)

@@ -106,7 +106,7 @@ class FolderEndpoint(Endpoint):
             self._file = None
 
     def _address(self) -> str:
-        """The folder as Arrow spells it, which differs from Hadoop in escaping and in one scheme."""
+        """The folder as Arrow spells it, which differs from Hadoop in escaping and one scheme."""
         if not urlsplit(self.folder).scheme:
             return self.folder
         return quote(self.folder.replace("s3a://", "s3://"), safe=":/@")

@@ -218,8 +218,8 @@ class StoredTable:
             loads_by_partition=loads,
             last_batch=version.last_batch if batch is None else batch,
         )
-        text = json.dumps(asdict(following))
-        files.publish_text(self.spark, f"{self.path}/versions", f"{following.number:010}.json", text)
+        file_name, text = f"{following.number:010}.json", json.dumps(asdict(following))
+        files.publish_text(self.spark, f"{self.path}/versions", file_name, text)
 
 
 def report_table(spark: SparkSession, path: str) -> StoredTable:

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from visitflow.sources.schemas import ROW_IDS, conform
 
 # The accepted names of each kind of server, and its usual port.
-DIALECTS = {"mysql": "mysql", "mariadb": "mysql", "postgres": "postgresql", "postgresql": "postgresql"}
+DIALECTS = {
+    "mysql": "mysql",
+    "mariadb": "mysql",
+    "postgres": "postgresql",
+    "postgresql": "postgresql",
+}
 DEFAULT_PORTS = {"mysql": 3306, "postgresql": 5432}
 
 # A number from 0 up that each kind of server can derive from a visit number.

@@ -57,6 +57,10 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: int | None) -> None:
         """Bring the stored tables up to date with one micro-batch."""
 
+    def has_result(self) -> bool:
+        """Whether the table can be read. If not, catching up runs a batch even without input."""
+        return self.table.exists()
+
     def result(self) -> DataFrame:
         """The job's current result."""
         return self.table.read()
@@ -76,7 +80,7 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start().awaitTermination()
-        if not self.table.exists():
+        if not self.has_result():
             self._run_batch(self.spark.createDataFrame([], self.stream().schema), None)
         return self.result()
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.periods import RESTATED_PERIOD, Period
+from visitflow.periods import ANALYSIS_DAY, Period
 from visitflow.plans.baskets import drug_lines
 from visitflow.plans.pairing import STANDARD_RULES, RepeatRules, RepeatSearch
 from visitflow.plans.repeats import summarize_repeats
@@ -26,40 +29,53 @@ class RemedJob(StreamJob):
 
     One late row can make or undo a repeat up to a whole look-back later, so counts cannot simply be
     added to. The job keeps the rows that have arrived and each patient's repeat days instead.
+    ``today`` is asked at every batch; when it has moved on, all patients are restated once.
     """
 
     def __init__(
-        self, *args, period: Period = RESTATED_PERIOD, rules: RepeatRules = STANDARD_RULES, **kwargs
+        self,
+        *args,
+        today: Callable[[], date] = lambda: ANALYSIS_DAY,
+        rules: RepeatRules = STANDARD_RULES,
+        **kwargs,
     ) -> None:
         super().__init__(*args, **kwargs)
-        self.period = period
+        self.today = today
         self.rules = rules
 
     @property
     def table(self) -> StoredTable:
         return report_table(self.spark, f"{self.target}/counts")
 
+    def has_result(self) -> bool:
+        reported = F.col("visit_date") == self.today().isoformat()
+        return self.table.exists() and not self.table.read().where(reported).isEmpty()
+
     def stream(self) -> DataFrame:
         arrivals = {name: self.arriving(name) for name in _STREAMED}
-        reachable = self.period.extended_back(self.rules.lookback.max_gap)
-        arrivals[_LINES] = drug_lines(self.tables.replacing(**arrivals), reachable)
+        oldest = Period.trailing(self.today()).extended_back(self.rules.lookback.max_gap).first
+        arrivals[_LINES] = drug_lines(self.tables.replacing(**arrivals), Period(first=oldest))
         return union_all(
             rows.select(F.lit(name).alias("table_name"), *REPORT_COLUMNS[name])
             for name, rows in arrivals.items()
         )
 
     def apply(self, rows: DataFrame, batch: int | None) -> None:
-        so_far = self._keep(rows, batch)
-        repeat_days = StoredTable(self.spark, f"{self.target}/repeat_days")
+        so_far, period = self._keep(rows, batch), Period.trailing(self.today())
+
+        def find_repeat_days(lines: DataFrame) -> DataFrame:
+            search = RepeatSearch(so_far.replacing(opitemrece=lines), period, self.rules)
+            return search.repeats().select("hn", "vstdate").distinct()
+
+        repeat_days = StoredTable(self.spark, f"{self.target}/repeat_days/{period.last}")
         if repeat_days.exists():
             patients = materialize(_patients_concerned(rows, so_far[_LINES]))
-            their_lines = lookup_join(so_far[_LINES], patients, ["hn"], "left_semi")
-            restated = self._repeat_days(so_far.replacing(opitemrece=materialize(their_lines)))
+            their_lines = materialize(lookup_join(so_far[_LINES], patients, ["hn"], "left_semi"))
             others = lookup_join(repeat_days.read(), patients, ["hn"], "left_anti")
-            repeat_days.replace(others.unionByName(restated))
+            repeat_days.replace(others.unionByName(find_repeat_days(their_lines)))
         else:
-            repeat_days.replace(self._repeat_days(so_far))
-        self.table.upsert(summarize_repeats(repeat_days.read(), self.tables, self.period))
+            repeat_days.replace(find_repeat_days(so_far[_LINES]))
+        self.table.upsert(summarize_repeats(repeat_days.read(), self.tables, period))
 
     def _keep(self, rows: DataFrame, batch: int | None) -> Tables:
         """Store the batch's rows, and give the tables as they have arrived so far."""
@@ -70,10 +86,6 @@ class RemedJob(StreamJob):
             kept[name] = log.read()
         return self.tables.replacing(**kept)
 
-    def _repeat_days(self, tables: Tables) -> DataFrame:
-        repeats = RepeatSearch(tables, self.period, self.rules).repeats()
-        return repeats.select("hn", "vstdate").distinct()
-
 
 def _patients_concerned(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The patients with a new line, or with a line on a visit that got a diagnosis or procedure."""

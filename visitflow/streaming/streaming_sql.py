@@ -27,7 +27,8 @@ UNCODED_VISITS = f"""
 
 DELIVERY_OUTAGES = """
     WITH failed AS (
-        SELECT *, lag(sent_at) OVER (PARTITION BY sender_id, report_name ORDER BY sent_at) AS previous
+        SELECT *, lag(sent_at) OVER (PARTITION BY sender_id, report_name ORDER BY sent_at)
+                  AS previous
         FROM (SELECT DISTINCT * FROM post_receipts)
         WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 299
     ),

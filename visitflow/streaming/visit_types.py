@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from visitflow.operators.joins import lookup_join
 from visitflow.operators.keyed import sum_by_key
 from visitflow.periods import REPORTED_PERIOD, Period
 from visitflow.plans.visit_types import dated_visits, tally_visit_types
 from visitflow.reports import REPORT_KEY, VISIT_TYPE
+from visitflow.session import changed_settings
 from visitflow.sinks.stored_table import StoredTable, report_table
 from visitflow.streaming.job import StreamJob
 from visitflow.warehouse.visits import EDITABLE, apply_edits, deciding_edits
 from visitflow.workspace import materialize
 
+_STATE_PARTITIONS = 8
+_starting = Lock()
+
 
 class _CountsJob(StreamJob):
     """A job whose table is the visit-type report. Leave the period's end open to run for good."""
@@ -43,12 +50,19 @@ class VisitCountsJob(_CountsJob):
     def stream(self) -> DataFrame:
         return self.tally(self.arriving("ovst").withColumn("weight", F.lit(1)))
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # Tasks aggregate before the shuffle and the state is small, but every partition of it costs
+        # a commit per batch. A stream keeps the number of partitions that it was started with.
+        few = {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}
+        with _starting, changed_settings(self.spark, few):
+            return super().start(every)
+
     def apply(self, rows: DataFrame, batch: int | None) -> None:
         self.table.upsert(rows)
 
 
 class EditedCountsJob(_CountsJob):
-    """Starts from the unedited visits; each edit takes a visit's old state back and adds its new."""
+    """Starts from the unedited visits; an edit takes a visit's old state back and adds its new."""
 
     def stream(self) -> DataFrame:
         return self.arriving("ovst_edits")

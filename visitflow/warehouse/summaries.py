@@ -44,7 +44,8 @@ def refresh_report(
         tables = tables.replacing(ovst=edited)
     with scratch_scope(spark):
         records = compute_report(tables, report, run_at.date()).valid_records()
-        report_table(spark, target).upsert(records.withColumn("refreshed_at", moment_literal(run_at)))
+        stamped = records.withColumn("refreshed_at", moment_literal(run_at))
+        report_table(spark, target).upsert(stamped)
 
 
 def visit_type_refresh(

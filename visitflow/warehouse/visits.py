@@ -31,7 +31,9 @@ def apply_edits(visits: DataFrame, deciding: DataFrame) -> DataFrame:
     """
     renamed = deciding.withColumnsRenamed({name: f"new_{name}" for name in EDITABLE})
     edited = F.col("edit_id").isNotNull()
-    current = {name: F.when(edited, F.col(f"new_{name}")).otherwise(F.col(name)) for name in EDITABLE}
+    current = {
+        name: F.when(edited, F.col(f"new_{name}")).otherwise(F.col(name)) for name in EDITABLE
+    }
     return (
         lookup_join(visits, renamed, ["visit_id"], "left")
         .where(~F.col("edit_kind").eqNullSafe("delete"))
@@ -51,7 +53,10 @@ def apply_visit_edits(spark: SparkSession, source: Source, target: str | None =
     edits = tables["ovst_edits"].distinct()
     deciding = (
         edits.groupBy("visit_id")
-        .agg(last_row(EDIT_ORDER, ["edit_kind", *EDITABLE]).alias("last"), F.count("*").alias("edits"))
+        .agg(
+            last_row(EDIT_ORDER, ["edit_kind", *EDITABLE]).alias("last"),
+            F.count("*").alias("edits"),
+        )
         .select("visit_id", "last.*", "edits")
     )
     current = StoredTable(spark, f"{target}/visits", partitioning=by_month("vstdate"))
@@ -66,7 +71,9 @@ def apply_visit_edits(spark: SparkSession, source: Source, target: str | None =
     return current.read()
 
 
-def visit_summary_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def visit_summary_table(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Store one row per visit with its drugs, charges, diagnoses and procedures, by month.
 
     Details belong to every visit with their visit number, and copies of a row count once.

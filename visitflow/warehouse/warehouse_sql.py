@@ -50,7 +50,8 @@ REFRESHED_REMED_SUMMARY = _last_reported(
 
 CURRENT_VISITS = f"""
     SELECT DISTINCT *,
-           (SELECT count(DISTINCT edit_id) FROM ovst_edits WHERE visit_id = v.visit_id) AS edit_count
+           (SELECT count(DISTINCT edit_id) FROM ovst_edits WHERE visit_id = v.visit_id)
+               AS edit_count
     FROM {edited_visits()} v
 """
 
