@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from tests.building import HOME, TODAY
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, run_sql
 from visitflow.delivery.federated import gather_report, server_sql, sync_from_databases
-from visitflow.delivery.rehearsals import StandInReceiver
+from visitflow.delivery.rehearsals import rehearse
 from visitflow.plans.repeats import remed_summary
 from visitflow.plans.repeats_sql import REMED_SUMMARY
 from visitflow.plans.visit_types import visit_type_daily
@@ -132,18 +133,14 @@ def test_the_sql_for_servers_states_the_same_reports(sample, awkward, report, sq
 
 def test_reports_computed_by_several_databases_are_delivered_together(spark, awkward):
     tables = open_tables(spark, awkward)
-    unpadded = {
-        "ovst": tables["ovst"].where("ovstist IS DISTINCT FROM '05 '"),
-        "ovstist": tables["ovstist"].where("export_code IS DISTINCT FROM '5 '"),
-        "opdconfig": tables["opdconfig"],
-    }
-    sites = [f"coalesce(hcode, '') IN ('', '{HOME}')", "hcode IN ('10001', '10002')"]
-    parts = [unpadded | {"ovst": unpadded["ovst"].where(site)} for site in sites]
-    receiver = StandInReceiver(spark)
-    databases = [derby_database(spark, part) for part in parts]
-    sync_from_databases(spark, databases, VISIT_TYPE, TODAY, receiver.endpoint())
-    expected = [row for part in parts for row in as_tuples(visit_type_daily(spark, part))]
-    assert_same_rows(receiver.records(VISIT_TYPE).drop("request_id"), expected)
+    lookups = {name: tables[name] for name in ("ovstist", "opdconfig")}
+    at_home = f"coalesce(hcode, '') IN ('', '{HOME}')"
+    databases = [
+        derby_database(spark, lookups | {"ovst": tables["ovst"].where(site)})
+        for site in (at_home, f"NOT {at_home}")
+    ]
+    job = partial(sync_from_databases, spark, databases, VISIT_TYPE, TODAY)
+    assert_matches_sql(rehearse(spark, VISIT_TYPE, job), awkward, VISIT_TYPE_DAILY)
 
 
 def test_a_server_runs_the_setup_before_a_callers_own_query(spark, database):

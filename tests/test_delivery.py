@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import logging
+import os
 import socket
 from datetime import date
 from decimal import Decimal
@@ -12,6 +13,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from tests.building import HOME, TODAY, PowerCut, frame, power_cut, write_tables
 from tests.comparing import as_tuples, assert_same_rows
@@ -23,7 +25,7 @@ from visitflow.delivery.rehearsals import StandInReceiver, dry_run_payloads, sta
 from visitflow.delivery.sync import sync_all, sync_report, sync_statements
 from visitflow.reports import REMED, VISIT_TYPE
 from visitflow.session import changed_settings
-from visitflow.sinks.endpoints import FixedEndpoint, HttpEndpoint, Reply
+from visitflow.sinks.endpoints import FixedEndpoint, FolderEndpoint, HttpEndpoint, Reply
 from visitflow.sources.statements import run_statements
 from visitflow.sources.tables import open_tables
 
@@ -220,3 +222,18 @@ def test_an_error_under_status_200_confirms_nothing(spark, handed_in, tmp_path):
         courier.deliver(handed_in, FixedEndpoint(Reply(200, busy)), connections=1)
     receipts = courier.receipts.read().select("request_id", "status_code", "response_body")
     assert_same_rows(receipts, [(batch, 200, busy) for batch in range(6)])
+
+
+def test_a_task_that_dies_midway_resends_but_loses_and_double_counts_nothing(
+    spark, handed_in, tmp_path
+):
+    class Dying(FolderEndpoint):
+        def post(self, request_id, body, timeout):
+            if request_id == 2 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().post(request_id, body, timeout)
+
+    receiver, courier = StandInReceiver(spark), BatchCourier(spark, str(tmp_path / "courier"))
+    assert courier.deliver(handed_in, Dying(receiver.folder), connections=1) == 6
+    assert arrivals(receiver) == [0, 0, 1, 1, 2, 3, 4, 5]
+    assert courier.receipts.read().count() == 6 and receiver.records(VISIT_TYPE).count() == 12

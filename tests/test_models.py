@@ -12,31 +12,17 @@ from pyspark.sql import functions as F
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, run_sql
 from visitflow.models.cohort import uncoded_cohort_model
 from visitflow.models.forecast import visit_type_forecast
+from visitflow.models.models_sql import (
+    CURRENT_DRUGS,
+    HELD_OUT_PAIRS,
+    SCORED_BASKETS,
+    VISIT_TYPE_SERIES,
+)
 from visitflow.models.repeat_likelihood import FEATURES, repeat_examples, repeat_likelihood_model
 from visitflow.models.segments import patient_regimen_segments
-from visitflow.plans.baskets_sql import BASKETS, IS_CHRONIC, IS_DRUG_LINE
-from visitflow.plans.repeats_sql import search
-from visitflow.plans.visit_types_sql import daily_counts
 from visitflow.sinks.stored_table import StoredTable
 from visitflow.sources.tables import open_tables
 
-HELD_OUT_PAIRS = f"""
-    WITH {search("vstdate <= DATE '2026-05-02'")}
-    SELECT hn, vn, vstdate, is_repeat FROM pairs WHERE vstdate >= DATE '2026-03-23'
-"""
-SCORED_BASKETS = f"""
-    SELECT *, (SELECT bool_or({IS_CHRONIC}) FROM ovstdiag WHERE vn = b.vn) AS in_cohort
-    FROM {BASKETS} b
-    WHERE vn IS NOT NULL AND vstdate IS NOT NULL
-      AND (vstdate >= DATE '2026-03-23' OR in_cohort IS NULL)
-"""
-CURRENT_DRUGS = f"""
-    SELECT DISTINCT hn, icode FROM opitemrece
-    WHERE {IS_DRUG_LINE} AND vstdate <= DATE '2026-05-02'
-      AND vn IN (SELECT vn FROM ovstdiag WHERE {IS_CHRONIC})
-    QUALIFY rank() OVER (PARTITION BY hn ORDER BY vstdate DESC, vn DESC) = 1
-"""
-
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     margins = np.subtract.outer(scores[labels].to_numpy(), scores[~labels].to_numpy())
@@ -93,15 +79,13 @@ def test_repeat_features_ignore_the_tested_basket_and_later_visits(spark, awkwar
 
 
 def test_the_forecast_beats_both_baselines(spark, sample, tmp_path):
-    daily = daily_counts(first="2025-08-01")
-    counts = f"UNPIVOT {daily} ON COLUMNS('visit_type') INTO NAME kind VALUE n"
-    history = run_sql(sample, f"SELECT *, kind[-1] AS export_code FROM ({counts})").to_pandas()
+    history = run_sql(sample, VISIT_TYPE_SERIES).to_pandas()
     days = pd.date_range("2025-08-01", "2026-05-02").date
 
     def by_series(rows, values):
         return rows.pivot(index=["hoscode", "export_code"], columns="visit_date", values=values)
 
-    series = by_series(history, "n").reindex(columns=days).fillna(0)
+    series = by_series(history, "visits").reindex(columns=days).fillna(0)
     series = series[series.iloc[:, :-14].sum(axis=1) > 0]
     past, actual = series.to_numpy()[:, :-14], series.to_numpy()[:, -14:]
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pytest
+
 from tests.building import HOME, write_tables
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
 from visitflow.delivery.publishing import request_bodies
@@ -54,14 +56,18 @@ def test_a_record_replaces_the_whole_row_and_absent_counts_are_zero(spark, tmp_p
     ]
 
 
-def test_what_is_not_accepted_is_quarantined_with_verdict_and_content(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "bystanders"),
+    [(validate_payload_records, []), (receive_visit_types, [("ok", True, record())])],
+)
+def test_faults_are_quarantined_with_verdict_and_content(spark, tmp_path, job, bystanders):
     skipped = [record(31), record(hoscode=7), record(visit_type_2="3")]
     source = posted(tmp_path / "in", "[] ", [record(), "ping"], [record(), *skipped])
-    validate_payload_records(spark, source, str(tmp_path))
+    job(spark, source, str(tmp_path))
     kept = quarantine_table(spark, str(tmp_path)).read().sort("request_id", "record_no").collect()
     assert [(row.verdict, row.request_rejected, json.loads(row.content)) for row in kept] == [
         ("invalid_body", True, []),
-        ("ok", True, record()),
+        *bystanders,
         ("missing_key", True, "ping"),
         ("bad_date", False, skipped[0]),
         ("unknown_facility", False, skipped[1]),

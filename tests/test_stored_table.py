@@ -88,6 +88,8 @@ def test_misuse_is_reported(spark, table, rows, tmp_path):
         StoredTable(spark, str(tmp_path / "keyless")).upsert(rows(*FIRST))
     with pytest.raises(ValueError, match="divided"):
         StoredTable(spark, table.path, table.key).upsert(rows(*FIRST))
+    with pytest.raises(ValueError, match="has the columns"):
+        table.append(rows(*FIRST).drop("n"))
     with pytest.raises(FileExistsError):
         files.publish_text(spark, f"{table.path}/versions", "0000000001.json", "{}")
 

@@ -70,6 +70,18 @@ def test_batches_merge_the_same_however_they_are_divided(spark, awkward, loads):
     assert_matches_sql(merged, awkward, warehouse_sql.MERGED_BATCHES)
 
 
+def test_a_failed_load_of_batches_leaves_the_earlier_ones_and_can_be_repeated(
+    spark, awkward, tmp_path
+):
+    with pytest.raises(PowerCut), power_cut(after_commits=1):
+        replace_by_key(spark, awkward, str(tmp_path))
+    (applied,) = StoredTable(spark, str(tmp_path)).read().selectExpr("max(batch_id)").first()
+    rest = open_tables(spark, awkward)["report_rows"].where(f"batch_id > {applied}")
+    for _ in range(2):
+        merged = replace_by_key(spark, {"report_rows": rest}, str(tmp_path), loads=1)
+        assert_matches_sql(merged, awkward, warehouse_sql.MERGED_BATCHES)
+
+
 def test_late_lines_join_old_months_and_no_line_lands_twice(spark, awkward, tmp_path):
     tables = open_tables(spark, awkward)
     for load in (tables.loaded_by(datetime(2026, 4, 1)), tables, tables):

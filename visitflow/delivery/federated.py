@@ -1,9 +1,8 @@
 """Gathering reports that the facilities' own database servers compute.
 
 This is for facilities whose patient rows may not leave the building: only the daily counts travel.
-The SQL keeps to what MySQL 8, MariaDB 10.2 and PostgreSQL all understand. Each server compares
-text by its own collation, so padded or lower-case codes may count there although they would not
-in Spark.
+The SQL is standard apart from the operator that matches a pattern. Each server compares diagnosis
+codes by its own collation, so padded or lower-case ones may count there but not in Spark.
 """
 
 from __future__ import annotations
@@ -70,9 +69,14 @@ def server_sql(report: Report, dialect: str, today: date) -> str:
     return _remed_sql(Period.trailing(today), _MATCH_OPERATORS[dialect])
 
 
+def _same(left: str, right: str) -> str:
+    """Equality of texts that also holds up on servers which ignore trailing spaces."""
+    return f"{left} = {right} AND LENGTH({left}) = LENGTH({right})"
+
+
 def _visit_type_sql(period: Period) -> str:
     counts = ", ".join(
-        f"COUNT(CASE WHEN kinds.export_code = '{code}' THEN 1 END) AS visit_type_{code}"
+        f"COUNT(CASE WHEN {_same('export_code', repr(code))} THEN 1 END) AS visit_type_{code}"
         for code in COUNTED_CODES
     )
     return f"""
@@ -84,8 +88,8 @@ def _visit_type_sql(period: Period) -> str:
             WHERE vstdate >= '{period.first} 00:00:00'
               AND vstdate < '{period.last + timedelta(1)} 00:00:00'
         ) visits
-        LEFT JOIN ovstist kinds ON kinds.ovstist = visits.ovstist
-        GROUP BY visits.hoscode, visits.visit_date
+        LEFT JOIN ovstist kinds ON {_same("kinds.ovstist", "visits.ovstist")}
+        GROUP BY visits.hoscode, LENGTH(visits.hoscode), visits.visit_date
     """
 
 

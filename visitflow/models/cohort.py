@@ -40,7 +40,8 @@ def uncoded_cohort_model(
 
     The model learns from the diagnosed baskets before ``held_out_from`` and scores all others.
     A high ``probability`` where ``in_cohort`` is null or false points to a lost or misspelt
-    diagnosis. The model and its held-out quality are stored under ``target``.
+    diagnosis. The model and its held-out quality are stored under ``target``, which must not hold a
+    model yet.
     """
     tables, target = open_tables(spark, source), target or new_folder(spark, "uncoded_cohort")
     labels = tables["ovstdiag"].groupBy("vn").agg(

@@ -47,7 +47,7 @@ def repeat_likelihood_model(
     """Train on earlier pairs and give each pair from ``held_out_from`` on its chance of repeating.
 
     A likely repeat can be offered as a remote refill. The model and its held-out quality are stored
-    under ``target``.
+    under ``target``, which must not hold a model yet.
     """
     target = target or new_folder(spark, "repeat_likelihood")
     examples = materialize(repeat_examples(open_tables(spark, source), today, rules))

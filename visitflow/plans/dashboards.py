@@ -11,6 +11,7 @@ from visitflow.periods import REPORTED_PERIOD, Period
 from visitflow.plans.visit_types import daily_counts
 from visitflow.reports import TELEMEDICINE_COUNT, VISIT_TYPE, VISIT_TYPE_COUNTS
 from visitflow.sources.tables import Source, open_tables
+from visitflow.workspace import materialize
 
 _AREAS = ("province", "district", "hoscode")
 _WEEK = 7
@@ -50,7 +51,7 @@ def telemedicine_trend(
     spark: SparkSession, source: Source, period: Period = REPORTED_PERIOD
 ) -> DataFrame:
     """Track each facility's seven-day telemedicine share and running total, for every day."""
-    counts = daily_counts(open_tables(spark, source), period)
+    counts = materialize(daily_counts(open_tables(spark, source), period))
     spine = for_each_day(counts.select("hoscode").distinct(), period, "visit_date")
     timeline = Window.partitionBy("hoscode").orderBy("visit_date")
     week = timeline.rowsBetween(1 - _WEEK, Window.currentRow)

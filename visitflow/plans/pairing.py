@@ -74,9 +74,10 @@ class RepeatSearch:
 
         reachable = period.extended_back(rules.lookback.max_gap)
         code = CODE_READINGS[rules.code_reading](F.col("icd10")).alias("icd10")
-        self.lines = drug_lines(tables, reachable).select(*scope, *BASKET_KEY, "icode", "qty")
+        lines = drug_lines(tables, reachable).select(*scope, *BASKET_KEY, "icode", "qty")
         diagnoses = tables["ovstdiag"].select(*scope, "vn", code)
-        self.diagnoses = diagnoses.dropna(subset=["vn", "icd10"])
+        self.lines = tables.for_rereading(lines)
+        self.diagnoses = tables.for_rereading(diagnoses.dropna(subset=["vn", "icd10"]))
         self.procedures = tables["doctor_operation"].select(*scope, "vn").dropna(subset="vn")
 
     def baskets(self) -> DataFrame:

@@ -61,13 +61,14 @@ def validate_payload_records(
 ) -> DataFrame:
     """Give every posted record of either report its verdict, so senders can be told what to fix.
 
-    The content of all that would not be stored goes to ``<target>/quarantine``.
+    Whatever is not ``ok`` goes with its content to ``<target>/quarantine``.
     """
     tables = open_tables(spark, source)
     judged = materialize(
         union_all(judge_records(tables, report).select(*_VERDICT_COLUMNS) for report in REPORTS)
     )
-    quarantine_table(spark, target or new_folder(spark, "receiver")).insert_new(set_aside(judged))
+    faulty = judged.where(F.col("verdict") != "ok")
+    quarantine_table(spark, target or new_folder(spark, "receiver")).insert_new(faulty)
     return judged.select("request_id", "record_no", "verdict", "request_rejected")
 
 

@@ -187,6 +187,14 @@ class StoredTable:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
         return self.spark.range(0).select(*nulls)
 
+    def _check_layout(self, version: _Version, rows: DataFrame) -> None:
+        """Refuse to put rows beside stored ones that are typed or divided differently."""
+        if version.divided_by != self.partitioning.expression:
+            raise ValueError(f"the table at {self.path} is divided by {version.divided_by}")
+        stored = StructType.fromJson(version.schema)
+        if {(each.name, each.dataType.simpleString()) for each in stored} != set(rows.dtypes):
+            raise ValueError(f"the table at {self.path} has the columns {stored.simpleString()}")
+
     def _publish(
         self,
         version: _Version,
@@ -199,8 +207,8 @@ class StoredTable:
             for partition, kept in version.loads_by_partition.items()
             if partition not in replaced
         }
-        if loads and version.divided_by != self.partitioning.expression:
-            raise ValueError(f"the table at {self.path} is divided by {version.divided_by}")
+        if loads:
+            self._check_layout(version, rows)
 
         load, name = uuid.uuid4().hex, self.partitioning.name
         # Rebalancing splits a large partition over several tasks and keeps a small one in one file.

@@ -15,13 +15,19 @@ from visitflow.periods import moment_literal
 from visitflow.sinks.stored_table import StoredTable
 from visitflow.sources.databases import Database
 from visitflow.sources.schemas import SCHEMAS, conform, ddl
+from visitflow.workspace import materialize
+
+_CODE_LISTS = ("ovstist", "drugitems", "hospital")
 
 
 class Tables:
-    """The input tables by name, each opened on first use."""
+    """The input tables by name, each opened on first use. ``live`` ones belong to a server."""
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, read: Callable[[str], DataFrame], live: bool = False
+    ) -> None:
         self.spark = spark
+        self.live = live
         self._read = cache(read)
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -29,7 +35,11 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with some exchanged for the given frames."""
-        return Tables(self.spark, lambda table: frames[table] if table in frames else self[table])
+
+        def read(table: str) -> DataFrame:
+            return frames[table] if table in frames else self[table]
+
+        return Tables(self.spark, read, self.live)
 
     def loaded_by(self, moment: datetime) -> Tables:
         """The tables as a run at ``moment`` saw them, without the rows that arrived later."""
@@ -38,7 +48,14 @@ class Tables:
         def read(table: str) -> DataFrame:
             return self[table].where(arrived) if "loaded_at" in SCHEMAS[table] else self[table]
 
-        return Tables(self.spark, read)
+        return Tables(self.spark, read, self.live)
+
+    def for_rereading(self, rows: DataFrame) -> DataFrame:
+        """Rows that a plan scans several times, copied first if they come from a live database.
+
+        That spares the server, and keeps the rows from changing between two scans.
+        """
+        return materialize(rows) if self.live else rows
 
     def home_facility(self) -> Column:
         """The code of the facility that owns the database: the smallest if several, or null."""
@@ -64,12 +81,18 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Tables):
         return source
     if isinstance(source, Database):
-        return Tables(spark, lambda table: source.read_table(spark, table))
+        return Tables(spark, lambda table: _read_from_database(spark, source, table), live=True)
     if isinstance(source, Mapping):
         return Tables(spark, lambda table: conform(source[table], table))
     return Tables(spark, lambda table: _read_from_folder(spark, os.fspath(source), table))
 
 
+def _read_from_database(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    rows = database.read_table(spark, table)
+    # JDBC tells Spark no sizes, so it would shuffle all visits or lines to join a short code list.
+    return materialize(rows, scoped=False) if table in _CODE_LISTS else rows
+
+
 def _read_from_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
     plain, extract = f"{folder}/{table}.parquet", StoredTable(spark, f"{folder}/{table}")
     if not files.exists(spark, plain) and extract.exists():

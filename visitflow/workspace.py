@@ -39,17 +39,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, scoped: bool = True
+) -> DataFrame:
     """Compute ``rows`` now and continue from a Parquet copy.
 
     Unlike a checkpoint, the copy has a known size, which lets Spark plan the joins that follow,
-    and readers can skip columns. It is removed when the enclosing :func:`scratch_scope` ends, or
-    else with the application. The copy belongs to ``spark``, by default the rows' own session.
+    and readers can skip columns. It belongs to ``spark``, by default the rows' own session. It is
+    removed with the application or, if ``scoped``, when the enclosing :func:`scratch_scope` ends.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    scope = _scoped_folders.get()
+    scope = _scoped_folders.get() if scoped else None
     if scope is None:
         system, path = hadoop_path(spark, folder)
         system.deleteOnExit(path)
