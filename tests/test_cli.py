@@ -53,6 +53,13 @@ def test_stored_tables_can_be_refreshed_backfilled_and_streamed(spark, awkward,
     assert_matches_sql(run("stream outages", "/outages"), awkward, DELIVERY_OUTAGES)
 
 
+def test_the_other_senders_post_nothing_when_nothing_is_due(empty, tmp_path):
+    # The address is made up and never contacted.
+    where = ["--source", empty, "--url", "http://receiver.invalid/"]
+    assert main(["resend", *where]) == 0
+    assert main(["batches", *where, "--target", str(tmp_path)]) == 0
+
+
 def test_mistakes_are_explained(empty, monkeypatch):
     monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="password"):

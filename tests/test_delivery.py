@@ -7,6 +7,7 @@ import json
 import logging
 import os
 import socket
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -135,6 +136,13 @@ def test_http_posts_utf8_json_and_returns_any_status(monkeypatch, status):
     assert "Content-Type: application/json\r\n" in sent
 
 
+def test_the_stand_in_keeps_bodies_in_a_folder_with_any_name(tmp_path):
+    with closing(FolderEndpoint(f"file:{tmp_path}/100% ก")) as endpoint:
+        assert endpoint.post(7, b"[1]", timeout=1).status_code == 200
+    (kept,) = (tmp_path / "100% ก").iterdir()
+    assert json.loads(kept.read_text()) == {"request_id": 7, "request_body": "[1]"}
+
+
 def test_the_second_job_runs_after_the_first_could_not_even_be_computed(spark, empty, caplog):
     tables = open_tables(spark, empty).replacing(ovst=spark.range(1))
     with caplog.at_level(logging.INFO, "visitflow.delivery.sync"):

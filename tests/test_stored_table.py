@@ -63,7 +63,7 @@ def test_a_load_that_fails_or_stops_leaves_the_table_as_it_was(table, rows):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["month=2026-04"]
 
 
-def test_a_numbered_batch_is_applied_once_even_after_compaction(table, rows):
+def test_a_numbered_batch_is_applied_once_even_after_a_rewrite(table, rows):
     def add(stored, incoming):
         return sum_by_key(stored.union(incoming), table.key)
 
@@ -74,6 +74,15 @@ def test_a_numbered_batch_is_applied_once_even_after_compaction(table, rows):
     assert_same_rows(table.read(), [("a", "2026-03-31", 11), ("z", "2026-03-31", 1), *FIRST[1:]])
 
 
+def test_a_partition_scattered_by_many_loads_is_gathered_again(table, rows, monkeypatch):
+    monkeypatch.setattr("visitflow.sinks.stored_table.MAX_LOADS_PER_PARTITION", 2)
+    added = [("c", "2026-04-02", 1), ("d", "2026-04-02", 1)]
+    for row in added:
+        table.append(rows(row))
+    assert_same_rows(table.read(), FIRST + added)
+    assert len(table.folders()) == 3
+
+
 def test_replacing_a_table_deletes_nothing(table, rows):
     before = set(Path(table.path).rglob("*"))
     table.replace(rows(FIRST[0]))

@@ -13,11 +13,14 @@ from pathlib import Path
 from zoneinfo import ZoneInfo
 
 from visitflow.catalog import find_queries
+from visitflow.delivery.batches import BatchCourier
 from visitflow.delivery.federated import gather_report
+from visitflow.delivery.publishing import publish
 from visitflow.delivery.records import CheckedRecords, check_records
 from visitflow.delivery.sync import compute_report, run_jobs
 from visitflow.periods import REPORTING_START, TIME_ZONE, Period
-from visitflow.reports import REPORTS, Report
+from visitflow.receiver.monitoring import corrections
+from visitflow.reports import REPORTS, VISIT_TYPE, Report
 from visitflow.session import build_session
 from visitflow.sinks.endpoints import DEFAULT_TIMEOUT
 from visitflow.sources.databases import Database
@@ -83,6 +86,20 @@ def _sync(options: Namespace) -> int:
     return max(run.exit_code for run in runs)
 
 
+def _resend(options: Namespace) -> None:
+    """Post only the visit-type records that the receiver lacks or has wrong."""
+    tables = open_tables(build_session(), _source(options))
+    period = Period(REPORTING_START, options.today or _now(options).date())
+    publish(check_records(corrections(tables, period), VISIT_TYPE), options.url, options.timeout)
+
+
+def _batches(options: Namespace) -> None:
+    """Post the handed-in batches that the receiver has not confirmed yet."""
+    spark = build_session()
+    handed_in = open_tables(spark, _source(options))["report_rows"]
+    BatchCourier(spark, options.target).deliver(handed_in, options.url, options.timeout)
+
+
 def _refresh(options: Namespace) -> None:
     """Restate a stored report table from the rows that have arrived."""
     report, run_at = _REPORTS[options.report], options.at or _now(options)
@@ -182,10 +199,8 @@ def _parser() -> ArgumentParser:
 
     sync = add("sync", _sync)
     sync.add_argument("--report", choices=_REPORTS, help="only this report")
-    sync.add_argument("--today", type=date.fromisoformat)
     for name in _REPORTS:
         sync.add_argument(f"--{name.replace('_', '-')}-url", help="where this report is posted")
-    sync.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT, help="seconds per request")
     sync.add_argument("--dry-run", action="store_true", help="print the JSON instead of posting")
     sync.add_argument("--compact", action="store_true", help="never indent the printed JSON")
     sync.add_argument("--strict", action="store_true", help="let any refused report fail")
@@ -195,6 +210,14 @@ def _parser() -> ArgumentParser:
         "--sql-file", type=Path, action="append", default=[], help="one statement; may be repeated"
     )
 
+    resend, batches = add("resend", _resend), add("batches", _batches)
+    for dated in (sync, resend):
+        dated.add_argument("--today", type=date.fromisoformat)
+    for sender in (resend, batches):
+        sender.add_argument("--url", required=True, help="where the records are posted")
+    for sender in (sync, resend, batches):
+        sender.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT, help="in seconds")
+
     refresh = add("refresh", _refresh)
     refresh.add_argument("--report", choices=_REPORTS, required=True)
     refresh.add_argument("--at", type=datetime.fromisoformat, help="the time of the run")
@@ -207,7 +230,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
 
-    for writer in (refresh, backfill, stream, add("extract", _extract)):
+    for writer in (batches, refresh, backfill, stream, add("extract", _extract)):
         writer.add_argument("--target", required=True, help="the folder that the job maintains")
 
     run = add("run", _run)

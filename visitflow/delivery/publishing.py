@@ -100,8 +100,6 @@ def publish(
     if dry_run or checked.size == 0:
         log.info("%s: %d records, nothing sent", report.name, checked.size)
         return Delivery(checked.size, requests)
-    if not destination:
-        raise ValueError(f"the {report.name} report has no destination")
 
     connections = min(
         math.ceil(checked.size / records_per_request),

@@ -53,8 +53,9 @@ def sync_report(
     per_facility: bool = False,
 ) -> Delivery:
     """Compute one of the two reports and deliver it. Only a dry run needs no destination."""
+    endpoint = None if dry_run else as_endpoint(destination)
     checked = compute_report(open_tables(spark, source), report, today, per_facility)
-    return publish(checked, destination, timeout, dry_run)
+    return publish(checked, endpoint, timeout, dry_run)
 
 
 def sync_statements(
@@ -123,9 +124,10 @@ def run_jobs(
         log.info("%s: started", report.name)
         size = delivery = failure = None
         try:
+            endpoint = None if dry_run else as_endpoint(destinations.get(report.name))
             checked = compute(report)
             size = checked.size
-            delivery = publish(checked, destinations.get(report.name), timeout, dry_run)
+            delivery = publish(checked, endpoint, timeout, dry_run)
             log.info("%s: finished", report.name)
         except Exception as error:
             failure = error

@@ -92,7 +92,7 @@ def approx_common_baskets(spark: SparkSession, source: Source, one_in: int = 100
 def approx_refill_gap_quantiles(
     spark: SparkSession, source: Source, lookback: Lookback = STANDARD_LOOKBACK
 ) -> DataFrame:
-    """Give each drug's typical days between refills, to judge whether the look-back fits it.
+    """Give each drug's typical days between refills, to show whether the look-back fits it.
 
     Gaps are whole days, so a histogram per drug is as small as a quantile sketch and has no error.
     """

@@ -72,7 +72,7 @@ def source_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _row_checks(table: str) -> dict[str, Column]:
+def _row_rules(table: str) -> dict[str, Column]:
     """The checks that a row fails by itself."""
     checks = {
         "missing_vn": is_missing(F.col("vn")),
@@ -90,7 +90,7 @@ def _row_checks(table: str) -> dict[str, Column]:
 
 def _row_flaws(tables: Tables, table: str) -> DataFrame:
     """One row: the table's size, its repeated rows and the rows failing each of its own checks."""
-    checks = _row_checks(table)
+    checks = _row_rules(table)
     registry = tables["hospital"].select("hospcode")
     rows = tables[table].join(registry, F.col("hcode") == F.col("hospcode"), "left")
     flaws = {name: F.count_if(failed) for name, failed in checks.items()}

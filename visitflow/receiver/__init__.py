@@ -1 +1 @@
-"""The receiving side: judge posted bodies, keep the dashboard tables and watch their quality."""
+"""The receiving side: check posted bodies, keep the dashboard tables and watch their quality."""

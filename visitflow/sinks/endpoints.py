@@ -124,7 +124,10 @@ class FixedEndpoint(Endpoint):
         return self.reply
 
 
-def as_endpoint(destination: Endpoint | str) -> Endpoint:
+def as_endpoint(destination: Endpoint | str | None) -> Endpoint:
+    """The endpoint itself, or the one at a web address. There is no default."""
+    if not destination:
+        raise ValueError("there is no destination to post to")
     return destination if isinstance(destination, Endpoint) else HttpEndpoint(destination)
 
 

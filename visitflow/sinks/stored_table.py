@@ -28,6 +28,8 @@ from visitflow.operators.joins import lookup_join
 from visitflow.reports import REPORT_KEY
 from visitflow.workspace import materialize, scratch_scope
 
+MAX_LOADS_PER_PARTITION = 256
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -104,15 +106,15 @@ class StoredTable:
         return self._read(version, version.loads_by_partition)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Given the table's own rows, this compacts its files."""
+        """Make ``rows`` the whole table."""
         version = self._current()
         self._publish(version, rows, replaced=version.loads_by_partition)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows without reading or rewriting the stored ones."""
+        """Add rows, whatever their keys."""
         version = self._current()
         if batch is None or batch > version.last_batch:
-            self._publish(version, rows, batch=batch)
+            self._add(version, rows, batch)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Their keys must be unique."""
@@ -122,7 +124,7 @@ class StoredTable:
                 rows = materialize(rows)
                 stored = self._read(version, self._partitions_of(rows))
                 rows = lookup_join(rows, stored.select(*self.key), self._keys(), "left_anti")
-            self._publish(version, rows)
+            self._add(version, rows)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Replace whole rows by key and add the others. Their keys must be unique.
@@ -187,6 +189,17 @@ class StoredTable:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
         return self.spark.range(0).select(*nulls)
 
+    def _add(self, version: _Version, rows: DataFrame, batch: int | None = None) -> None:
+        """Stored rows are left alone, unless many loads have scattered their partition."""
+        scattered = [
+            partition
+            for partition, loads in version.loads_by_partition.items()
+            if len(loads) >= MAX_LOADS_PER_PARTITION
+        ]
+        if scattered:
+            rows = self._read(version, scattered).unionByName(rows)
+        self._publish(version, rows, scattered, batch)
+
     def _check_layout(self, version: _Version, rows: DataFrame) -> None:
         """Refuse to put rows beside stored ones that are typed or divided differently."""
         if version.divided_by != self.partitioning.expression:
