@@ -24,14 +24,14 @@ def test_a_dry_run_prints_both_reports(awkward, tmp_path, capsys):
     assert "visit_type_5" in visit_types[0] and len(repeats) == 15
 
 
-def test_sql_files_can_replace_a_report(empty, tmp_path, capsys):
+def test_sql_files_can_replace_a_report(empty, tmp_path, capsys, caplog):
     query = tmp_path / "own.sql"
     query.write_text("SELECT hospitalcode hoscode, 'x' visit_date FROM opdconfig;", "utf-8-sig")
     command = ["sync", "--source", empty, "--report", "remed", "--sql-file", str(query)]
     assert main([*command, "--dry-run"]) == 0
     printed = json.loads(capsys.readouterr().out)
     assert printed == [{"hoscode": HOME, "visit_date": "x", REPEAT_COUNT: 0}]
-    assert main(command) == 1
+    assert main(command) == 1 and "no destination" in caplog.text
 
 
 def test_queries_can_be_listed_and_run_on_an_extract(spark, awkward, tmp_path, capsys):

@@ -145,8 +145,10 @@ def test_the_stand_in_keeps_bodies_in_a_folder_with_any_name(tmp_path):
 
 def test_the_second_job_runs_after_the_first_could_not_even_be_computed(spark, empty, caplog):
     tables = open_tables(spark, empty).replacing(ovst=spark.range(1))
+    destinations = dict.fromkeys(["visit_type", "remed"], FixedEndpoint(Reply(200, "")))
     with caplog.at_level(logging.INFO, "visitflow.delivery.sync"):
-        runs = sync_all(spark, tables, TODAY, {"remed": FixedEndpoint(Reply(200, ""))})
+        runs = sync_all(spark, tables, TODAY, destinations)
+    assert "vstdate" in str(runs[0].error)
     assert [(run.report_name, run.records, run.status_code, run.exit_code) for run in runs] == [
         ("visit_type", None, None, 1),
         ("remed", 15, 200, 0),

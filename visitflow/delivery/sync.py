@@ -17,7 +17,7 @@ from visitflow.plans.pairing import RepeatSearch
 from visitflow.plans.repeats import remed_by_facility, summarize_repeats
 from visitflow.plans.visit_types import daily_counts
 from visitflow.reports import REPORTS, VISIT_TYPE, Report
-from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint
+from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint, as_endpoint
 from visitflow.sources.statements import run_statements
 from visitflow.sources.tables import Source, Tables, open_tables
 
