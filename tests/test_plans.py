@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from visitflow.operators.joins import lookup_join
 from visitflow.periods import RESTATED_PERIOD
-from visitflow.plans.baskets import prior_visits
+from visitflow.plans.baskets import drug_lines, prior_visits
 from visitflow.plans.pairing import RepeatSearch
 from visitflow.plans.regimens import top_repeated_regimens
 from visitflow.plans.repeats import remed_by_facility, remed_summary
@@ -56,6 +56,17 @@ def test_pairing_reads_only_keys_and_only_the_days_within_reach(spark, sample):
         assert re.search(r"GreaterThanOrEqual\(vstdate,2026-(01-08|04-18)", scan)
 
 
+def test_lines_stored_by_day_are_pruned_by_folder(spark, awkward, tmp_path):
+    tables = open_tables(spark, awkward)
+    lines = tables["opitemrece"].where("vstdate > '2026-04-10'")
+    lines.write.partitionBy("vstdate").parquet(f"{tmp_path}/opitemrece.parquet")
+    by_day = tables.replacing(opitemrece=open_tables(spark, tmp_path)["opitemrece"])
+    recent = drug_lines(by_day, RESTATED_PERIOD)
+    (scan,) = scans_of(spark, recent, "opitemrece")
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2026-04-18", scan)
+    assert recent.count() == drug_lines(tables, RESTATED_PERIOD).count()
+
+
 @pytest.mark.parametrize(
     "query", [visit_type_daily, remed_summary, remed_by_facility, prior_visits, missing_report_days]
 )

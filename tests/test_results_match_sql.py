@@ -104,13 +104,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample, awkward, empty):
+    """The selected queries' results to come. Small jobs mostly wait, so several run at a time."""
+
+    def compute(query, folder):
+        return query(spark, folder).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {
+        (query, folder): pool.submit(compute, query, folder)
+        for query in (item.callspec.params["query"] for item in tests)
+        for folder in (sample, awkward, empty)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_matches_sql(spark, query, sample, awkward, empty):
-    def compare(folder: str) -> int:
-        result = query(spark, folder).toArrow()
+def test_result_matches_sql(results, query, sample, awkward, empty):
+    for folder in (sample, awkward, empty):
+        result = results[query, folder].result()
         assert_matches_sql(result, folder, STATEMENTS[query])
-        return result.num_rows
-
-    with ThreadPoolExecutor() as pool:
-        sample_rows, awkward_rows, _ = pool.map(compare, [sample, awkward, empty])
-    assert sample_rows > 0 and awkward_rows > 0
+        assert result.num_rows > 0 or folder == empty

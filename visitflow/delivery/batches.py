@@ -50,7 +50,9 @@ def encode_batches(rows: DataFrame) -> DataFrame:
     record = F.when(F.col("unsound").isNull(), F.struct("row_id", text))
     pieces = (
         lookup_join(rows, flagged, ["batch_id"], "left")
-        .groupBy("batch_id", F.expr(f"row_id div {_ROW_IDS_PER_PIECE}").alias("piece"))
+        .withColumn("piece", F.expr(f"row_id div {_ROW_IDS_PER_PIECE}"))
+        .repartition("batch_id", "piece")
+        .groupBy("batch_id", "piece")
         .agg(
             F.count("*").alias("records"),
             F.min(F.when(F.col("problem").isNotNull(), F.col("row_id"))).alias("bad_row_id"),

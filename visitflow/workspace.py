@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.files import hadoop_path
 
+# Small row groups let several tasks share one file of a copy.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -50,7 +53,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     scope = _scoped_folders.get() if scoped else None
     if scope is None:
         system, path = hadoop_path(spark, folder)
