@@ -99,6 +99,15 @@ def test_hashed_shares_cover_every_row_once(spark, awkward):
     assert min(sizes) > 0 and sum(sizes) == procedures.count()
 
 
+def test_a_table_without_id_or_date_is_read_in_hashed_shares(
+    spark, database, originals, monkeypatch
+):
+    monkeypatch.setattr("visitflow.sources.databases._VISIT_HASHES", {"ansi": "LENGTH(vn)"})
+    procedures = database.read_table(spark, "doctor_operation")
+    assert procedures.rdd.getNumPartitions() == 3
+    assert_same_rows(procedures, as_tuples(originals["doctor_operation"]))
+
+
 def test_an_extract_changes_no_row_and_a_rerun_replaces_it(
     spark, database, originals, awkward, tmp_path
 ):

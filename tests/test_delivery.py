@@ -7,6 +7,8 @@ import json
 import logging
 import os
 import socket
+import subprocess
+import sys
 from contextlib import closing
 from datetime import date
 from decimal import Decimal
@@ -14,7 +16,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 
 from tests.building import HOME, TODAY, PowerCut, frame, power_cut, write_tables
 from tests.comparing import as_tuples, assert_same_rows
@@ -143,6 +145,13 @@ def test_the_stand_in_keeps_bodies_in_a_folder_with_any_name(tmp_path):
     assert json.loads(kept.read_text()) == {"request_id": 7, "request_body": "[1]"}
 
 
+def test_endpoints_work_in_tasks_where_the_package_is_not_installed(tmp_path):
+    task = "import pickle, sys; print(pickle.load(sys.stdin.buffer).post(1, b'[]', 1).status_code)"
+    shipped = cloudpickle.dumps(FixedEndpoint(Reply(201, "")))
+    answer = subprocess.check_output([sys.executable, "-c", task], input=shipped, cwd=tmp_path)
+    assert int(answer) == 201
+
+
 def test_the_second_job_runs_after_the_first_could_not_even_be_computed(spark, empty, caplog):
     tables = open_tables(spark, empty).replacing(ovst=spark.range(1))
     destinations = dict.fromkeys(["visit_type", "remed"], FixedEndpoint(Reply(200, "")))

@@ -17,17 +17,17 @@ def contents_text(contents: Column) -> Column:
     entries = F.transform(
         contents, lambda drug: F.concat(drug["icode"], F.lit(":"), drug["total"].cast("string"))
     )
-    return _joined(entries, "|")
+    return F.when(F.size(contents) > 0, F.array_join(entries, "|"))
 
 
 def drugs_text(icodes: Column) -> Column:
     """Sorted drug codes as ``icode|icode``; null if there are none."""
-    return _joined(icodes, "|")
+    return F.when(F.size(icodes) > 0, F.array_join(icodes, "|"))
 
 
 def codes_text(codes: Column) -> Column:
     """Sorted diagnosis codes as ``code, code``; null if there are none."""
-    return _joined(codes, ", ")
+    return F.when(F.size(codes) > 0, F.array_join(codes, ", "))
 
 
 def set_key(codes: Column) -> Column:
@@ -44,7 +44,3 @@ def set_key(codes: Column) -> Column:
 def equal_and_filled(left: Column, right: Column) -> Column:
     """Whether two arrays are equal and hold something. Never null."""
     return F.coalesce((left == right) & (F.size(left) > 0), F.lit(False))
-
-
-def _joined(items: Column, separator: str) -> Column:
-    return F.when(F.size(items) > 0, F.array_join(items, separator))

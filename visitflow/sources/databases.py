@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from visitflow.sources.schemas import ROW_IDS, conform
 
-# The accepted names of each kind of server, and its usual port.
+# The accepted names of each kind of server, its usual port and the class that connects to it.
 DIALECTS = {
     "mysql": "mysql",
     "mariadb": "mysql",
@@ -18,6 +18,7 @@ DIALECTS = {
     "postgresql": "postgresql",
 }
 DEFAULT_PORTS = {"mysql": 3306, "postgresql": 5432}
+CONNECTOR_CLASSES = {"mysql": "com.mysql.cj.jdbc.Driver", "postgresql": "org.postgresql.Driver"}
 
 # A number from 0 up that each kind of server can derive from a visit number.
 _VISIT_HASHES = {"mysql": "CRC32(vn)", "postgresql": "(hashtext(vn) & 2147483647)"}
@@ -46,7 +47,7 @@ class Database:
         charset: str = "utf8",
         connections: int = 8,
     ) -> Database:
-        """Describe a server. Its vendor's JDBC jar must be on Spark's class path."""
+        """Describe a server. Spark needs the JDBC jar of PostgreSQL, or else that of MySQL."""
         dialect = DIALECTS.get(kind.strip().lower())
         if dialect is None:
             raise ValueError(f"{kind!r} is not one of the database types {', '.join(DIALECTS)}")
@@ -54,7 +55,7 @@ class Database:
         if missing := [setting for setting, value in required.items() if not value]:
             raise ValueError(f"the database settings lack: {', '.join(missing)}")
 
-        options = {"user": user, "password": password}
+        options = {"user": user, "password": password, "driver": CONNECTOR_CLASSES[dialect]}
         if dialect == "mysql":
             # Without a cursor, the connector holds a task's whole result in memory.
             options |= {
@@ -81,7 +82,11 @@ class Database:
         return conform(rows, table)
 
     def read_query(self, spark: SparkSession, query: str, setup: Sequence[str] = ()) -> DataFrame:
-        """The result of a query that the server runs itself, after the ``setup`` statements."""
+        """The result of a query that the server runs itself, after the ``setup`` statements.
+
+        Spark asks for the result's columns without the setup, so that may set variables and
+        options, but not create tables that the query reads.
+        """
         reader = self._reader(spark).option("query", query.strip().removesuffix(";"))
         if setup:
             script = ";\n".join(statement.strip().removesuffix(";") for statement in setup)
