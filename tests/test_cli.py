@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -42,6 +43,12 @@ def test_queries_can_be_listed_and_run_on_an_extract(spark, awkward, tmp_path, c
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), awkward, VISIT_TYPE_DAILY)
 
 
+def test_a_query_can_be_run_for_other_days(awkward, capsys):
+    main(["run", "telemedicine_trend", "--source", awkward, "--period", "2026-04-20..2026-04-21"])
+    shown = re.findall(r"2026-\d\d-\d\d", capsys.readouterr().out)
+    assert set(shown) == {"2026-04-20", "2026-04-21"}
+
+
 def test_stored_tables_can_be_refreshed_backfilled_and_streamed(spark, awkward, tmp_path):
     def run(command: str, table: str = ""):
         target = f"{tmp_path}/{command.split()[0]}"
@@ -66,5 +73,5 @@ def test_mistakes_are_explained(empty, monkeypatch):
         main(["sync", "--db-host", "db.invalid", "--db-user", "reader", "--db-name", "records"])
     with pytest.raises(SystemExit, match="no query named"):
         main(["run", "nothing", "--source", empty])
-    with pytest.raises(SystemExit, match="stores nothing"):
+    with pytest.raises(SystemExit, match="takes no --target"):
         main(["run", "typed_visits", "--source", empty, "--target", "anywhere"])

@@ -90,6 +90,13 @@ def test_replacing_a_table_deletes_nothing(table, rows):
     assert before <= set(Path(table.path).rglob("*"))
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    assert files.last_name(spark, str(tmp_path), "*.json") is None
+    for name in ["_draft-1", *(f"{number * 7 % 300:010}.json" for number in range(300))]:
+        (tmp_path / name).touch()
+    assert files.last_name(spark, str(tmp_path), "*.json") == "0000000299.json"
+
+
 def test_misuse_is_reported(spark, table, rows, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path / "nothing")).read()

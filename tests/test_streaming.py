@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
@@ -18,6 +18,7 @@ from visitflow.plans.repeats_sql import REMED_SUMMARY, summary
 from visitflow.plans.visit_types_sql import VISIT_TYPE_DAILY
 from visitflow.receiver.loads import quarantine_table, receive_visit_types
 from visitflow.receiver.receiver_sql import RECEIVED_VISIT_TYPES_WITH_TALLY
+from visitflow.sinks.stored_table import by_day
 from visitflow.streaming import streaming_sql
 from visitflow.streaming.alerts import OutagesJob, UncodedVisitsJob
 from visitflow.streaming.drug_totals import DrugTotalsJob
@@ -111,6 +112,19 @@ def test_the_repeat_stream_moves_on_with_the_calendar_even_without_new_rows(spar
     assert_matches_sql(counts.where("visit_date > '2026-04-17'"), awkward, REMED_SUMMARY)
 
 
+def test_a_late_diagnosis_withdraws_its_alert_and_rewrites_only_that_day(spark, tmp_path):
+    feed = Feed(tmp_path / "in", ["ovst", "ovstdiag"])
+    feed.tables["ovst"] = [{"vn": "V", "loaded_at": datetime(2026, 4, day)} for day in (1, 2)]
+    feed.tables["ovstdiag"] = [{"vn": "V", "icd10": "I10", "loaded_at": datetime(2026, 4, 3)}]
+    pq.write_table(arrow_table("ovst", feed.tables["ovst"]), feed.folder / "ovst.parquet" / "all")
+    job = UncodedVisitsJob(spark, feed.folder, divide=by_day)
+    assert job.catch_up().count() == 2
+    first_day, _ = job.table.folders()
+    feed.deliver(["ovstdiag"], 0)
+    assert as_tuples(job.catch_up().select("visit_id")) == [(1,)]
+    assert job.table.folders() == [first_day]
+
+
 def test_the_running_receiver_quarantines_what_a_batch_load_would(spark, tmp_path):
     feed = Feed(tmp_path / "in", ["api_requests"])
     for half in (0, 1):

@@ -141,9 +141,11 @@ def _run(options: Namespace) -> None:
     query = find_queries().get(options.query)
     if query is None:
         raise SystemExit(f"there is no query named {options.query}; see the list command")
-    settings = {"target": options.target} if options.target else {}
-    if settings and "target" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{options.query} stores nothing, so it takes no --target")
+    accepted = inspect.signature(query).parameters
+    given = {name: getattr(options, name) for name in ("target", "today", "period")}
+    settings = {name: value for name, value in given.items() if value}
+    if unknown := sorted(settings.keys() - accepted.keys()):
+        raise SystemExit(f"{options.query} takes no --{unknown[0]}")
     result = query(build_session(), _source(options), **settings)
     if options.output:
         result.write.parquet(options.output)
@@ -173,6 +175,11 @@ def _now(options: Namespace) -> datetime:
     return datetime.now(ZoneInfo(options.time_zone)).replace(tzinfo=None)
 
 
+def _period(text: str) -> Period:
+    first, last = text.split("..")
+    return Period(date.fromisoformat(first), date.fromisoformat(last))
+
+
 def _source_arguments() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     where = parser.add_mutually_exclusive_group(required=True)
@@ -197,6 +204,21 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
+    _add_sending_commands(add)
+    _add_storing_commands(add)
+
+    run = add("run", _run)
+    run.add_argument("query")
+    run.add_argument("--target", help="the folder for what the query stores")
+    run.add_argument("--period", type=_period, help="such as 2026-04-01..2026-04-30")
+    run.add_argument("--today", type=date.fromisoformat)
+    run.add_argument("--output", help="a new folder for the result")
+
+    add("list", _list, reads=False)
+    return parser
+
+
+def _add_sending_commands(add: Callable[..., ArgumentParser]) -> None:
     sync = add("sync", _sync)
     sync.add_argument("--report", choices=_REPORTS, help="only this report")
     for name in _REPORTS:
@@ -217,7 +239,10 @@ def _parser() -> ArgumentParser:
         sender.add_argument("--url", required=True, help="where the records are posted")
     for sender in (sync, resend, batches):
         sender.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT, help="in seconds")
+    batches.add_argument("--target", required=True, help="the folder for receipts and quarantine")
+
 
+def _add_storing_commands(add: Callable[..., ArgumentParser]) -> None:
     refresh = add("refresh", _refresh)
     refresh.add_argument("--report", choices=_REPORTS, required=True)
     refresh.add_argument("--at", type=datetime.fromisoformat, help="the time of the run")
@@ -230,13 +255,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
 
-    for writer in (batches, refresh, backfill, stream, add("extract", _extract)):
+    for writer in (refresh, backfill, stream, add("extract", _extract)):
         writer.add_argument("--target", required=True, help="the folder that the job maintains")
-
-    run = add("run", _run)
-    run.add_argument("query")
-    run.add_argument("--target", help="the folder for what the query stores")
-    run.add_argument("--output", help="a new folder for the result")
-
-    add("list", _list, reads=False)
-    return parser

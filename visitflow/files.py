@@ -39,6 +39,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest matching name in a folder, found without fetching the others from the JVM."""
+    system, resolved = hadoop_path(spark, f"{folder}/{pattern}")
+    in_name_order = system.globStatus(resolved)
+    return in_name_order[-1].getPath().getName() if in_name_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, resolved = hadoop_path(spark, path)
     stream = system.open(resolved)

@@ -48,6 +48,11 @@ def by_month(column: str) -> Partitioning:
     return Partitioning("month", f"coalesce(left({day}, 7), 'undated')")
 
 
+def by_day(column: str) -> Partitioning:
+    """One folder per day of a date or time column that is never null."""
+    return Partitioning("day", f"CAST(to_date(`{column}`) AS STRING)")
+
+
 def by_hash(column: str, buckets: int) -> Partitioning:
     """A fixed number of folders, such that equal values share one."""
     return Partitioning("bucket", f"pmod(xxhash64(`{column}`), {buckets})")
@@ -165,10 +170,10 @@ class StoredTable:
         return self.key
 
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
+        newest = files.last_name(self.spark, f"{self.path}/versions", "*.json")
+        if newest is None:
             return _Version()
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
+        text = files.read_text(self.spark, f"{self.path}/versions/{newest}")
         return _Version(**json.loads(text))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from visitflow.delivery.receipts import has_success_status
 from visitflow.operators.frames import union_all
 from visitflow.operators.intervals import filter_by_nearby_event, merge_spells
 from visitflow.periods import moment_literal
-from visitflow.sinks.stored_table import StoredTable, by_hash, by_month
+from visitflow.sinks.stored_table import Partitioning, StoredTable, by_hash, by_month
 from visitflow.streaming.job import Ledger, StreamJob
 
 CODING_DEADLINE = timedelta(hours=24)
@@ -26,12 +27,17 @@ class UncodedVisitsJob(StreamJob):
     """Keeps the visits that have no diagnosis loaded within a day of themselves.
 
     An alert is raised as soon as its visit arrives, and withdrawn when a diagnosis that was loaded
-    in time arrives, however much later.
+    in time arrives, however much later. A batch rewrites the partitions whose alerts it changes, so
+    pass ``divide=by_day`` where a month has too many.
     """
 
+    def __init__(self, *args, divide: Callable[[str], Partitioning] = by_month, **kwargs) -> None:
+        super().__init__(*args, **kwargs)
+        self.partitioning = divide("loaded_at")
+
     @property
     def table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.target}/alerts", ["visit_id"], by_month("loaded_at"))
+        return StoredTable(self.spark, f"{self.target}/alerts", ["visit_id"], self.partitioning)
 
     def stream(self) -> DataFrame:
         visits = self.arriving("ovst").select("visit_id", "hcode", "vn", "loaded_at")
