@@ -69,6 +69,7 @@ def test_the_other_senders_post_nothing_when_nothing_is_due(empty, tmp_path):
 
 def test_mistakes_are_explained(empty, monkeypatch):
     monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
+    # The server and its login are made up.
     with pytest.raises(ValueError, match="password"):
         main(["sync", "--db-host", "db.invalid", "--db-user", "reader", "--db-name", "records"])
     with pytest.raises(SystemExit, match="no query named"):

@@ -75,7 +75,7 @@ def test_nothing_is_sent_without_records_or_in_a_dry_run(spark, empty):
 
 def test_a_real_run_needs_a_web_address(spark):
     records = checked(spark, VISIT_TYPE, (HOME, "2026-05-02"))
-    for destination in (None, "file:///etc/hosts"):
+    for destination in (None, "file:///made/up"):
         with pytest.raises(ValueError):
             publish(records, destination)
 

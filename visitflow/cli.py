@@ -97,7 +97,8 @@ def _batches(options: Namespace) -> None:
     """Post the handed-in batches that the receiver has not confirmed yet."""
     spark = build_session()
     handed_in = open_tables(spark, _source(options))["report_rows"]
-    BatchCourier(spark, options.target).deliver(handed_in, options.url, options.timeout)
+    courier = BatchCourier(spark, options.target)
+    courier.deliver(handed_in, options.url, options.timeout, options.connections)
 
 
 def _refresh(options: Namespace) -> None:
@@ -239,6 +240,7 @@ def _add_sending_commands(add: Callable[..., ArgumentParser]) -> None:
         sender.add_argument("--url", required=True, help="where the records are posted")
     for sender in (sync, resend, batches):
         sender.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT, help="in seconds")
+    batches.add_argument("--connections", type=int, help="1 keeps the batches in order")
     batches.add_argument("--target", required=True, help="the folder for receipts and quarantine")
 
 

@@ -25,7 +25,7 @@ from visitflow.workspace import materialize, new_folder, scratch_scope
 log = logging.getLogger(__name__)
 
 _ROW_IDS_PER_PIECE = 4096
-_REQUESTS_PER_WAVE = 100_000
+_WAVE_PER_CONNECTION = 10_000
 
 
 def unsound_batches(rows: DataFrame) -> DataFrame:
@@ -97,16 +97,20 @@ class BatchCourier:
         destination: Endpoint | str,
         timeout: float = DEFAULT_TIMEOUT,
         connections: int | None = None,
-        requests_per_wave: int = _REQUESTS_PER_WAVE,
+        requests_per_wave: int | None = None,
     ) -> int:
         """Post each sound batch that is not confirmed yet, and return how many that were.
 
         Receipts are stored after every wave of requests, so even a run that is killed repeats at
         most one wave. If a batch stays unconfirmed, this raises ``DeliveryError`` and can be called
         again. A refused batch does not hold up the others; a lost connection ends the run.
+
+        Each connection posts its batches oldest first, but connections do not wait for each other.
+        Use a single one if batches restate the same keys and the receiver goes by arrival.
         """
         endpoint = as_endpoint(destination)
         connections = connections or self.spark.sparkContext.defaultParallelism
+        requests_per_wave = requests_per_wave or connections * _WAVE_PER_CONNECTION
         with scratch_scope(self.spark):
             rows = self._unconfirmed(handed_in)
             batches = materialize(encode_batches(normalize(rows, VISIT_TYPE, "row_id", "batch_id")))

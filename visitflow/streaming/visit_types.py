@@ -62,7 +62,10 @@ class VisitCountsJob(_CountsJob):
 
 
 class EditedCountsJob(_CountsJob):
-    """Starts from the unedited visits; an edit takes a visit's old state back and adds its new."""
+    """Starts from the unedited visits; an edit takes a visit's old state back and adds its new.
+
+    The visits themselves must stay as they are for as long as the target is in use.
+    """
 
     def stream(self) -> DataFrame:
         return self.arriving("ovst_edits")
