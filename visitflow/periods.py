@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,28 @@ TIME_ZONE = "Asia/Bangkok"
 HISTORY_START = date(2025, 8, 1)
 ANALYSIS_DAY = date(2026, 5, 2)
 
+Clock = Callable[[], datetime]
+
+
+def real_clock() -> datetime:
+    return datetime.now(UTC)
+
+
+def local_now(time_zone: str = TIME_ZONE, clock: Clock = real_clock) -> datetime:
+    """The wall-clock time in a zone, whatever the machine's. A clock without a zone tells UTC."""
+    moment = clock()
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return moment.astimezone(ZoneInfo(time_zone)).replace(tzinfo=None)
+
+
+def local_today(time_zone: str = TIME_ZONE, clock: Clock = real_clock) -> date:
+    return local_now(time_zone, clock).date()
+
+
+def analysis_day() -> date:
+    """A calendar that stands still, for results that can be reproduced."""
+    return ANALYSIS_DAY
+
 
 @dataclass(frozen=True)
 class Period:
