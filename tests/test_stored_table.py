@@ -83,6 +83,18 @@ def test_a_partition_scattered_by_many_loads_is_gathered_again(table, rows, monk
     assert len(table.folders()) == 3
 
 
+def test_gathered_rows_are_never_rewritten_again(table, rows, monkeypatch):
+    monkeypatch.setattr("visitflow.sinks.stored_table.MAX_LOADS_PER_PARTITION", 2)
+    added = [(name, "2026-04-02", 1) for name in "cdefg"]
+    for row in added[:2]:
+        table.append(rows(row))
+    gathered = set(table.folders())
+    for row in added[2:]:
+        table.append(rows(row))
+    assert gathered < set(table.folders()) and len(table.folders()) == len(gathered) + 1
+    assert_same_rows(table.read(), FIRST + added)
+
+
 def test_replacing_a_table_deletes_nothing(table, rows):
     before = set(Path(table.path).rglob("*"))
     table.replace(rows(FIRST[0]))

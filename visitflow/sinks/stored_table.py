@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,17 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", f"pmod(xxhash64(`{column}`), {buckets})")
 
 
+def by_range(column: str, width: int, folders: int) -> Partitioning:
+    """One folder per ``width`` consecutive ids, starting over after so many ``folders``."""
+    return Partitioning("ids", f"pmod(`{column}` div {width}, {folders})")
+
+
+def by_both(outer: Partitioning, inner: Partitioning) -> Partitioning:
+    """One folder per combination, in the order of ``outer``."""
+    expression = f"concat({outer.expression}, '_', {inner.expression})"
+    return Partitioning(f"{outer.name}_{inner.name}", expression)
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -65,6 +76,8 @@ class _Version:
     divided_by: str | None = None
     loads_by_partition: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
+    # How many of a partition's first loads came from gathering smaller ones.
+    gathered: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -105,11 +118,21 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later loads do not affect the returned frame."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        version = self._stored()
         return self._read(version, version.loads_by_partition)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` would fall into; no other is even listed."""
+        version = self._stored()
+        self._check_division(version)
+        return self._read(version, self._partitions_of(rows))
+
+    def read_from(self, first: str) -> DataFrame:
+        """The partitions from a month or day on, such as ``"2026-04"``."""
+        version, start = self._stored(), f"{self.partitioning.name}={first}"
+        self._check_division(version)
+        return self._read(version, [name for name in version.loads_by_partition if name >= start])
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         version = self._current()
@@ -131,20 +154,23 @@ class StoredTable:
                 rows = lookup_join(rows, stored.select(*self.key), self._keys(), "left_anti")
             self._add(version, rows)
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Replace whole rows by key and add the others. Their keys must be unique.
+    def upsert(
+        self, rows: DataFrame, remove: DataFrame | None = None, batch: int | None = None
+    ) -> None:
+        """Replace all stored rows that have a key of ``rows`` by them, and add the others.
 
-        The stored rows given as ``remove`` go in the same step.
+        The stored rows with a key of ``remove`` go in the same step.
         """
         changes = rows.withColumn("_stays", F.lit(True))
         if remove is not None:
-            changes = changes.unionByName(remove.withColumn("_stays", F.lit(False)))
+            changes = union_all([changes, remove.withColumn("_stays", F.lit(False))])
 
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            untouched = lookup_join(stored, incoming.select(*self.key), self._keys(), "left_anti")
+            changed = incoming.select(*self._keys()).distinct()
+            untouched = lookup_join(stored, changed, self.key, "left_anti")
             return union_all([untouched.drop("_stays"), incoming.where("_stays").drop("_stays")])
 
-        self.merge(changes, combine)
+        self.merge(changes, combine, batch)
 
     def merge(
         self,
@@ -176,6 +202,12 @@ class StoredTable:
         text = files.read_text(self.spark, f"{self.path}/versions/{newest}")
         return _Version(**json.loads(text))
 
+    def _stored(self) -> _Version:
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return version
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         values = rows.selectExpr(self.partitioning.expression).distinct().collect()
         return [f"{self.partitioning.name}={value}" for (value,) in values]
@@ -195,20 +227,27 @@ class StoredTable:
         return self.spark.range(0).select(*nulls)
 
     def _add(self, version: _Version, rows: DataFrame, batch: int | None = None) -> None:
-        """Stored rows are left alone, unless many loads have scattered their partition."""
-        scattered = [
-            partition
-            for partition, loads in version.loads_by_partition.items()
-            if len(loads) >= MAX_LOADS_PER_PARTITION
-        ]
+        """Stored rows are left alone, but for gathering many small loads, once for each row."""
+        kept, scattered = {}, {}
+        for partition, loads in version.loads_by_partition.items():
+            done = version.gathered.get(partition, 0)
+            if len(loads) - done >= MAX_LOADS_PER_PARTITION:
+                kept[partition], scattered[partition] = loads[:done], loads[done:]
         if scattered:
-            rows = self._read(version, scattered).unionByName(rows)
-        self._publish(version, rows, scattered, batch)
+            small = self._read(replace(version, loads_by_partition=scattered), scattered)
+            rows = small.unionByName(rows)
+            gathered = version.gathered | {name: len(loads) + 1 for name, loads in kept.items()}
+            remaining = version.loads_by_partition | kept
+            version = replace(version, loads_by_partition=remaining, gathered=gathered)
+        self._publish(version, rows, batch=batch)
+
+    def _check_division(self, version: _Version) -> None:
+        if version.divided_by != self.partitioning.expression:
+            raise ValueError(f"the table at {self.path} is divided by {version.divided_by}")
 
     def _check_layout(self, version: _Version, rows: DataFrame) -> None:
         """Refuse to put rows beside stored ones that are typed or divided differently."""
-        if version.divided_by != self.partitioning.expression:
-            raise ValueError(f"the table at {self.path} is divided by {version.divided_by}")
+        self._check_division(version)
         stored = StructType.fromJson(version.schema)
         if {(each.name, each.dataType.simpleString()) for each in stored} != set(rows.dtypes):
             raise ValueError(f"the table at {self.path} has the columns {stored.simpleString()}")
@@ -243,6 +282,7 @@ class StoredTable:
             divided_by=self.partitioning.expression,
             loads_by_partition=loads,
             last_batch=version.last_batch if batch is None else batch,
+            gathered={name: n for name, n in version.gathered.items() if name not in replaced},
         )
         file_name, text = f"{following.number:010}.json", json.dumps(asdict(following))
         files.publish_text(self.spark, f"{self.path}/versions", file_name, text)
