@@ -12,11 +12,28 @@ from visitflow.sources.schemas import SCHEMAS
 from visitflow.sources.tables import Tables
 from visitflow.workspace import checkpoint
 
+_LEADING_COMMENTS = re.compile(r"(?:\s|--[^\n]*|/\*.*?\*/)*", re.DOTALL)
+_QUERY = re.compile(r"[(\s]*(select|with|values|table)\b", re.IGNORECASE)
+_WRITES = re.compile(r"\b(into|insert\s+overwrite|delete\s+from|update\s+\S+\s+set)\b", re.I)
+_QUOTED_OR_COMMENT = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+
+
+def bare(statement: str) -> str:
+    """A statement without the comments before it and the semicolon after it."""
+    return statement[_LEADING_COMMENTS.match(statement).end() :].rstrip().removesuffix(";")
+
+
+def is_query(statement: str) -> bool:
+    """Whether a statement, by its keywords, only returns rows."""
+    keywords = _QUOTED_OR_COMMENT.sub(" ", statement)
+    return bool(_QUERY.match(keywords)) and not _WRITES.search(keywords)
+
 
 def run_statements(tables: Tables, statements: Sequence[str]) -> DataFrame:
     """Run the statements in order and return the last result set, or no rows if none has one.
 
-    Each result is computed in its turn, so later statements may drop or change what it read.
+    That result is computed in its turn, so later statements may drop or change what it read.
+    Earlier queries are checked but not computed, and ``SET`` gives no result set.
     """
     if isinstance(statements, str):
         statements = [statements]
@@ -27,9 +44,10 @@ def run_statements(tables: Tables, statements: Sequence[str]) -> DataFrame:
     words = set(re.findall(r"\w+", " ".join(statements).lower()))
     session = _private_session(tables, SCHEMAS.keys() & words)
     last_result = session.range(0).select()
-    for statement in statements:
+    for place, statement in enumerate(statements, 1):
         result = session.sql(statement)
-        if result.columns:
+        is_setting = re.match(r"(?i)set\b", bare(statement))
+        if result.columns and not is_setting and not any(map(is_query, statements[place:])):
             last_result = checkpoint(result)
     return last_result
 
