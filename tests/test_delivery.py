@@ -27,8 +27,7 @@ from visitflow.delivery.records import InvalidRecords, check_records, normalize
 from visitflow.delivery.rehearsals import StandInReceiver, dry_run_payloads, startup_sync_run
 from visitflow.delivery.sync import sync_all, sync_report, sync_statements
 from visitflow.reports import REMED, VISIT_TYPE
-from visitflow.session import changed_settings
-from visitflow.sinks.endpoints import FixedEndpoint, FolderEndpoint, HttpEndpoint, Reply
+from visitflow.sinks.endpoints import Endpoint, FixedEndpoint, FolderEndpoint, HttpEndpoint, Reply
 from visitflow.sources.statements import run_statements
 from visitflow.sources.tables import open_tables
 
@@ -80,16 +79,52 @@ def test_a_real_run_needs_a_web_address(spark):
             publish(records, destination)
 
 
-@pytest.mark.parametrize("per_request", [7, 1000])
-def test_records_arrive_in_order_in_requests_of_bounded_size(spark, per_request):
-    keys = [(code, f"2026-04-{day:02}") for day in range(30, 0, -1) for code in ("ก", "b", "B")]
-    receiver = StandInReceiver(spark)
-    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        records = checked(spark, VISIT_TYPE, *keys)
-        publish(records, receiver.endpoint(), records_per_request=per_request)
-    bodies = [json.loads(body) for _, body in sorted(as_tuples(receiver.requests()))]
-    assert [(r["hoscode"], r["visit_date"]) for body in bodies for r in body] == sorted(keys)
-    assert max(map(len, bodies)) == min(per_request, len(keys))
+class Logbook:
+    """A receiver that notes all requests in one file as they arrive, and refuses some."""
+
+    def __init__(self, folder: Path, refused: dict[int, Reply] | None = None) -> None:
+        self.path = path = folder / "logbook"
+
+        class Noting(Endpoint):
+            def post(self, request_id, body, timeout):
+                with path.open("ab") as logbook:
+                    logbook.write(b"[%d, %s]\n" % (request_id, body))
+                return (refused or {}).get(request_id, Reply(200, ""))
+
+        self.endpoint = Noting()
+
+    def requests(self) -> list[list]:
+        return [json.loads(line) for line in self.path.read_bytes().splitlines()]
+
+    def ids(self) -> list[int]:
+        return [request_id for request_id, _ in self.requests()]
+
+
+MANY_KEYS = [(code, f"2026-04-{day:02}") for day in range(30, 0, -1) for code in ("ก", "b", "B")]
+
+
+@pytest.mark.parametrize("per_request", [2, 7, 1000])
+def test_records_arrive_in_order_in_requests_of_bounded_size(spark, tmp_path, per_request):
+    receiver, records = Logbook(tmp_path), checked(spark, VISIT_TYPE, *MANY_KEYS)
+    publish(records, receiver.endpoint, records_per_request=per_request)
+    bodies = [body for _, body in receiver.requests()]
+    assert [(r["hoscode"], r["visit_date"]) for body in bodies for r in body] == sorted(MANY_KEYS)
+    assert max(map(len, bodies)) == min(per_request, len(MANY_KEYS))
+
+
+@pytest.mark.parametrize("refusal", [Reply(400, "{}"), Reply(200, "NaN")])
+def test_nothing_is_posted_after_a_strict_refusal(spark, tmp_path, refusal):
+    receiver = Logbook(tmp_path, {2: refusal})
+    with pytest.raises(DeliveryError):
+        publish(checked(spark, VISIT_TYPE, *MANY_KEYS), receiver.endpoint, records_per_request=15)
+    assert receiver.ids() == [0, 1, 2]
+
+
+@pytest.mark.parametrize("connections", [1, 3])
+def test_a_lenient_report_is_posted_whole_despite_a_refusal(spark, tmp_path, connections):
+    receiver, records = Logbook(tmp_path, {2: Reply(400, "")}), checked(spark, REMED, *MANY_KEYS)
+    delivery = publish(records, receiver.endpoint, records_per_request=15, connections=connections)
+    assert sorted(receiver.ids()) == [0, 1, 2, 3, 4, 5] and delivery.status_code == 400
 
 
 @pytest.mark.parametrize(
@@ -194,6 +229,15 @@ def test_statements_run_in_order_and_leave_the_callers_views_alone(spark, empty)
     assert as_tuples(result) == [(HOME, date(2026, 5, 1))]
 
 
+def test_previews_are_not_computed_and_a_closing_setting_is_no_result(spark, empty):
+    statements = [
+        "SELECT raise_error('computed')",
+        "-- goes into the report\nWITH home AS (SELECT hospitalcode FROM opdconfig) FROM home",
+        "/* tidy up */ SET TIME ZONE 'UTC'",
+    ]
+    assert as_tuples(run_statements(open_tables(spark, empty), statements)) == [(HOME,)]
+
+
 def test_written_files_hold_exactly_the_returned_json(spark, awkward, tmp_path):
     batches = encode_batch_payloads(spark, awkward, str(tmp_path / "bodies")).collect()
     assert lines_in(tmp_path / "bodies") == sorted(row.payload for row in batches if row.payload)
@@ -237,12 +281,31 @@ def test_a_killed_run_repeats_only_its_last_wave(spark, handed_in, tmp_path):
 
 def test_an_error_under_status_200_confirms_nothing(spark, handed_in, tmp_path):
     courier, busy = BatchCourier(spark, str(tmp_path / "courier")), '{"status": "error"}'
+    unrelated = handed_in.withColumn("hoscode", handed_in["batch_id"].cast("string"))
     with pytest.raises(DeliveryError, match="6 of 6"):
-        courier.deliver(handed_in, FixedEndpoint(Reply(200, busy)), connections=1)
+        courier.deliver(unrelated, FixedEndpoint(Reply(200, busy)), connections=1)
     receipts = courier.receipts.read().select("request_id", "status_code", "response_body")
     assert_same_rows(receipts, [(batch, 200, busy) for batch in range(6)])
 
 
+@pytest.mark.parametrize("per_wave", [3, 100])
+def test_batches_of_a_facility_keep_their_order_even_across_a_refusal(spark, tmp_path, per_wave):
+    # Batch 2 ties the facilities A and B together; C has nothing to do with them.
+    facilities = ["A", "A", "AB", "C", "B", "C", "A", "B"]
+    rows = [
+        {"batch_id": batch, "hoscode": code, "visit_date": "2026-05-02"}
+        for batch, codes in enumerate(facilities)
+        for code in codes
+    ]
+    handed_in = open_tables(spark, write_tables(tmp_path / "in", report_rows=rows))["report_rows"]
+    courier, receiver = BatchCourier(spark, str(tmp_path / "courier")), Logbook(tmp_path)
+    with pytest.raises(DeliveryError, match="5 of 8"):
+        refusing = Logbook(tmp_path, {1: Reply(503, "")}).endpoint
+        courier.deliver(handed_in, refusing, requests_per_wave=per_wave)
+    assert courier.deliver(handed_in, receiver.endpoint) == 5
+    assert [batch for batch in receiver.ids() if facilities[batch] != "C"] == [0, 1, 1, 2, 4, 6, 7]
+
+
 def test_a_task_that_dies_midway_resends_but_loses_and_double_counts_nothing(
     spark, handed_in, tmp_path
 ):

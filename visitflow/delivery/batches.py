@@ -8,16 +8,17 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.delivery.publishing import DeliveryError
 from visitflow.delivery.receipts import attempt_outcome, with_decoded_reply
 from visitflow.delivery.records import normalize, normalize_report_rows
 from visitflow.functions.json_writing import json_array_agg, json_object
+from visitflow.operators.graphs import connected_components
 from visitflow.operators.joins import lookup_join
 from visitflow.reports import VISIT_TYPE
-from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint, as_endpoint, post_requests
+from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint, Reply, as_endpoint, post_requests
 from visitflow.sinks.stored_table import StoredTable
 from visitflow.sources.tables import Source
 from visitflow.workspace import materialize, new_folder, scratch_scope
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 _ROW_IDS_PER_PIECE = 4096
 _WAVE_PER_CONNECTION = 10_000
+_LANES = 4096
 
 
 def unsound_batches(rows: DataFrame) -> DataFrame:
@@ -79,6 +81,16 @@ def encode_batch_payloads(
     return batches
 
 
+def batch_lanes(rows: DataFrame) -> DataFrame:
+    """(batch_id, lane), such that batches which name a common facility share a lane."""
+    named = materialize(rows.select("batch_id", "hoscode").distinct())
+    firsts = named.groupBy("batch_id").agg(F.min("hoscode").alias("node"))
+    together = lookup_join(named, firsts, ["batch_id"]).select("node", "hoscode")
+    lane = F.pmod(F.xxhash64(F.coalesce("component", "node")), F.lit(_LANES))
+    grouped = lookup_join(firsts, connected_components(together), ["node"], "left")
+    return grouped.select("batch_id", lane.alias("lane"))
+
+
 class BatchCourier:
     """Delivers batches and remembers in ``folder`` which ones the receiver has confirmed.
 
@@ -103,28 +115,30 @@ class BatchCourier:
 
         Receipts are stored after every wave of requests, so even a run that is killed repeats at
         most one wave. If a batch stays unconfirmed, this raises ``DeliveryError`` and can be called
-        again. A refused batch does not hold up the others; a lost connection ends the run.
+        again. A lost connection ends the run.
 
-        Each connection posts its batches oldest first, but connections do not wait for each other.
-        Use a single one if batches restate the same keys and the receiver goes by arrival.
+        An older batch must never overwrite a newer one. So the batches of a facility go out oldest
+        first over one connection, and wait behind one that is refused. Other facilities go on.
         """
         endpoint = as_endpoint(destination)
         connections = connections or self.spark.sparkContext.defaultParallelism
         requests_per_wave = requests_per_wave or connections * _WAVE_PER_CONNECTION
         with scratch_scope(self.spark):
-            rows = self._unconfirmed(handed_in)
-            batches = materialize(encode_batches(normalize(rows, VISIT_TYPE, "row_id", "batch_id")))
+            rows = normalize(self._unconfirmed(handed_in), VISIT_TYPE, "row_id", "batch_id")
+            batches = materialize(encode_batches(rows))
             unsound = batches.select("batch_id", "first_bad_row_id").dropna()
             self.quarantine.insert_new(lookup_join(handed_in, unsound, ["batch_id"]))
 
-            requests = batches.where(F.col("first_bad_row_id").isNull()).selectExpr(
-                "batch_id AS request_id", "payload AS request_body"
+            lanes = materialize(batch_lanes(lookup_join(rows, unsound, ["batch_id"], "left_anti")))
+            requests = batches.join(lanes, "batch_id").selectExpr(
+                "lane", "batch_id AS request_id", "payload AS request_body"
             )
-            due, confirmed = requests.count(), 0
+            due, confirmed, held = lanes.count(), 0, []
             for wave in _in_waves(requests, math.ceil(due / requests_per_wave)):
-                delivered, unanswered = self._post(wave, endpoint, timeout, min(connections, due))
-                confirmed += delivered
-                if unanswered:
+                free = wave.where(~F.col("lane").isin(held))
+                outcome = self._post(free, endpoint, timeout, min(connections, due))
+                confirmed, held = confirmed + outcome.confirmed, held + outcome.held_lanes
+                if outcome.unanswered:
                     break
         log.info("%d of %d batches confirmed", confirmed, due)
         if confirmed < due:
@@ -140,15 +154,19 @@ class BatchCourier:
 
     def _post(
         self, requests: DataFrame, endpoint: Endpoint, timeout: float, connections: int
-    ) -> tuple[int, int]:
-        """Post and store the receipts. Returns the confirmed and the unanswered attempts."""
-        attempts = post_requests(requests, endpoint, timeout, connections)
+    ) -> Row:
+        """Post and store the receipts. Tells the ``confirmed``, ``unanswered``, ``held_lanes``."""
+        attempts = post_requests(requests, endpoint, timeout, connections, Reply.is_confirmation)
         outcome = attempt_outcome(strict=F.lit(True))
         receipts = materialize(with_decoded_reply(attempts).select(*attempts.columns, outcome))
         self.receipts.append(receipts)
-        return receipts.agg(
-            F.count_if(F.col("outcome") == "delivered"), F.count_if(F.col("status_code").isNull())
-        ).first()
+        delivered = F.col("outcome") == "delivered"
+        tally = receipts.join(requests.select("request_id", "lane"), "request_id").agg(
+            F.count_if(delivered).alias("confirmed"),
+            F.count_if(F.col("status_code").isNull()).alias("unanswered"),
+            F.collect_set(F.when(~delivered, F.col("lane"))).alias("held_lanes"),
+        )
+        return tally.first()
 
 
 def _in_waves(requests: DataFrame, waves: int) -> list[DataFrame]:

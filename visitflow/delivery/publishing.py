@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,13 +14,14 @@ from visitflow.delivery.receipts import attempt_outcome, with_decoded_reply
 from visitflow.delivery.records import CheckedRecords
 from visitflow.functions.json_writing import indented_json_object, json_array_agg, json_object
 from visitflow.reports import Report
-from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint, as_endpoint, post_requests
+from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint, Reply, as_endpoint, post_requests
 from visitflow.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 # About a megabyte of JSON.
 RECORDS_PER_REQUEST = 10_000
+_REQUESTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -64,20 +64,18 @@ def request_bodies(
 ) -> DataFrame:
     """Cut a valid report into JSON arrays that hold its records in order, by ``request_id``.
 
-    A report that fits one request is one array. A larger one is sorted across the cluster and cut
-    within each sorted partition, so no task ever numbers or holds all of it.
+    The report is sorted into ranges of a few requests each, and every range is cut by its own task.
     """
     if records_per_request < 1:
         raise ValueError("a request must have room for at least one record")
     report, records = checked.report, checked.valid_records()
-    if checked.size <= records_per_request:
-        ordered = records.coalesce(1).sortWithinPartitions(report.order())
-    else:
-        ordered = records.orderBy(report.order())
+    ranges = checked.size // (records_per_request * _REQUESTS_PER_TASK) + 1
+    ordered = records.repartitionByRange(ranges, *report.order())
     encode = indented_json_object if indented else json_object
     body = json_array_agg(encode(report.columns), F.col("position"), indented)
     return (
-        ordered.withColumn("position", F.monotonically_increasing_id())
+        ordered.sortWithinPartitions(report.order())
+        .withColumn("position", F.monotonically_increasing_id())
         .groupBy(F.expr(f"position div {records_per_request}").alias("request_id"))
         .agg(body.alias("request_body"))
     )
@@ -89,11 +87,15 @@ def publish(
     timeout: float = DEFAULT_TIMEOUT,
     dry_run: bool = False,
     records_per_request: int = RECORDS_PER_REQUEST,
+    connections: int = 1,
 ) -> Delivery:
     """Post a report, or in a dry run only return its request bodies.
 
-    Nothing is sent if any record is invalid or there is none. Whether a refusal is an error depends
-    on the report's policy. A request may arrive twice; the receiver's replace by key absorbs that.
+    Nothing is sent if any record is invalid or there is none. The requests go out in order, each
+    after the reply to the one before, and a strict report fails and stops at the first refusal. A
+    request may arrive twice; the receiver's replace by key absorbs that.
+
+    More ``connections`` post at the same time, giving up the order and the stop at a refusal.
     """
     report = checked.report
     requests = request_bodies(checked, records_per_request, dry_run and report.indented_preview)
@@ -101,11 +103,10 @@ def publish(
         log.info("%s: %d records, nothing sent", report.name, checked.size)
         return Delivery(checked.size, requests)
 
-    connections = min(
-        math.ceil(checked.size / records_per_request),
-        requests.sparkSession.sparkContext.defaultParallelism,
-    )
-    receipts = materialize(post_requests(requests, as_endpoint(destination), timeout, connections))
+    in_lanes = requests.withColumn("lane", F.pmod(F.hash("request_id"), F.lit(connections**2)))
+    proceeds = Reply.is_acceptance if report.strict else None
+    endpoint = as_endpoint(destination)
+    receipts = materialize(post_requests(in_lanes, endpoint, timeout, connections, proceeds))
     answers = _summarize(receipts, report)
     for answer in answers:
         level = logging.INFO if answer.outcome == "delivered" else logging.WARNING

@@ -7,7 +7,7 @@ import sys
 import urllib.request
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -40,6 +40,22 @@ class Reply:
     status_code: int
     body: str
 
+    def is_acceptance(self) -> bool:
+        """Whether the status is 2xx and the body is JSON or empty."""
+        try:
+            # ``int`` refuses NaN and Infinity, which Python reads although they are no JSON.
+            json.loads(self.body or "null", parse_constant=int)
+        except (ValueError, RecursionError):
+            return False
+        return 200 <= self.status_code <= 299
+
+    def is_confirmation(self) -> bool:
+        """Whether this is an acceptance that does not report an error in its body either."""
+        if not self.is_acceptance():
+            return False
+        content = json.loads(self.body or "null")
+        return not (isinstance(content, dict) and content.get("status") == "error")
+
 
 class Endpoint(ABC):
     """Something that answers posted bodies. Each task works with its own copy."""
@@ -132,9 +148,16 @@ def as_endpoint(destination: Endpoint | str | None) -> Endpoint:
 
 
 def post_requests(
-    requests: DataFrame, endpoint: Endpoint, timeout: float, connections: int
+    requests: DataFrame,
+    endpoint: Endpoint,
+    timeout: float,
+    connections: int,
+    proceeds: Callable[[Reply], bool] | None = None,
 ) -> DataFrame:
-    """Post (request_id, request_body) rows from ``connections`` tasks and give their receipts.
+    """Post (lane, request_id, request_body) rows from ``connections`` tasks; give their receipts.
+
+    The requests of a lane go out one by one in the order of their ids. After a reply for which
+    ``proceeds`` is false, the rest of that lane is held back and gets no receipt.
 
     The posts happen whenever the result is computed, so store it before looking at it. A retried
     task posts again: delivery is at least once. A task that finds no connection leaves a receipt
@@ -142,25 +165,31 @@ def post_requests(
     """
 
     def post_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connected = True
+        connected, held = True, set()
         with closing(endpoint):
             for batch in batches:
                 receipts = []
-                for request_id, body in zip(*batch.columns):
-                    if not connected:
-                        break
-                    receipts.append(_attempt(endpoint, request_id.as_py(), body.as_py(), timeout))
-                    connected = "status_code" in receipts[-1]
+                for lane, request_id, body in zip(*batch.columns):
+                    if connected and lane not in held:
+                        receipt = _attempt(endpoint, request_id.as_py(), body.as_py(), timeout)
+                        receipts.append(receipt)
+                        connected = "status_code" in receipt
+                        if connected and proceeds and not proceeds(_reply_in(receipt)):
+                            held.add(lane)
                 yield pa.RecordBatch.from_pylist(receipts, _RECEIPT_SCHEMA)
 
     return (
-        requests.selectExpr("CAST(request_id AS BIGINT)", "CAST(request_body AS BINARY)")
-        .repartition(connections, "request_id")
+        requests.selectExpr("lane", "CAST(request_id AS BIGINT)", "CAST(request_body AS BINARY)")
+        .repartition(connections, "lane")
         .sortWithinPartitions("request_id")
         .mapInArrow(post_partition, _RECEIPT_DDL)
     )
 
 
+def _reply_in(receipt: dict) -> Reply:
+    return Reply(receipt["status_code"], receipt["response_body"])
+
+
 def _attempt(endpoint: Endpoint, request_id: int, body: bytes, timeout: float) -> dict:
     receipt = {"request_id": request_id, "sent_at": datetime.now(UTC)}
     try:
@@ -170,5 +199,5 @@ def _attempt(endpoint: Endpoint, request_id: int, body: bytes, timeout: float) -
     return receipt | {"status_code": reply.status_code, "response_body": reply.body}
 
 
-# This is the only Python that runs in tasks. It travels with them, so executors need no install.
+# This module travels with the tasks that run it, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
