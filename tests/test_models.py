@@ -107,6 +107,16 @@ def test_the_forecast_ignores_the_days_that_it_forecasts(spark, awkward):
     assert_same_rows(visit_type_forecast(spark, blind).drop("actual"), expected)
 
 
+def test_the_oldest_training_days_count_for_the_trend(spark, sample):
+    tables = open_tables(spark, sample)
+    early = tables["ovst"].where("vstdate < '2025-09-01'")
+    totals = [
+        visit_type_forecast(spark, source).groupBy().sum("forecast").first()[0]
+        for source in (tables, tables.replacing(ovst=tables["ovst"].union(early)))
+    ]
+    assert totals[1] < 0.99 * totals[0]
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_segments_are_tight_and_distances_exact(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)

@@ -3,8 +3,9 @@
 Most facilities have too few visits to show a trend or a weekly rhythm of their own. So a forecast
 is the product of three parts, each estimated where there is enough to go by:
 
-* the weekly total of all facilities for the visit type, continued along its straight-line trend;
-* the facility's share of that total, with recent weeks counting more;
+* the weekly total of all facilities for the visit type, continued along a straight line that is
+  fitted to all training days, with recent weeks counting more;
+* the facility's share of that total, likewise weighted by age;
 * the weekday's share of the facility's week, drawn toward that of all facilities.
 
 All three are sums over the daily counts, so every series is fitted in the same aggregation.
@@ -13,6 +14,7 @@ All three are sums over the daily counts, so every series is fitted in the same
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,6 @@ from visitflow.workspace import materialize, new_folder
 
 _SERIES = ("hoscode", "export_code")
 _WEEK = 7
-_TREND_WEEKS = 26
 _SHARE_HALF_LIFE_DAYS = 120
 # The number of its own visits at which a facility's rhythm counts as much as the common one.
 _RHYTHM_PRIOR_VISITS = 50
@@ -41,11 +42,13 @@ def visit_type_forecast(
     start: date = HISTORY_START,
     last: date = ANALYSIS_DAY,
     horizon: int = 14,
+    trend_half_life_weeks: float = 13,
 ) -> DataFrame:
     """Forecast the ``horizon`` days that end on ``last`` from the days before them.
 
     ``actual`` holds the true count so far. The squared error is stored under ``target`` beside that
-    of two baselines: each series' daily mean, and its last week repeated.
+    of two baselines: each series' daily mean, and its last week repeated. Every training day counts
+    for the trend, half as much for each ``trend_half_life_weeks`` of its age.
     """
     training, future = Period(start, last - timedelta(horizon)), Period.trailing(last, horizon)
     if training.length < 2 * _WEEK:
@@ -56,7 +59,8 @@ def visit_type_forecast(
         .unpivot(["hoscode", "visit_date"], list(COUNTED_CODES), "export_code", "actual")
         .where(F.col("actual") > 0)
     )
-    predicted = _predict(_fit(counts, training), training, future)
+    trend = _Trend(training, trend_half_life_weeks)
+    predicted = _predict(_fit(counts, training, trend), training, trend, future)
     compared = materialize(
         lookup_join(predicted, counts, [*_SERIES, "visit_date"], "left").fillna(0, ["actual"])
     )
@@ -68,12 +72,24 @@ def visit_type_forecast(
     return compared.select(*_SERIES, "visit_date", "actual", "forecast")
 
 
-def _fit(counts: DataFrame, training: Period) -> DataFrame:
+class _Trend:
+    """Weighted least squares of daily counts on their week, as sums over the days with visits."""
+
+    def __init__(self, training: Period, half_life_weeks: float) -> None:
+        weeks = [-(age // _WEEK) for age in range(training.length)]
+        weights = [2 ** (week / half_life_weeks) for week in weeks]
+        middle = fmean(weeks, weights)
+        variance = fmean([(week - middle) ** 2 for week in weeks], weights)
+        week = F.ceil(F.datediff("visit_date", day_literal(training.last)) / _WEEK)
+        part = _WEEK * F.col("actual") * F.pow(2.0, week / half_life_weeks) / sum(weights)
+        self.weeks_after_middle = week - middle
+        self.level = F.sum(part)
+        self.slope = F.sum(part * self.weeks_after_middle) / variance
+
+
+def _fit(counts: DataFrame, training: Period, trend: _Trend) -> DataFrame:
     """Per series, the sums that forecast and baselines need. Days without visits add nothing."""
     age = F.datediff(day_literal(training.last), "visit_date")
-    weeks = _trend_weeks(training)
-    recent = F.when(age < weeks * _WEEK, F.col("actual")).otherwise(0)
-    spread_of_weeks = weeks * (weeks**2 - 1) / 12
 
     def by_weekday(visits: Column) -> Column:
         on_day = (F.when(F.weekday("visit_date") == day, visits) for day in range(_WEEK))
@@ -85,21 +101,22 @@ def _fit(counts: DataFrame, training: Period) -> DataFrame:
         .agg(
             F.sum("actual").alias("visits"),
             F.sum(F.col("actual") * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS)).alias("weight"),
-            (F.sum(recent) / weeks).alias("level"),
-            (F.sum(recent * _week_offset(training)) / spread_of_weeks).alias("slope"),
+            trend.level.alias("level"),
+            trend.slope.alias("slope"),
             by_weekday(F.col("actual")).alias("weekdays"),
             by_weekday(F.when(age < _WEEK, F.col("actual"))).alias("latest_weekdays"),
         )
     )
 
 
-def _predict(fitted: DataFrame, training: Period, future: Period) -> DataFrame:
+def _predict(fitted: DataFrame, training: Period, trend: _Trend, future: Period) -> DataFrame:
     def pooled(value: Column | str) -> Column:
         return F.sum(value).over(Window.partitionBy("export_code", "visit_date"))
 
     weekday = F.weekday("visit_date")
     on_weekday = F.col("weekdays")[weekday]
-    weekly_total = F.greatest(pooled("level") + pooled("slope") * _week_offset(training), F.lit(0))
+    on_the_line = pooled("level") + pooled("slope") * trend.weeks_after_middle
+    weekly_total = F.greatest(on_the_line, F.lit(0))
     facility_share = F.col("weight") / pooled("weight")
     common_rhythm = pooled(on_weekday) / pooled("visits")
     rhythm = (on_weekday + _RHYTHM_PRIOR_VISITS * common_rhythm) / (
@@ -112,13 +129,3 @@ def _predict(fitted: DataFrame, training: Period, future: Period) -> DataFrame:
         (F.col("visits") / training.length).alias("daily_mean"),
         F.col("latest_weekdays")[weekday].alias("last_week"),
     )
-
-
-def _trend_weeks(training: Period) -> int:
-    return min(training.length // _WEEK, _TREND_WEEKS)
-
-
-def _week_offset(training: Period) -> Column:
-    """How many weeks a day's week lies after the middle of those that the trend is fitted to."""
-    weeks_after_training = F.ceil(F.datediff("visit_date", day_literal(training.last)) / _WEEK)
-    return weeks_after_training + (_trend_weeks(training) - 1) / 2
