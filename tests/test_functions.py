@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from visitflow.functions.json_writing import (
     json_safe,
 )
 from visitflow.functions.text import count_from_text, day_from_text
-from visitflow.session import changed_settings
+from visitflow.session import changed_settings, prepare_session
 
 JSON_PIECES = ["[", "]", "{", "}", ",", ":", " ", '"', '"a"', '"a":1', "1", "0", "-", "null", "[]"]
 
@@ -71,6 +72,29 @@ def test_json_is_accepted_exactly_when_it_is_strict(spark, texts):
     assert [text for text, accepted in as_tuples(judged) if accepted != is_strict_json(text)] == []
 
 
+@pytest.mark.parametrize(
+    ("text", "limit"),
+    [
+        ("repeat('1', n)", 1000),
+        ("""'{"' || repeat('a', n) || '":1}'""", 50_000),
+        ("repeat('[', n) || repeat(']', n)", 999),
+        ("""'"' || repeat('a', n) || '"'""", 20_000_000),
+    ],
+)
+def test_the_parsers_limits_are_as_stated(spark, text, limit):
+    rows = spark.range(limit, limit + 2, numPartitions=1).selectExpr("int(id) AS n", f"{text} AS t")
+    judged = with_strict_json(rows, "t", "value").select(F.col("value").isNotNull())
+    assert as_tuples(judged) == [(True,), (False,)]
+
+
+def test_reading_json_leaves_the_callers_session_alone(spark):
+    setting, own = "spark.sql.variant.allowDuplicateKeys", spark.newSession()
+    own.conf.set(setting, "false")
+    with_strict_json(own.sql("SELECT '{}' AS text"), "text", "value")
+    assert own.conf.get(setting) == "false"
+    assert prepare_session(own).conf.get(setting) == "true"
+
+
 def test_json_values_keep_their_types(spark):
     expected = [
         ("7", None, 7, 7),

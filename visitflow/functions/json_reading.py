@@ -13,9 +13,11 @@ def with_strict_json(rows: DataFrame, text_column: str, value_column: str) -> Da
     the first element of an array whose second element is the text's own digest: the digest is
     found there only if nothing came between them.
 
-    JSON allows a member name twice, the last one counting. This turns that on for the session.
+    A member name may occur twice, the last one counting, in a session that has the library's
+    ``RUNTIME_SETTINGS``. The parser's own limits make these invalid too: a number of more than
+    1,000 digits, a member name of more than 50,000 characters, nesting 1,000 deep, and a string of
+    more than 20 million characters.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text_column)
     seal = F.md5(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))

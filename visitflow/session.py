@@ -7,12 +7,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# Every setting that the jobs count on is in this file. These can be given to a running session.
+RUNTIME_SETTINGS = {
+    # JSON allows a member name twice. Without this, such a body is taken for invalid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split an oversized join partition even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+# These take effect only when a session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Refreshes and micro-batches repeat plans that generate more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than building it.
@@ -25,12 +31,20 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("visitflow").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**START_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("visitflow").config(map=chosen)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere the runtime settings. No job does so by itself."""
+    for name, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block only."""
