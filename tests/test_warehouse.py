@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,11 +10,16 @@ import pytest
 from tests.building import HOME, PowerCut, power_cut, write_tables
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
 from visitflow.delivery.records import InvalidRecords
-from visitflow.reports import REMED
+from visitflow.plans.repeats_sql import REMED_SUMMARY
+from visitflow.plans.visit_types_sql import VISIT_TYPE_DAILY
+from visitflow.reports import REMED, VISIT_TYPE
 from visitflow.sinks.stored_table import StoredTable
+from visitflow.sources.extract import extract_tables
+from visitflow.sources.schemas import REPORT_COLUMNS
 from visitflow.sources.tables import open_tables
 from visitflow.warehouse import warehouse_sql
 from visitflow.warehouse.lines import land_item_lines
+from visitflow.warehouse.scheduled import refresh_reports, run_log, stored_reports
 from visitflow.warehouse.summaries import (
     RECENT_RUNS,
     refresh_report,
@@ -116,3 +121,43 @@ def test_the_visit_summary_is_divided_by_month_and_replaced_whole(spark, awkward
     months = {Path(folder).name for folder in StoredTable(spark, str(tmp_path)).folders()}
     assert {"month=2026-04", "month=2026-05", "month=undated"} <= months
     assert visit_summary_table(spark, empty, str(tmp_path)).isEmpty()
+
+
+def test_both_reports_refresh_from_an_extract_of_the_report_columns(spark, awkward, tmp_path):
+    tables = open_tables(spark, awkward)
+    bare = {name: tables[name].select(*columns) for name, columns in REPORT_COLUMNS.items()}
+    extract_tables(spark, bare, f"{tmp_path}/in")
+    after_midnight = datetime(2026, 5, 1, 17, tzinfo=UTC)
+    assert not refresh_reports(spark, f"{tmp_path}/in", str(tmp_path), clock=lambda: after_midnight)
+    stored = stored_reports(spark, str(tmp_path))
+    for report, sql in [(VISIT_TYPE, VISIT_TYPE_DAILY), (REMED, REMED_SUMMARY)]:
+        own = stored.where(stored["report_name"] == report.name)
+        assert_matches_sql(own.select(*report.columns), awkward, sql)
+    assert as_tuples(stored.select("refreshed_at").distinct()) == [(datetime(2026, 5, 2),)]
+
+
+def test_a_failing_report_is_recorded_and_does_not_hold_up_the_other(spark, tmp_path):
+    visits = [{"hcode": "10001", "vstdate": datetime(2026, 4, 1)}]
+    source = write_tables(tmp_path / "in", opdconfig=[], ovst=visits)
+    for _ in range(2):
+        failures = refresh_reports(spark, source, str(tmp_path), "UTC", lambda: RECENT_RUNS[0])
+    assert list(failures) == ["remed"]
+    assert as_tuples(stored_reports(spark, str(tmp_path)).select("report_name")) == [("visit_type",)]
+    ended = run_log(spark, str(tmp_path)).read().selectExpr("report_name", "left(error, 14)")
+    assert_same_rows(ended, [("visit_type", None), ("remed", "InvalidRecords")])
+
+
+def test_edits_move_visits_into_and_out_of_the_period(spark, tmp_path):
+    inside, outside, run = datetime(2026, 4, 1), datetime(2005, 4, 1), RECENT_RUNS[0]
+    update = {"edit_kind": "update", "edited_at": inside, "ovstist": "02"}
+    source = write_tables(
+        tmp_path,
+        ovst=[{"visit_id": 1, "vstdate": outside}] * 2 + [{"visit_id": 2, "vstdate": inside}],
+        ovstist=[{"ovstist": "02", "export_code": "2"}],
+        ovst_edits=[
+            update | {"visit_id": visit_id, "vstdate": day}
+            for visit_id, day in [(1, inside), (2, outside), (3, inside)]
+        ],
+    )
+    stored = visit_type_refresh(spark, source, runs=[run])
+    assert as_tuples(stored) == [(HOME, "2026-04-01", 2, 0, 0, run)]

@@ -18,30 +18,39 @@ from visitflow.delivery.batches import sound_rows
 from visitflow.delivery.records import normalize_report_rows
 from visitflow.delivery.sync import compute_report
 from visitflow.operators.keyed import latest_per_key
-from visitflow.periods import ANALYSIS_DAY, HISTORY_START, Period, moment_literal
+from visitflow.periods import ANALYSIS_DAY, HISTORY_START, REPORTING_START, Period, moment_literal
 from visitflow.plans.pairing import STANDARD_RULES, RepeatRules
 from visitflow.plans.repeats import repeat_series
 from visitflow.reports import REMED, REPORT_KEY, VISIT_TYPE, Report
 from visitflow.sinks.stored_table import StoredTable, by_month, report_table
 from visitflow.sources.tables import Source, open_tables
-from visitflow.warehouse.visits import apply_edits, deciding_edits
+from visitflow.warehouse.visits import edited_visits
 from visitflow.workspace import new_folder, scratch_scope
 
 RECENT_RUNS = tuple(Period.trailing(ANALYSIS_DAY, days=2).run_moments())
 
 
 def refresh_report(
-    spark: SparkSession, source: Source, report: Report, run_at: datetime, target: str
+    spark: SparkSession,
+    source: Source,
+    report: Report,
+    run_at: datetime,
+    target: str,
+    as_loaded: bool = False,
+    with_edits: bool = False,
 ) -> None:
-    """Restate the table at ``target`` from the rows that had arrived by ``run_at``.
+    """Restate the table at ``target`` for a run at ``run_at``. Only the report columns are needed.
 
-    The visit-type report is computed from the visits as edited by then. A report with an invalid
-    record fails before anything is written.
+    ``as_loaded`` leaves out the rows whose ``loaded_at`` is later, to replay a past run, and
+    ``with_edits`` applies ``ovst_edits`` to the visits. A report with an invalid record fails
+    before anything is written.
     """
-    tables = open_tables(spark, source).loaded_by(run_at)
-    if report.name == VISIT_TYPE.name:
-        edited = apply_edits(tables["ovst"], deciding_edits(tables["ovst_edits"]))
-        tables = tables.replacing(ovst=edited)
+    tables = open_tables(spark, source)
+    if as_loaded:
+        tables = tables.loaded_by(run_at)
+    if with_edits and report.name == VISIT_TYPE.name:
+        period = Period(REPORTING_START, run_at.date())
+        tables = tables.replacing(ovst=edited_visits(tables, period))
     with scratch_scope(spark):
         records = compute_report(tables, report, run_at.date()).valid_records()
         stamped = records.withColumn("refreshed_at", moment_literal(run_at))
@@ -54,7 +63,7 @@ def visit_type_refresh(
     target: str | None = None,
     runs: Sequence[datetime] = RECENT_RUNS,
 ) -> DataFrame:
-    """Restate the stored visit-type table at each of the given times, and return it."""
+    """Restate the stored visit-type table from the visits and edits loaded by each given time."""
     return _catch_up(spark, source, VISIT_TYPE, target, runs)
 
 
@@ -77,7 +86,7 @@ def _catch_up(
 ) -> DataFrame:
     tables, target = open_tables(spark, source), target or new_folder(spark, report.name)
     for run_at in sorted(runs):
-        refresh_report(spark, tables, report, run_at, target)
+        refresh_report(spark, tables, report, run_at, target, as_loaded=True, with_edits=True)
     return report_table(spark, target).read()
 
 

@@ -10,6 +10,7 @@ from visitflow.functions.text import matches_whole
 from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
 from visitflow.operators.keyed import last_row, latest_per_key
+from visitflow.periods import Period
 from visitflow.sinks.stored_table import StoredTable, by_month
 from visitflow.sources.tables import Source, Tables, open_tables
 from visitflow.workspace import new_folder
@@ -42,6 +43,24 @@ def apply_edits(visits: DataFrame, deciding: DataFrame) -> DataFrame:
     )
 
 
+def edited_visits(tables: Tables, period: Period) -> DataFrame:
+    """The editable columns of the visit rows that lie in the period once edits are applied.
+
+    Unedited visits come from a scan of the period alone. An edit brings its own values, so of the
+    visits that it may have moved in from any other time, only the ids are read.
+    """
+    deciding = deciding_edits(tables["ovst_edits"])
+    in_period = tables["ovst"].where(period.contains("vstdate"))
+    unedited = lookup_join(in_period, deciding.select("visit_id"), ["visit_id"], "left_anti")
+
+    lands_here = period.contains("vstdate") & ~F.col("edit_kind").eqNullSafe("delete")
+    landing = tables["ovst_edits"].where(lands_here)
+    low, high = landing.agg(F.min("visit_id"), F.max("visit_id")).first()
+    ids = tables["ovst"].select("visit_id").where(F.col("visit_id").between(low, high))
+    edited = lookup_join(ids, deciding.where(lands_here), ["visit_id"])
+    return union_all(rows.select(*EDITABLE) for rows in (unedited, edited))
+
+
 def apply_visit_edits(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store each visit's state after all corrections and cancellations in ``<target>/visits``.
 
