@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitflow.functions.json_writing import json_object, json_safe
 from visitflow.operators.frames import spread
 from visitflow.sources.tables import Source, open_tables
-from visitflow.workspace import new_folder
+from visitflow.workspace import materialize, new_folder
 
 EXPORTED_MEMBERS = ("hn", "vn", "vstdate", "icode", "qty", "unitprice", "loaded_at")
 
@@ -19,6 +19,6 @@ def export_json_lines(spark: SparkSession, source: Source, target: str | None =
     """
     lines = spread(open_tables(spark, source)["opitemrece"])
     record = json_object([json_safe(lines.schema[name]) for name in EXPORTED_MEMBERS])
-    exported = lines.select("line_id", record.alias("json_line"))
+    exported = materialize(lines.select("line_id", record.alias("json_line")))
     exported.select("json_line").write.text(target or new_folder(spark, "json_lines"))
     return exported

@@ -59,8 +59,8 @@ def attempt_outcome(strict: Column) -> Column:
 def decode_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """Decode each logged reply into typed columns, tolerating empty, broken and non-JSON bodies."""
     receipts = open_tables(spark, source)["post_receipts"]
-    replies = receipts.select("receipt_id", "status_code", "response_body").distinct()
-    return with_decoded_reply(replies).drop("response_body")
+    replies = receipts.select("receipt_id", "status_code", "response_body")
+    return with_decoded_reply(replies).drop("response_body").distinct()
 
 
 def delivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,8 +69,9 @@ def delivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     sent_date = F.to_date("sent_at").alias("sent_date")
     outcomes = ("failed", "silent", "delivered")
     return (
-        with_decoded_reply(open_tables(spark, source)["post_receipts"].distinct())
-        .select("hoscode", "report_name", sent_date, attempt_outcome(strict))
+        with_decoded_reply(open_tables(spark, source)["post_receipts"])
+        .select("receipt_id", "hoscode", "report_name", sent_date, attempt_outcome(strict))
+        .distinct()
         .groupBy("hoscode", "report_name", "sent_date")
         .agg(
             F.count("*").alias("attempts"),
