@@ -5,19 +5,23 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from visitflow.delivery.export import export_json_lines
+from visitflow.delivery.receipts import decode_receipts, delivery_outcomes
 from visitflow.operators.joins import lookup_join
-from visitflow.periods import RESTATED_PERIOD
+from visitflow.periods import REPORTED_PERIOD, RESTATED_PERIOD, Period
 from visitflow.plans.baskets import drug_lines, prior_visits
 from visitflow.plans.pairing import RepeatSearch
 from visitflow.plans.regimens import top_repeated_regimens
-from visitflow.plans.repeats import remed_by_facility, remed_summary
+from visitflow.plans.repeats import remed_by_facility, remed_summary, repeat_visits
 from visitflow.plans.visit_types import visit_type_daily
 from visitflow.receiver.monitoring import missing_report_days
 from visitflow.receiver.validation import received_counts
 from visitflow.session import changed_settings
 from visitflow.sources.tables import open_tables
+from visitflow.warehouse.visits import edited_visits
 
 # Makes a few kilobytes look to the optimizer the way gigabytes do.
 AS_IF_LARGE = {
@@ -67,13 +71,56 @@ def test_lines_stored_by_day_are_pruned_by_folder(spark, awkward, tmp_path):
     assert recent.count() == drug_lines(tables, RESTATED_PERIOD).count()
 
 
+@pytest.fixture
+def all_plans(spark, monkeypatch):
+    """Runs a query with nothing broadcast by size, and gives the plans of everything it wrote."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def run(query, source) -> str:
+        settings = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.maxMetadataStringLength": "2000",
+        }
+        with changed_settings(spark, settings):
+            return "\n".join([plan_of(query(spark, source)), *plans])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return run
+
+
 @pytest.mark.parametrize(
-    "query", [visit_type_daily, remed_summary, remed_by_facility, prior_visits, missing_report_days]
+    "query",
+    [
+        visit_type_daily,
+        remed_summary,
+        remed_by_facility,
+        repeat_visits,
+        prior_visits,
+        missing_report_days,
+    ],
 )
-def test_nothing_is_paired_without_keys_broadcast_unchecked_or_run_in_python(spark, awkward, query):
-    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(query(spark, awkward))
-    assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython", plan)
+def test_nothing_is_paired_without_keys_broadcast_unchecked_or_run_in_python(
+    all_plans, awkward, query
+):
+    assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython", all_plans(query, awkward))
+
+
+def test_the_repeat_report_scans_diagnoses_once_and_shuffles_little(spark, all_plans, awkward):
+    tables = open_tables(spark, awkward)
+    plans = all_plans(remed_summary, tables.replacing(drugitems=F.broadcast(tables["drugitems"])))
+    assert plans.count("/ovstdiag.parquet") == plans.count("/doctor_operation.parquet") == 1
+    assert len(re.findall(r"\bExchange ", plans)) <= 15
+
+
+def test_the_refresh_reads_only_ids_beyond_its_period(spark, awkward):
+    edited = edited_visits(open_tables(spark, awkward), REPORTED_PERIOD)
+    in_period, moved_in = scans_of(spark, edited, "ovst")
+    assert "GreaterThanOrEqual(vstdate,2026-03-23" in in_period
+    assert columns_read(moved_in) == {"visit_id"} and "GreaterThanOrEqual(visit_id" in moved_in
 
 
 def test_each_request_body_is_parsed_once(spark, awkward):
@@ -103,3 +150,29 @@ def test_a_patient_with_a_third_of_all_visits_is_spread_over_tasks(spark):
         paired = prior_visits(spark, {"opitemrece": lines, "drugitems": lines.limit(1)})
         assert sum(row.gap_days == 31 for row in paired.collect()) == 29_999
         assert re.search(r"Join\(skew=true\).*hn.*LeftOuter", plan_of(paired))
+
+
+def test_the_repeat_search_splits_a_patient_with_a_third_of_all_visits(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'walk-in', string(id)) AS hn",
+        "sha1(string(id)) AS vn",
+        "if(id = 0, DATE '2026-01-01', DATE '2026-02-01') AS vstdate",
+        "'A' AS icode",
+        "1 AS qty",
+        "'I10' AS icd10",
+    )
+    frames = dict.fromkeys(["opitemrece", "ovstdiag"], rows)
+    frames |= dict.fromkeys(["drugitems", "doctor_operation"], rows.where("hn = '1'"))
+    with changed_settings(spark, AS_IF_LARGE):
+        repeats = RepeatSearch(open_tables(spark, frames), Period()).repeats()
+        assert len(repeats.collect()) == 19_999
+        assert re.search(r"Join\(skew=true\).*hn.*vstdate", plan_of(repeats))
+
+
+def test_exported_lines_are_scanned_and_encoded_once(all_plans, awkward):
+    assert all_plans(export_json_lines, awkward).count("/opitemrece.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [decode_receipts, delivery_outcomes])
+def test_reply_bodies_are_decoded_before_any_shuffle(all_plans, awkward, query):
+    assert not re.search("(Exchange|Aggregate).*response_body", all_plans(query, awkward))

@@ -1,7 +1,7 @@
 """Canonical forms of a visit's drugs and diagnoses.
 
-Visits are compared as sorted arrays, so a separator inside a code can never make two different
-visits look alike. The text forms are for people to read.
+Visits are compared as sorted arrays or their digests, so a separator inside a code can never make
+two different visits look alike. The text forms are for people to read.
 """
 
 from __future__ import annotations
@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONGEST_PLAIN_SET = 32
-
 
 def contents_text(contents: Column) -> Column:
     """Sorted (icode, total) entries as ``icode:total|icode:total``; null if there are none."""
@@ -30,15 +28,18 @@ def codes_text(codes: Column) -> Column:
     return F.when(F.size(codes) > 0, F.array_join(codes, ", "))
 
 
-def set_key(codes: Column) -> Column:
-    """A value of bounded size that is equal for equal sorted sets of non-null codes.
+def set_key(items: Column) -> Column:
+    """The SHA-256 digest of a sorted array; null for an empty one, which equals nothing.
 
-    An ordinary set stands for itself. A visit number that many patients share can gather
-    thousands of codes, which must not be copied to each of its baskets, so a long set is replaced
-    by its SHA-256 digest. The leading null keeps the two forms apart.
+    A visit number that many patients share can gather thousands of codes, which must not be copied
+    to each of its baskets.
     """
-    digest = F.array(F.lit(None).cast("string"), F.sha2(F.to_json(codes), 256))
-    return F.when(F.size(codes) > _LONGEST_PLAIN_SET, digest).otherwise(codes)
+    return F.when(F.size(items) > 0, F.unhex(F.sha2(F.to_json(items), 256)))
+
+
+def equal_keys(left: Column | str, right: Column | str) -> Column:
+    """Whether two results of :func:`set_key` stand for the same items. Never null."""
+    return F.equal_null(left, right) & F.isnotnull(left)
 
 
 def equal_and_filled(left: Column, right: Column) -> Column:

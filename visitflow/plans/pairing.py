@@ -7,8 +7,9 @@
 3. The pair is a *repeat* if both baskets have the same drugs in the same quantities and the same
    diagnoses. If they differ, no older basket is tried.
 
-Pairing needs only the keys of baskets. Contents and diagnosis sets, which cost far more to build,
-are built afterwards and only for the baskets that ended up in a pair.
+The report takes these steps in one pass, :meth:`RepeatSearch.outcomes`: each basket is reduced to a
+digest, which travels with it through the look-back. Analyses that choose their own pairs, or look
+into both baskets, pair the keys first and build contents and diagnosis sets for those pairs only.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.functions.diagnoses import CHRONIC, CODE_READINGS
-from visitflow.functions.signatures import equal_and_filled, set_key
+from visitflow.functions.signatures import equal_and_filled, equal_keys, set_key
 from visitflow.functions.text import matches_whole
+from visitflow.operators.asof import latest_within
 from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
 from visitflow.operators.keyed import latest_per_key
@@ -89,18 +91,50 @@ class RepeatSearch:
         """Whether a diagnosis row puts its visit into the cohort."""
         return matches_whole(F.col("icd10"), self.rules.cohort)
 
+    def findings(self, baskets: DataFrame) -> DataFrame:
+        """The diagnoses (``icd10``) and procedures (``operated``) of the baskets' visits.
+
+        Neither table has a date, so this cuts all of history down before anything is grouped.
+        """
+        wanted = baskets.select(*self.scope, "vn").distinct()
+        found = union_all([self.diagnoses, self.procedures.withColumn("operated", F.lit(True))])
+        # Spark would split a semi join into one for each table, each with shuffles of its own.
+        return lookup_join(found, wanted, wanted.columns)
+
     def tested(self, in_cohort: Column | None = None) -> DataFrame:
         """The keys of the tested baskets. ``in_cohort`` overrides the test of a diagnosis row."""
-        visit = [*self.scope, "vn"]
-        qualifying = self.diagnoses.where(self.in_cohort() if in_cohort is None else in_cohort)
-        votes = union_all(
-            [
-                qualifying.select(*visit, F.lit(True).alias("eligible")),
-                self.procedures.select(*visit, F.lit(False).alias("eligible")),
-            ]
+        visit, qualifies = [*self.scope, "vn"], self.in_cohort() if in_cohort is None else in_cohort
+        in_period = self.lines.where(self.period.contains("vstdate"))
+        deciding = self.findings(in_period).where(qualifies | F.col("operated"))
+        eligible = deciding.groupBy(*visit).agg(_is_eligible(qualifies)).where("eligible")
+        return lookup_join(self.baskets(), eligible, visit, "left_semi")
+
+    def outcomes(self, with_contents: bool = False) -> DataFrame:
+        """The kept pairs with ``is_repeat``, and if asked the tested basket's ``contents``."""
+        visit, patient = [*self.scope, "vn"], [*self.scope, "hn"]
+        code_key = set_key(F.sort_array(F.collect_set("icd10"))).alias("code_key")
+        findings = self.findings(self.lines).groupBy(*visit)
+        visits = findings.agg(_is_eligible(self.in_cohort()), code_key)
+        key = [*self.scope, *BASKET_KEY, *(["contents"] if with_contents else [])]
+        digest = F.concat(set_key(F.col("contents")), "code_key").alias("digest")
+        described = lookup_join(basket_contents(self.lines, self.scope), visits, visit, "left")
+        baskets = materialize(described.select(*key, "eligible", digest))
+
+        day, in_period = [*patient, "vstdate"], self.period.contains("vstdate")
+        prior = latest_within(patient, "vstdate", "last", self.rules.lookback)
+        priors = (
+            baskets.groupBy(*day)
+            .agg(F.max(F.struct("vn", "digest")).alias("last"))
+            .select(*day, prior.alias("prior"))
+            .where(in_period & F.col("prior").isNotNull())
         )
-        eligible = votes.groupBy(*visit).agg(F.bool_and("eligible").alias("eligible"))
-        return lookup_join(self.baskets(), eligible.where("eligible"), visit, "left_semi")
+        pairs = lookup_join(baskets.where(in_period & F.col("eligible")), priors, day).select(
+            *key,
+            F.col("prior.last.vn").alias("prior_vn"),
+            F.col("prior.vstdate").alias("prior_date"),
+            equal_keys("digest", "prior.last.digest").alias("is_repeat"),
+        )
+        return one_pair_per_visit(pairs, self.scope)
 
     def with_prior(self, baskets: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``prior_vn`` and ``prior_date`` to baskets of the period."""
@@ -129,9 +163,14 @@ class RepeatSearch:
         codes = self.codes(paired_baskets(pairs, self.scope))
         return compare_pairs(pairs, self.contents(pairs), codes, self.scope)
 
-    def repeats(self) -> DataFrame:
+    def repeats(self, with_contents: bool = False) -> DataFrame:
         """The kept pairs that are repeats."""
-        return self.compare(self.pairs()).where("is_repeat")
+        return self.outcomes(with_contents).where("is_repeat")
+
+
+def _is_eligible(in_cohort: Column) -> Column:
+    """Over a visit's findings: whether it has a cohort diagnosis and no procedure."""
+    return (F.bool_or(in_cohort) & (F.count("operated") == 0)).alias("eligible")
 
 
 def one_pair_per_visit(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -165,7 +204,7 @@ def compare_pairs(
     keys = codes.withColumn("code_key", set_key(F.col("codes"))).drop("codes")
     details = lookup_join(contents, keys, [*scope, "vn"], "left")
     same_drugs = equal_and_filled(F.col("contents"), F.col("prior_contents"))
-    same_diagnoses = equal_and_filled(F.col("code_key"), F.col("prior_code_key"))
+    same_diagnoses = equal_keys("code_key", "prior_code_key")
     verdicts = {
         "same_drugs": same_drugs,
         "same_diagnoses": same_diagnoses,

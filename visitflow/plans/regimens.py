@@ -67,7 +67,7 @@ def top_repeated_regimens(
     """Find each month's drug combinations that are repeated for the most patients."""
     regimens = (
         RepeatSearch(open_tables(spark, source), period, rules)
-        .repeats()
+        .repeats(with_contents=True)
         .groupBy(_visit_month(), drugs_text(F.col("contents.icode")).alias("regimen"))
         .agg(F.count_distinct("hn").alias("patients"), F.count("*").alias("repeats"))
     )

@@ -46,9 +46,11 @@ def summarize_repeats(repeats: DataFrame, tables: Tables, period: Period) -> Dat
 
 
 def _report_records(repeats: DataFrame, spine: DataFrame) -> DataFrame:
-    patients = repeats.groupBy(*spine.columns).agg(F.count_distinct("hn").alias(REPEAT_COUNT))
+    # The spine's rows have no patient, so they count nothing but give every day its record.
     return (
-        fill_gaps(spine, patients)
+        union_all([repeats.select(*spine.columns, "hn").dropna(), spine])
+        .groupBy(*spine.columns)
+        .agg(F.count_distinct("hn").alias(REPEAT_COUNT))
         .withColumn("vstdate", F.col("vstdate").cast("string"))
         .withColumnRenamed("vstdate", "visit_date")
     )
@@ -64,7 +66,7 @@ def remed_summary(
     """Count the patients with a repeat on each of the last ``days`` days, newest first."""
     tables, period = open_tables(spark, source), Period.trailing(today, days)
     records = summarize_repeats(RepeatSearch(tables, period, rules).repeats(), tables, period)
-    return records.orderBy(F.desc("visit_date"))
+    return records.coalesce(1).sortWithinPartitions(F.desc("visit_date"))
 
 
 def remed_by_facility(
@@ -212,7 +214,7 @@ def repeat_audit_sample(
     """
     search = RepeatSearch(open_tables(spark, source), period, rules)
     month = F.trunc("vstdate", "month").alias("visit_month")
-    pairs = materialize(search.compare(search.pairs()).select("hn", "vn", month, "is_repeat"))
+    pairs = materialize(search.outcomes().select("hn", "vn", month, "is_repeat"))
     stratum = ["visit_month", "is_repeat"]
     sizes = pairs.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     return lookup_join(sample_per_group(pairs, stratum, ["hn", "vn"], size, seed), sizes, stratum)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.diagnoses import CODE_READINGS, any_code_matches
-from visitflow.functions.signatures import equal_and_filled, set_key
+from visitflow.functions.signatures import equal_and_filled, equal_keys, set_key
 from visitflow.operators.asof import greatest_per_day
 from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
@@ -73,14 +73,10 @@ def remed_criteria_funnel(
 
 def _screen_baskets(search: RepeatSearch) -> DataFrame:
     """Every basket of the period with its ``outcome``, which is null for the kept pairs."""
-    evidence = union_all(
-        [
-            search.diagnoses.select("vn", search.in_cohort().alias("in_cohort")),
-            search.procedures.select("vn", F.lit(True).alias("operated")),
-        ]
-    )
-    visits = evidence.groupBy("vn").agg(
-        F.bool_or("in_cohort").alias("in_cohort"), F.bool_or("operated").alias("operated")
+    visits = (
+        search.findings(search.baskets())
+        .groupBy("vn")
+        .agg(F.bool_or(search.in_cohort()).alias("in_cohort"), F.max("operated").alias("operated"))
     )
     paired_day = F.when(F.col("prior_date").isNotNull(), F.col("vstdate"))
     kept_day = F.max(paired_day).over(Window.partitionBy("hn", "vn"))
@@ -157,10 +153,7 @@ def remed_code_cleanup(
     keys = search.codes(paired_baskets(pairs)).select("vn", *cohort_keys)
     details = lookup_join(search.contents(pairs), keys, ["vn"])
 
-    same_codes = [
-        F.bool_or(equal_and_filled(F.col(name), F.col(f"prior_{name}"))).alias(name)
-        for name in CODE_READINGS
-    ]
+    same_codes = [F.bool_or(equal_keys(way, f"prior_{way}")).alias(way) for way in CODE_READINGS]
     counts = (
         attach_to_both(pairs, details)
         .where(equal_and_filled(F.col("contents"), F.col("prior_contents")))

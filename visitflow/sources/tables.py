@@ -59,7 +59,7 @@ class Tables:
 
     def home_facility(self) -> Column:
         """The code of the facility that owns the database: the smallest if several, or null."""
-        return self["opdconfig"].agg(F.min("hospitalcode")).scalar()
+        return self["opdconfig"].coalesce(1).agg(F.min("hospitalcode")).scalar()
 
     def facility(self) -> Column:
         """A row's facility as ``hoscode``: its ``hcode``, or the home facility if it has none."""
