@@ -5,33 +5,34 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.delivery.receipts import has_success_status
 from visitflow.operators.frames import union_all
 from visitflow.operators.intervals import filter_by_nearby_event, merge_spells
+from visitflow.operators.joins import lookup_join
 from visitflow.periods import moment_literal
-from visitflow.sinks.stored_table import Partitioning, StoredTable, by_hash, by_month
+from visitflow.sinks.stored_table import Partitioning, StoredTable, by_day
 from visitflow.streaming.job import Ledger, StreamJob
+from visitflow.workspace import materialize
 
 CODING_DEADLINE = timedelta(hours=24)
 # Long enough to span the night between two scheduled runs.
 OUTAGE_GAP = timedelta(hours=18)
 
 _CHANNEL = ("sender_id", "report_name")
-_OUTAGE_BUCKETS = 8
 
 
 class UncodedVisitsJob(StreamJob):
     """Keeps the visits that have no diagnosis loaded within a day of themselves.
 
     An alert is raised as soon as its visit arrives, and withdrawn when a diagnosis that was loaded
-    in time arrives, however much later. A batch rewrites the partitions whose alerts it changes, so
-    pass ``divide=by_day`` where a month has too many.
+    in time arrives, however much later. Alerts and diagnoses are divided by day. A batch reads the
+    days next to those of its own rows, and rewrites the days whose alerts it changes.
     """
 
-    def __init__(self, *args, divide: Callable[[str], Partitioning] = by_month, **kwargs) -> None:
+    def __init__(self, *args, divide: Callable[[str], Partitioning] = by_day, **kwargs) -> None:
         super().__init__(*args, **kwargs)
         self.partitioning = divide("loaded_at")
 
@@ -45,27 +46,25 @@ class UncodedVisitsJob(StreamJob):
         return union_all([visits, coded.select("vn", "loaded_at")])
 
     def apply(self, rows: DataFrame, batch: int | None) -> None:
-        is_visit, in_reach = F.col("visit_id").isNotNull(), _within_deadline_of(rows)
+        is_visit = F.col("visit_id").isNotNull()
         new_diagnoses = rows.where(~is_visit).select("vn", "loaded_at")
-        diagnoses = StoredTable(self.spark, f"{self.target}/diagnoses")
+        diagnoses = StoredTable(self.spark, f"{self.target}/diagnoses", (), self.partitioning)
         diagnoses.append(new_diagnoses, batch)
 
         visits = rows.where(is_visit).select("visit_id", self.tables.facility(), "vn", "loaded_at")
-        raised = _by_coding(visits, diagnoses.read().where(in_reach), coded=False).distinct()
+        raised = _by_coding(visits, diagnoses.read_near(_days_around(visits)), coded=False)
         withdrawn = None
         if self.table.exists():
-            withdrawn = _by_coding(self.table.read().where(in_reach), new_diagnoses, coded=True)
-        self.table.upsert(raised, remove=withdrawn)
+            alerts = self.table.read_near(_days_around(new_diagnoses))
+            withdrawn = _by_coding(alerts, new_diagnoses, coded=True)
+        self.table.upsert(raised.distinct(), remove=withdrawn)
 
 
-def _within_deadline_of(rows: DataFrame) -> Column:
-    """The times that the batch can affect, as a filter that lets scans skip all other files."""
-    earliest, latest = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if earliest is None:
-        return F.lit(False)
-    return F.col("loaded_at").between(
-        moment_literal(earliest) - CODING_DEADLINE, moment_literal(latest) + CODING_DEADLINE
-    )
+def _days_around(rows: DataFrame) -> DataFrame:
+    """The days that lie within the deadline of any row."""
+    moment = F.col("loaded_at")
+    days = F.sequence(F.to_date(moment - CODING_DEADLINE), F.to_date(moment + CODING_DEADLINE))
+    return rows.select(F.explode(days).alias("loaded_at"))
 
 
 def _by_coding(visits: DataFrame, diagnoses: DataFrame, coded: bool) -> DataFrame:
@@ -73,11 +72,15 @@ def _by_coding(visits: DataFrame, diagnoses: DataFrame, coded: bool) -> DataFram
 
 
 class OutagesJob(StreamJob):
-    """Merges new failures into the stored outages, so that a late one can unite two of them."""
+    """Merges new failures into the stored outages, so that a late one can unite two of them.
+
+    Outages are divided by the day on which they end. One that ended more than the gap before a
+    failure cannot meet it, so earlier days are not read, and only days that change are rewritten.
+    """
 
     @property
     def table(self) -> StoredTable:
-        key, partitioning = (*_CHANNEL, "started_at"), by_hash("sender_id", _OUTAGE_BUCKETS)
+        key, partitioning = (*_CHANNEL, "ended_at"), by_day("ended_at")
         return StoredTable(self.spark, f"{self.target}/outages", key, partitioning)
 
     def stream(self) -> DataFrame:
@@ -85,7 +88,7 @@ class OutagesJob(StreamJob):
         return failures.select("receipt_id", *_CHANNEL, "sent_at", "status_code")
 
     def apply(self, rows: DataFrame, batch: int | None) -> None:
-        ledger = Ledger(self.spark, f"{self.target}/counted_receipts", "receipt_id")
+        ledger = Ledger(self.spark, f"{self.target}/counted_receipts", "receipt_id", "sent_at")
         failures = ledger.unseen(rows)
         spells = failures.select(
             *_CHANNEL,
@@ -94,12 +97,21 @@ class OutagesJob(StreamJob):
             F.lit(1).alias("failures"),
             F.col("status_code").isNull().cast("int").alias("unreachable"),
         )
-        self.table.merge(spells, _unite, batch)
+        before = self._within_reach(spells)
+        spells = before.unionByName(spells)
+        after = materialize(merge_spells(spells, _CHANNEL, "started_at", "ended_at", OUTAGE_GAP))
+        self.table.upsert(after.subtract(before), before.subtract(after), batch)
         ledger.record(failures, batch)
 
-
-def _unite(stored: DataFrame, spells: DataFrame) -> DataFrame:
-    return merge_spells(stored.unionByName(spells), _CHANNEL, "started_at", "ended_at", OUTAGE_GAP)
+    def _within_reach(self, spells: DataFrame) -> DataFrame:
+        """The stored outages that the new spells might touch."""
+        first, last = spells.agg(F.min("started_at"), F.max("ended_at")).first()
+        if first is None or not self.table.exists():
+            return spells.limit(0)
+        stored = self.table.read_from((first - OUTAGE_GAP).date().isoformat())
+        begun = stored.where(F.col("started_at") <= moment_literal(last) + OUTAGE_GAP)
+        channels = spells.select(*_CHANNEL).distinct()
+        return materialize(lookup_join(begun, channels, _CHANNEL, "left_semi"))
 
 
 def stream_uncoded_visits(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

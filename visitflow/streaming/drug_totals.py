@@ -23,10 +23,10 @@ class DrugTotalsJob(StreamJob):
 
     def stream(self) -> DataFrame:
         tables = self.tables.replacing(opitemrece=self.arriving("opitemrece"))
-        return drug_lines(tables, ALL_DATES).select("line_id", *_KEY, "qty")
+        return drug_lines(tables, ALL_DATES).select("line_id", *_KEY, "qty", "loaded_at")
 
     def apply(self, rows: DataFrame, batch: int | None) -> None:
-        ledger = Ledger(self.spark, f"{self.target}/counted_lines", "line_id")
+        ledger = Ledger(self.spark, f"{self.target}/counted_lines", "line_id", "loaded_at")
         lines = ledger.unseen(rows)
         totals = lines.groupBy(*_KEY).agg(
             F.count("*").alias("line_count"), F.sum("qty").alias("total_qty")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitflow import files
 from visitflow.operators.joins import lookup_join
-from visitflow.sinks.stored_table import StoredTable
+from visitflow.periods import local_today
+from visitflow.sinks.stored_table import StoredTable, by_day
 from visitflow.sources.schemas import ddl
 from visitflow.sources.tables import open_tables
 from visitflow.workspace import materialize, new_folder, scratch_scope
@@ -26,7 +29,8 @@ class StreamJob(ABC):
     """Follows the Parquet files that arrive in ``<source>/<table>.parquet``.
 
     The checkpoint and all tables are kept under ``target``; a job given the same target again
-    resumes. ``files_per_batch`` bounds the work that a stop can waste.
+    resumes. ``files_per_batch`` bounds the work that a stop can waste. Jobs whose result ends with
+    the present day ask ``today`` each time; by default that is the clock in Bangkok.
     """
 
     output_mode = "append"
@@ -37,12 +41,14 @@ class StreamJob(ABC):
         source: str | os.PathLike,
         target: str | None = None,
         files_per_batch: int = 1000,
+        today: Callable[[], date] = local_today,
     ) -> None:
         self.spark = spark
         self.source = os.fspath(source)
         self.tables = open_tables(spark, source)
         self.target = target or new_folder(spark, "stream")
         self.files_per_batch = files_per_batch
+        self.today = today
 
     @property
     @abstractmethod
@@ -104,24 +110,24 @@ class StreamJob(ABC):
 class Ledger:
     """The ids of all rows that a job has counted, so that a copy is known however late it comes.
 
-    The ids lie in Parquet, not in executor state that would grow without end. Record them only
+    The ids lie in Parquet, not in executor state that would grow without end. They are divided by
+    the day of a ``moment`` that copies share, so a batch reads only its own days. Record them only
     after the rows have been counted: a replay in between then finds the same rows new.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_column: str) -> None:
-        self.ids = StoredTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, id_column: str, moment: str) -> None:
+        self.ids = StoredTable(spark, path, partitioning=by_day(moment))
         self.id_column = id_column
+        self.moment = moment
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows whose id is not recorded."""
         fresh = rows.distinct()
         if self.ids.exists():
-            # Ids grow with time, so the batch's range lets the scan skip most of the ledger.
-            low, high = rows.agg(F.min(self.id_column), F.max(self.id_column)).first()
-            nearby = self.ids.read().where(F.col(self.id_column).between(low, high))
+            nearby = self.ids.read_near(rows).select(self.id_column)
             fresh = lookup_join(fresh, nearby, [self.id_column], "left_anti")
         return materialize(fresh)
 
     def record(self, rows: DataFrame, batch: int | None) -> None:
-        ids = rows.select(self.id_column).sortWithinPartitions(self.id_column)
-        self.ids.append(ids, batch)
+        day = F.to_date(self.moment).alias(self.moment)
+        self.ids.append(rows.select(self.id_column, day), batch)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
-from visitflow.periods import ANALYSIS_DAY, Period
+from visitflow.periods import Period, analysis_day
 from visitflow.plans.baskets import drug_lines
 from visitflow.plans.pairing import STANDARD_RULES, RepeatRules, RepeatSearch
 from visitflow.plans.repeats import summarize_repeats
-from visitflow.sinks.stored_table import StoredTable, report_table
+from visitflow.sinks.stored_table import StoredTable, by_both, by_hash, by_month, report_table
 from visitflow.sources.schemas import REPORT_COLUMNS
-from visitflow.sources.tables import Tables
 from visitflow.streaming.job import StreamJob
 from visitflow.workspace import materialize
 
@@ -30,18 +26,21 @@ class RemedJob(StreamJob):
     One late row can make or undo a repeat up to a whole look-back later, so counts cannot simply be
     added to. The job keeps the rows that have arrived and each patient's repeat days instead.
     ``today`` is asked at every batch; when it has moved on, all patients are restated once.
+
+    Lines are divided by month and into ``buckets`` by patient, and repeat days by patient. What is
+    known of a visit number (diagnoses, procedures, whose it is) is divided by that number. A batch
+    reads only the buckets of its patients and their visits, and only the months within reach.
     """
 
     def __init__(
-        self,
-        *args,
-        today: Callable[[], date] = lambda: ANALYSIS_DAY,
-        rules: RepeatRules = STANDARD_RULES,
-        **kwargs,
+        self, *args, rules: RepeatRules = STANDARD_RULES, buckets: int = 32, **kwargs
     ) -> None:
         super().__init__(*args, **kwargs)
-        self.today = today
         self.rules = rules
+        self.by_patient = by_hash("hn", buckets)
+        by_line, by_visit = by_both(by_month("vstdate"), self.by_patient), by_hash("vn", buckets)
+        self.lines = StoredTable(self.spark, f"{self.target}/lines", partitioning=by_line)
+        self.visits = StoredTable(self.spark, f"{self.target}/visits", partitioning=by_visit)
 
     @property
     def table(self) -> StoredTable:
@@ -61,40 +60,42 @@ class RemedJob(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int | None) -> None:
-        so_far, period = self._keep(rows, batch), Period.trailing(self.today())
-
-        def find_repeat_days(lines: DataFrame) -> DataFrame:
-            search = RepeatSearch(so_far.replacing(opitemrece=lines), period, self.rules)
-            return search.repeats().select("hn", "vstdate").distinct()
-
-        repeat_days = StoredTable(self.spark, f"{self.target}/repeat_days/{period.last}")
+        self.lines.append(_rows_of(rows, _LINES), batch)
+        facts = rows.select("table_name", "vn", "hn", "icd10").dropna(subset="vn").distinct()
+        self.visits.append(facts, batch)
+
+        period = Period.trailing(self.today())
+        reach = period.extended_back(self.rules.lookback.max_gap)
+        path = f"{self.target}/repeat_days/{period.last}"
+        repeat_days = StoredTable(self.spark, path, ["hn"], self.by_patient)
         if repeat_days.exists():
-            patients = materialize(_patients_concerned(rows, so_far[_LINES]))
-            their_lines = materialize(lookup_join(so_far[_LINES], patients, ["hn"], "left_semi"))
-            others = lookup_join(repeat_days.read(), patients, ["hn"], "left_anti")
-            repeat_days.replace(others.unionByName(find_repeat_days(their_lines)))
+            patients = materialize(self._patients_concerned(rows))
+            months = F.array_distinct(F.transform(reach.days(), lambda day: F.trunc(day, "month")))
+            nearby = self.lines.read_near(patients.withColumn("vstdate", F.explode(months)))
+            lines = materialize(lookup_join(nearby, patients, ["hn"], "left_semi"))
+            found = self._repeat_days(lines, self.visits.read_near(lines), period)
+            repeat_days.upsert(found, remove=patients)
         else:
-            repeat_days.replace(find_repeat_days(so_far[_LINES]))
+            lines = self.lines.read_from(f"{reach.first:%Y-%m}")
+            repeat_days.replace(self._repeat_days(lines, self.visits.read(), period))
         self.table.upsert(summarize_repeats(repeat_days.read(), self.tables, period))
 
-    def _keep(self, rows: DataFrame, batch: int | None) -> Tables:
-        """Store the batch's rows, and give the tables as they have arrived so far."""
-        kept = {}
-        for name in _STREAMED:
-            log = StoredTable(self.spark, f"{self.target}/{name}")
-            log.append(rows.where(F.col("table_name") == name).select(*REPORT_COLUMNS[name]), batch)
-            kept[name] = log.read()
-        return self.tables.replacing(**kept)
+    def _patients_concerned(self, rows: DataFrame) -> DataFrame:
+        """Those with a new line, or with a line on a visit that got a diagnosis or procedure."""
+        recoded = rows.where(F.col("table_name") != _LINES).select("vn").dropna().distinct()
+        theirs = lookup_join(self.visits.read_near(recoded), recoded, ["vn"], "left_semi")
+        return union_all([rows.select("hn"), theirs.select("hn")]).dropna().distinct()
+
+    def _repeat_days(self, lines: DataFrame, facts: DataFrame, period: Period) -> DataFrame:
+        frames = {name: lines if name == _LINES else _rows_of(facts, name) for name in _STREAMED}
+        search = RepeatSearch(self.tables.replacing(**frames), period, self.rules)
+        return search.repeats().select("hn", "vstdate").distinct()
 
 
-def _patients_concerned(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """The patients with a new line, or with a line on a visit that got a diagnosis or procedure."""
-    is_line = F.col("table_name") == _LINES
-    visits = rows.where(~is_line).select("vn").dropna().distinct()
-    recoded = lookup_join(lines, visits, ["vn"], "left_semi")
-    return union_all([rows.where(is_line).select("hn"), recoded.select("hn")]).distinct()
+def _rows_of(rows: DataFrame, table: str) -> DataFrame:
+    return rows.where(F.col("table_name") == table).select(*REPORT_COLUMNS[table])
 
 
 def stream_remed_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the 15-day repeat-medication counts up to date with all rows that have arrived."""
-    return RemedJob(spark, source, target).catch_up()
+    return RemedJob(spark, source, target, today=analysis_day).catch_up()

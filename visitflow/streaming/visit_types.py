@@ -10,23 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitflow.operators.joins import lookup_join
 from visitflow.operators.keyed import sum_by_key
-from visitflow.periods import REPORTED_PERIOD, Period
+from visitflow.periods import REPORTED_PERIOD, REPORTING_START, Period, analysis_day
 from visitflow.plans.visit_types import dated_visits, tally_visit_types
 from visitflow.reports import REPORT_KEY, VISIT_TYPE
 from visitflow.session import changed_settings
-from visitflow.sinks.stored_table import StoredTable, report_table
+from visitflow.sinks.stored_table import StoredTable, by_range, report_table
 from visitflow.streaming.job import StreamJob
 from visitflow.warehouse.visits import EDITABLE, apply_edits, deciding_edits
 from visitflow.workspace import materialize
 
-_STATE_PARTITIONS = 8
 _starting = Lock()
 
 
 class _CountsJob(StreamJob):
-    """A job whose table is the visit-type report. Leave the period's end open to run for good."""
+    """A job whose result is the visit-type report through today.
 
-    def __init__(self, *args, period: Period = REPORTED_PERIOD, **kwargs) -> None:
+    Visits dated later are counted too, and their rows of the table show once their day has come.
+    """
+
+    def __init__(self, *args, period: Period = Period(REPORTING_START), **kwargs) -> None:
         super().__init__(*args, **kwargs)
         self.period = period
 
@@ -35,7 +37,8 @@ class _CountsJob(StreamJob):
         return report_table(self.spark, f"{self.target}/counts")
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*VISIT_TYPE.columns)
+        due = F.col("visit_date") <= self.today().isoformat()
+        return self.table.read().where(due).select(*VISIT_TYPE.columns)
 
     def tally(self, weighted_visits: DataFrame) -> DataFrame:
         counts = tally_visit_types(dated_visits(weighted_visits, self.period), self.tables)
@@ -47,13 +50,17 @@ class VisitCountsJob(_CountsJob):
 
     output_mode = "update"
 
+    def __init__(self, *args, state_partitions: int = 8, **kwargs) -> None:
+        super().__init__(*args, **kwargs)
+        self.state_partitions = state_partitions
+
     def stream(self) -> DataFrame:
         return self.tally(self.arriving("ovst").withColumn("weight", F.lit(1)))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         # Tasks aggregate before the shuffle and the state is small, but every partition of it costs
         # a commit per batch. A stream keeps the number of partitions that it was started with.
-        few = {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}
+        few = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
         with _starting, changed_settings(self.spark, few):
             return super().start(every)
 
@@ -64,31 +71,40 @@ class VisitCountsJob(_CountsJob):
 class EditedCountsJob(_CountsJob):
     """Starts from the unedited visits; an edit takes a visit's old state back and adds its new.
 
-    The visits themselves must stay as they are for as long as the target is in use.
+    The visits are copied once, when the job first runs. They and their edits are divided into at
+    most ``folders`` ranges of ``ids_per_folder`` visit ids, and a batch reads only those it edits.
     """
 
+    def __init__(self, *args, ids_per_folder: int = 8192, folders: int = 4096, **kwargs) -> None:
+        super().__init__(*args, **kwargs)
+        by_id = by_range("visit_id", ids_per_folder, folders)
+        self.visits = StoredTable(self.spark, f"{self.target}/visits", partitioning=by_id)
+        self.edits = StoredTable(self.spark, f"{self.target}/edits", partitioning=by_id)
+
     def stream(self) -> DataFrame:
         return self.arriving("ovst_edits")
 
     def apply(self, rows: DataFrame, batch: int | None) -> None:
-        visits, log = self.tables["ovst"], StoredTable(self.spark, f"{self.target}/edits")
         if not self.table.exists():
-            self.table.replace(self.tally(visits.withColumn("weight", F.lit(1))))
+            self.visits.replace(self.tables["ovst"].groupBy("visit_id", *EDITABLE).count())
+            self.table.replace(self.tally(self.visits.read().withColumnRenamed("count", "weight")))
 
         arrived = materialize(deciding_edits(rows))
 
-        def of_edited_visits(frame: DataFrame) -> DataFrame:
-            return lookup_join(frame, arrived.select("visit_id"), ["visit_id"], "left_semi")
+        def of_edited_visits(table: StoredTable) -> DataFrame:
+            ids = arrived.select("visit_id")
+            return lookup_join(table.read_near(ids), ids, ["visit_id"], "left_semi")
 
-        originals = of_edited_visits(visits).groupBy("visit_id", *EDITABLE).count()
-        before = deciding_edits(of_edited_visits(log.read()) if log.exists() else arrived.limit(0))
+        originals = materialize(of_edited_visits(self.visits))
+        earlier = of_edited_visits(self.edits) if self.edits.exists() else arrived.limit(0)
+        before = deciding_edits(earlier)
         after = deciding_edits(before.unionByName(arrived))
         taken_back = apply_edits(originals, before).withColumn("weight", -F.col("count"))
         added = apply_edits(originals, after).withColumn("weight", F.col("count"))
 
-        # The log comes last: a replay after a stop in between must find the same earlier edits.
+        # The edits come last: a replay after a stop in between must find the same earlier ones.
         self.table.merge(self.tally(taken_back.unionByName(added)), _add_changes, batch)
-        log.append(arrived, batch)
+        self.edits.append(arrived, batch)
 
 
 def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -99,11 +115,13 @@ def stream_visit_type_counts(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Bring the daily visit-type counts up to date with all visits that have arrived."""
-    return VisitCountsJob(spark, source, target).catch_up()
+    job = VisitCountsJob(spark, source, target, period=REPORTED_PERIOD, today=analysis_day)
+    return job.catch_up()
 
 
 def stream_edited_visit_counts(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Bring the daily visit-type counts up to date with all corrections and cancellations."""
-    return EditedCountsJob(spark, source, target).catch_up()
+    job = EditedCountsJob(spark, source, target, period=REPORTED_PERIOD, today=analysis_day)
+    return job.catch_up()
