@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
 
-from tests.building import HOME, TODAY
+from tests.building import HOME, TODAY, frame
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, run_sql
 from visitflow.delivery.federated import gather_report, server_sql, sync_from_databases
+from visitflow.delivery.records import InvalidRecords
 from visitflow.delivery.rehearsals import rehearse
 from visitflow.plans.repeats import remed_summary
 from visitflow.plans.repeats_sql import REMED_SUMMARY
@@ -21,6 +23,8 @@ from visitflow.sources.databases import Database
 from visitflow.sources.extract import column_profile, extract_tables
 from visitflow.sources.extract_sql import COLUMN_PROFILE
 from visitflow.sources.schemas import REPORT_COLUMNS
+from visitflow.sources.scripts import plan_script
+from visitflow.sources.statements import run_statements
 from visitflow.sources.tables import open_tables
 
 LOGIN = {"host": "db.invalid", "user": "reader", "password": "made-up", "name": "records"}
@@ -159,3 +163,69 @@ def test_a_server_runs_the_setup_before_a_callers_own_query(spark, database):
     ]
     checked = gather_report(spark, [database], REMED, TODAY, statements)
     assert as_tuples(checked.valid_records()) == [("SYS", "some day", 0)]
+
+
+@pytest.mark.parametrize("hot", [{}, {TODAY: 3000}, {None: 3000}])
+def test_day_shares_are_even_despite_mistyped_years_and_cover_every_row_once(spark, hot):
+    rows_by_day = {TODAY - timedelta(ago): 10 + ago % 7 * 5 for ago in range(250)}
+    rows_by_day |= {date(2005, 1, 1): 2, date(2062, 1, 1): 1, None: 9} | hot
+    days = [day for day, rows in rows_by_day.items() for _ in range(rows)]
+    lines = frame(spark, [(str(vn), day) for vn, day in enumerate(days)], "vn string, vstdate date")
+    shares = Database.server(**LOGIN).day_shares(rows_by_day, hashable=True)
+    met = as_tuples(lines.selectExpr(*(f"coalesce({share}, false)" for share in shares)))
+    assert len(shares) == 8 and {sum(row) for row in met} == {1}
+    assert max(map(sum, zip(*met))) <= 2 * len(days) / 8
+
+
+def test_an_empty_table_has_one_day_share():
+    assert Database.server(**LOGIN).day_shares({}) == ["1 = 1"]
+
+
+def test_the_mysql_form_states_the_repeat_report(spark, awkward):
+    # Spark SQL shares MySQL's REGEXP operator, and its treatment of a closing line feed.
+    rows = run_statements(open_tables(spark, awkward), [server_sql(REMED, "mysql", TODAY)])
+    as_text = rows.withColumn("visit_date", rows["visit_date"].cast("string"))
+    assert_matches_sql(as_text, awkward, REMED_SUMMARY)
+
+
+def test_the_last_result_set_wins_and_closing_statements_run_after_it(spark, originals):
+    codes = frame(spark, [("A", "some day")], "hoscode string, visit_date string")
+    database = derby_database(spark, {"staged": codes, "opdconfig": originals["opdconfig"]})
+    statements = ["SELECT * FROM staged -- the report", "DROP TABLE staged;"]
+    checked = gather_report(spark, [database], REMED, TODAY, statements)
+    assert as_tuples(checked.valid_records()) == [("A", "some day", 0)]
+    with pytest.raises(Exception, match="STAGED"):
+        database.read_query(spark, statements[0])
+
+
+def test_temporary_tables_become_part_of_the_query(empty):
+    script = plan_script(
+        [
+            "SET NAMES utf8",
+            "CREATE TEMPORARY TABLE home AS SELECT hospitalcode FROM opdconfig;",
+            "SELECT count(*) FROM home",
+            "create temp view twice as (select * from home union all select * from home)",
+            "WITH counted AS (SELECT min(hospitalcode), count(*) FROM twice) SELECT * FROM counted",
+            "DROP TEMPORARY TABLE home",
+        ]
+    )
+    assert (script.setup, script.closing) == (("SET NAMES utf8",), ())
+    assert as_tuples(run_sql(empty, script.query)) == [(HOME, 2)]
+
+
+@pytest.mark.parametrize(
+    "setup",
+    [
+        ["CREATE TEMPORARY TABLE steps (n INT)", "INSERT INTO steps VALUES (1)"],
+        ["CREATE TEMPORARY TABLE steps AS SELECT 1 AS n", "UPDATE steps SET n = 2"],
+        ["CREATE TABLE steps AS SELECT 1 AS n"],
+    ],
+)
+def test_setup_that_cannot_work_is_refused_with_the_reason(setup):
+    with pytest.raises(ValueError, match="steps would not exist"):
+        plan_script([*setup, "SELECT * FROM steps"])
+
+
+def test_a_key_from_two_databases_fails_before_anything_is_sent(spark, database):
+    with pytest.raises(InvalidRecords, match="several databases report"):
+        sync_from_databases(spark, [database, database], VISIT_TYPE, TODAY, destination=None)

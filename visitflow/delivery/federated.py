@@ -11,18 +11,22 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from visitflow.delivery.publishing import Delivery, publish
-from visitflow.delivery.records import CheckedRecords, check_records
+from visitflow.delivery.records import CheckedRecords, InvalidRecords, check_records, normalize
 from visitflow.functions.diagnoses import CHRONIC
 from visitflow.operators.frames import union_all
 from visitflow.periods import REPORTING_START, STANDARD_LOOKBACK, Period
-from visitflow.reports import COUNTED_CODES, REPEAT_COUNT, VISIT_TYPE, Report
+from visitflow.reports import COUNTED_CODES, REPEAT_COUNT, REPORT_KEY, VISIT_TYPE, Report
 from visitflow.sinks.endpoints import DEFAULT_TIMEOUT, Endpoint
 from visitflow.sources.databases import Database
+from visitflow.sources.scripts import plan_script
+from visitflow.workspace import materialize
 
 _HOME_FACILITY = "(SELECT MIN(hospitalcode) FROM opdconfig)"
-_MATCH_OPERATORS = {"mysql": "REGEXP", "postgresql": "~"}
+# In MySQL, $ would also match before a closing line feed.
+_MATCHES_COHORT = {"mysql": f"REGEXP '(?s)^({CHRONIC})(?!.)'", "postgresql": f"~ '^({CHRONIC})$'"}
 
 
 def gather_report(
@@ -34,17 +38,30 @@ def gather_report(
 ) -> CheckedRecords:
     """Have every server compute the report, all at once, and check their rows together.
 
-    Given ``statements`` in the servers' own dialect, the last is the report and the others run
-    before it on the same connection. No facility may be reported by two databases, because the
-    receiver would keep only one of its rows.
+    Given ``statements`` in the servers' own dialect, the last that yields a result set is the
+    report; see :func:`plan_script`. A facility and day that two databases report is an error,
+    because the receiver would keep only one of the rows.
     """
     if not databases:
         raise ValueError("there is no database to ask")
-    results = []
-    for database in databases:
-        *setup, query = statements or [server_sql(report, database.dialect, today)]
-        results.append(database.read_query(spark, query, setup))
-    return check_records(union_all(results), report)
+    scripts = [
+        plan_script(statements or [server_sql(report, database.dialect, today)])
+        for database in databases
+    ]
+    results = (
+        database.read_query(spark, script.query, script.setup).withColumn("_site", F.lit(site))
+        for site, (database, script) in enumerate(zip(databases, scripts))
+    )
+    rows = materialize(union_all(results))
+    for database, script in zip(databases, scripts):
+        if script.closing:
+            database.execute(spark, script.closing)
+
+    by_key = normalize(rows, report, "_site").where("problem IS NULL").groupBy(*REPORT_KEY)
+    shared = by_key.agg((F.min("_site") < F.max("_site")).alias("shared")).where("shared").first()
+    if shared:
+        raise InvalidRecords(f"several databases report {shared.hoscode} on {shared.visit_date}")
+    return check_records(rows, report)
 
 
 def sync_from_databases(
@@ -64,9 +81,9 @@ def server_sql(report: Report, dialect: str, today: date) -> str:
     """The query with which a server of the given dialect computes a report."""
     if report.name == VISIT_TYPE.name:
         return _visit_type_sql(Period(REPORTING_START, today))
-    if dialect not in _MATCH_OPERATORS:
+    if dialect not in _MATCHES_COHORT:
         raise ValueError(f"the {report.name} report cannot be computed in the {dialect} dialect")
-    return _remed_sql(Period.trailing(today), _MATCH_OPERATORS[dialect])
+    return _remed_sql(Period.trailing(today), _MATCHES_COHORT[dialect])
 
 
 def _same(left: str, right: str) -> str:
@@ -93,7 +110,7 @@ def _visit_type_sql(period: Period) -> str:
     """
 
 
-def _remed_sql(period: Period, matches: str) -> str:
+def _remed_sql(period: Period, matches_cohort: str) -> str:
     """Two baskets are equal if every drug total and every code occurs on both sides of the pair.
 
     Stated that way, nothing is concatenated, so no server can cut a long signature short.
@@ -120,7 +137,7 @@ def _remed_sql(period: Period, matches: str) -> str:
              AND d.vstdate >= t.vstdate - INTERVAL '{gaps.max_gap}' DAY
              AND d.vstdate <= t.vstdate - INTERVAL '{gaps.min_gap}' DAY
             WHERE t.vstdate >= DATE '{period.first}'
-              AND t.vn IN (SELECT vn FROM ovstdiag WHERE icd10 {matches} '^({CHRONIC})$')
+              AND t.vn IN (SELECT vn FROM ovstdiag WHERE icd10 {matches_cohort})
               AND NOT EXISTS (SELECT * FROM doctor_operation o WHERE o.vn = t.vn)
             GROUP BY t.hn, t.vn
         ),
@@ -148,7 +165,7 @@ def _remed_sql(period: Period, matches: str) -> str:
             GROUP BY hn, vn, vstdate
             HAVING MIN(on_sides) = 2 AND MAX(is_drug) = 1
         )
-        SELECT {_HOME_FACILITY} AS hoscode, calendar.visit_date,
-               (SELECT COUNT(*) FROM repeats WHERE vstdate = calendar.visit_date) AS {REPEAT_COUNT}
-        FROM ({days}) calendar
+        SELECT {_HOME_FACILITY} AS hoscode, calendar.visit_date, COUNT(hn) AS {REPEAT_COUNT}
+        FROM ({days}) calendar LEFT JOIN repeats ON vstdate = calendar.visit_date
+        GROUP BY calendar.visit_date
     """

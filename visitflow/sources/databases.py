@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import accumulate, pairwise
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -70,24 +74,36 @@ class Database:
         """All rows of a table in its declared schema.
 
         A clinical table is read over several connections: by ranges of its row id, else by ranges
-        of its date, else by a hash of the visit number. Rows with a null there are read too.
+        of days that hold equally many rows, else by a hash of the visit number. Rows with a null
+        there are read too.
         """
         rows = self._reader(spark).option("dbtable", table).load()
         if table in ROW_IDS and self.connections > 1:
-            present = {name.lower(): name for name in rows.columns}
-            if column := present.get(ROW_IDS[table]) or present.get("vstdate"):
-                rows = self._read_ranges(spark, table, column)
-            elif self.dialect in _VISIT_HASHES:
+            present = {name.lower(): (name, kind) for name, kind in rows.dtypes}
+            hashable = "vn" in present and self.dialect in _VISIT_HASHES
+            if ROW_IDS[table] in present:
+                rows = self._read_ranges(spark, table, present[ROW_IDS[table]][0])
+            elif "vstdate" in present:
+                day = "CAST(vstdate AS DATE)"
+                tally = f"SELECT {day} AS visit_day, COUNT(*) AS n FROM {table} GROUP BY {day}"
+                rows_by_day = dict(self.read_query(spark, tally).collect())
+                shares = self.day_shares(rows_by_day, present["vstdate"][1] != "date", hashable)
+                rows = self._reader(spark).jdbc(self.url, table, predicates=shares)
+            elif hashable:
                 rows = self._reader(spark).jdbc(self.url, table, predicates=self.visit_shares())
         return conform(rows, table)
 
+    def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Run statements for their effect alone, on a connection of their own."""
+        self.read_query(spark, "SELECT COUNT(*) AS n FROM opdconfig", statements).collect()
+
     def read_query(self, spark: SparkSession, query: str, setup: Sequence[str] = ()) -> DataFrame:
         """The result of a query that the server runs itself, after the ``setup`` statements.
 
         Spark asks for the result's columns without the setup, so that may set variables and
         options, but not create tables that the query reads.
         """
-        reader = self._reader(spark).option("query", query.strip().removesuffix(";"))
+        reader = self._reader(spark).option("dbtable", f"({query.strip().removesuffix(';')}\n) q")
         if setup:
             script = ";\n".join(statement.strip().removesuffix(";") for statement in setup)
             reader = reader.option("sessionInitStatement", script)
@@ -95,10 +111,36 @@ class Database:
                 reader = reader.option("allowMultiQueries", "true")
         return reader.load()
 
-    def visit_shares(self) -> list[str]:
-        """One SQL condition per connection, such that every row meets exactly one."""
-        share = f"COALESCE(MOD({_VISIT_HASHES[self.dialect]}, {self.connections}), 0)"
-        return [f"{share} = {number}" for number in range(self.connections)]
+    def visit_shares(self, shares: int | None = None) -> list[str]:
+        """SQL conditions, by default one per connection, such that every row meets exactly one."""
+        shares = shares or self.connections
+        share = f"COALESCE(MOD({_VISIT_HASHES[self.dialect]}, {shares}), 0)"
+        return [f"{share} = {number}" for number in range(shares)]
+
+    def day_shares(
+        self, rows_by_day: Mapping[date | None, int], timed: bool = False, hashable: bool = False
+    ) -> list[str]:
+        """The same by ranges of ``vstdate``, cut where the rows are, whatever years are mistyped.
+
+        Undated rows count as the earliest. A day that fills several shares is divided by visit
+        number if that is ``hashable``. ``timed`` says that the column has a time of day.
+        """
+        days = sorted(rows_by_day, key=lambda day: (day is not None, day)) or [None]
+        upto = list(accumulate(rows_by_day.get(day, 0) for day in days))
+        marks = (upto[-1] * share / self.connections for share in range(self.connections))
+        shares_from = Counter(days[bisect_right(upto, mark, hi=len(days) - 1)] for mark in marks)
+        cuts = [f"'{day} 00:00:00'" if timed else f"'{day}'" for day in list(shares_from)[1:]]
+        conditions = []
+        for (low, high), shares in zip(pairwise([None, *cuts, None]), shares_from.values()):
+            if low:
+                within = f"vstdate >= {low}" + (f" AND vstdate < {high}" if high else "")
+            else:
+                within = f"(vstdate IS NULL OR vstdate < {high})" if high else "1 = 1"
+            if hashable and shares > 1:
+                conditions += [f"{within} AND {part}" for part in self.visit_shares(shares)]
+            else:
+                conditions.append(within)
+        return conditions
 
     def _read_ranges(self, spark: SparkSession, table: str, column: str) -> DataFrame:
         extremes = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
