@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import date
 
 import pytest
 
-from tests.building import HOME
+from tests.building import HOME, write_tables
 from tests.comparing import assert_matches_sql
+from tests.test_databases import derby_database
 from visitflow.cli import PASSWORD_VARIABLE, main
 from visitflow.plans.visit_types_sql import VISIT_TYPE_DAILY
 from visitflow.reports import REPEAT_COUNT
+from visitflow.sinks.endpoints import FixedEndpoint, Reply
 from visitflow.sinks.stored_table import StoredTable
+from visitflow.sources.tables import open_tables
 from visitflow.streaming.streaming_sql import DELIVERY_OUTAGES
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -76,3 +80,50 @@ def test_mistakes_are_explained(empty, monkeypatch):
         main(["run", "nothing", "--source", empty])
     with pytest.raises(SystemExit, match="takes no --target"):
         main(["run", "typed_visits", "--source", empty, "--target", "anywhere"])
+
+
+def printed_records(capsys, *arguments: str) -> list[dict]:
+    assert main(["sync", "--dry-run", *arguments]) == 0
+    return json.loads(capsys.readouterr().out)
+
+
+def test_today_is_that_of_the_time_zone(empty, capsys):
+    # These two zones are always a whole day apart.
+    west, east = (
+        printed_records(capsys, "--source", empty, "--report", "remed", "--time-zone", zone)[0]
+        for zone in ("Pacific/Honolulu", "Pacific/Kiritimati")
+    )
+    assert date.fromisoformat(east["visit_date"]) > date.fromisoformat(west["visit_date"])
+
+
+def test_repeats_can_be_reported_per_facility(tmp_path, capsys):
+    source = write_tables(tmp_path, hospital=[{"hospcode": "10001"}, {"hospcode": "10002"}])
+    records = printed_records(capsys, "--source", source, "--report", "remed", "--per-facility")
+    assert [record["hoscode"] for record in records] == ["10001"] * 15 + ["10002"] * 15
+
+
+def test_a_refused_repeat_report_fails_only_if_strict(empty, monkeypatch):
+    refusing = FixedEndpoint(Reply(400, ""))
+    monkeypatch.setattr("visitflow.delivery.sync.as_endpoint", lambda destination: refusing)
+    command = ["sync", "--source", empty, "--report", "remed"]
+    assert (main(command), main([*command, "--strict"])) == (0, 1)
+
+
+def test_the_database_can_compute_the_report(spark, awkward, monkeypatch, capsys):
+    tables = open_tables(spark, awkward)
+    database = derby_database(spark, {n: tables[n] for n in ("ovst", "ovstist", "opdconfig")})
+    monkeypatch.setattr("visitflow.cli.Database.server", lambda *_, **login: database)
+    report = ["--report", "visit_type", "--today", "2026-05-02"]
+    in_database = printed_records(capsys, "--db-host", "db.invalid", "--in-database", *report)
+    assert in_database == printed_records(capsys, "--source", awkward, *report)
+
+
+def test_the_folders_of_a_table_can_be_handed_to_other_tools(spark, empty, tmp_path, capsys):
+    def folders(*flags: str) -> list[str]:
+        main(["folders", f"{tmp_path}/remed", *flags])
+        return capsys.readouterr().out.splitlines()
+
+    assert main(["refresh", "--source", empty, "--target", str(tmp_path)]) == 0
+    first = folders()
+    assert main(["refresh", "--source", empty, "--target", str(tmp_path)]) == 0
+    assert spark.read.parquet(*folders()).count() == 15 and folders("--superseded") == first

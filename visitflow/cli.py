@@ -9,8 +9,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
-from zoneinfo import ZoneInfo
 
 from visitflow.catalog import find_queries
 from visitflow.delivery.batches import BatchCourier
@@ -18,13 +18,15 @@ from visitflow.delivery.federated import gather_report
 from visitflow.delivery.publishing import publish
 from visitflow.delivery.records import CheckedRecords, check_records
 from visitflow.delivery.sync import compute_report, run_jobs
-from visitflow.periods import REPORTING_START, TIME_ZONE, Period
+from visitflow.periods import REPORTING_START, TIME_ZONE, Period, local_now, local_today
 from visitflow.receiver.monitoring import corrections
 from visitflow.reports import REPORTS, VISIT_TYPE, Report
 from visitflow.session import build_session
 from visitflow.sinks.endpoints import DEFAULT_TIMEOUT
+from visitflow.sinks.stored_table import StoredTable
 from visitflow.sources.databases import Database
 from visitflow.sources.extract import extract_tables
+from visitflow.sources.pooling import Pool, read_extracts
 from visitflow.sources.statements import run_statements
 from visitflow.sources.tables import Source, open_tables
 from visitflow.streaming.alerts import OutagesJob, UncodedVisitsJob
@@ -32,6 +34,7 @@ from visitflow.streaming.drug_totals import DrugTotalsJob
 from visitflow.streaming.receiver import ReceiverJob
 from visitflow.streaming.repeats import RemedJob
 from visitflow.streaming.visit_types import EditedCountsJob, VisitCountsJob
+from visitflow.warehouse.scheduled import refresh_reports
 from visitflow.warehouse.summaries import refresh_report, remed_history_backfill
 
 PASSWORD_VARIABLE = "VISITFLOW_DB_PASSWORD"
@@ -68,7 +71,8 @@ def _sync(options: Namespace) -> int:
         raise SystemExit("--sql-file needs --report, to say which report it replaces")
     if options.in_database and options.source:
         raise SystemExit("--in-database needs a database as the source")
-    spark, source, today = build_session(), _source(options), options.today or _now(options).date()
+    spark, source = build_session(), _source(options)
+    today = options.today or local_today(options.time_zone)
 
     def compute(report: Report) -> CheckedRecords:
         if options.in_database:
@@ -89,7 +93,7 @@ def _sync(options: Namespace) -> int:
 def _resend(options: Namespace) -> None:
     """Post only the visit-type records that the receiver lacks or has wrong."""
     tables = open_tables(build_session(), _source(options))
-    period = Period(REPORTING_START, options.today or _now(options).date())
+    period = Period(REPORTING_START, options.today or local_today(options.time_zone))
     publish(check_records(corrections(tables, period), VISIT_TYPE), options.url, options.timeout)
 
 
@@ -101,10 +105,33 @@ def _batches(options: Namespace) -> None:
     courier.deliver(handed_in, options.url, options.timeout, options.connections)
 
 
-def _refresh(options: Namespace) -> None:
-    """Restate a stored report table from the rows that have arrived."""
-    report, run_at = _REPORTS[options.report], options.at or _now(options)
-    refresh_report(build_session(), _source(options), report, run_at, options.target)
+def _refresh(options: Namespace) -> int:
+    """Restate both stored reports as of now, or one of them as of any time."""
+    spark, source = build_session(), _source(options)
+    if not options.report:
+        if options.at or options.as_loaded or options.with_edits:
+            raise SystemExit("--at, --as-loaded and --with-edits need --report")
+        return 1 if refresh_reports(spark, source, options.target, options.time_zone) else 0
+    report, run_at = _REPORTS[options.report], options.at or local_now(options.time_zone)
+    refresh_report(
+        spark, source, report, run_at, options.target, options.as_loaded, options.with_edits
+    )
+    return 0
+
+
+def _pool(options: Namespace) -> None:
+    """Load the facilities' extracts into the pooled tables."""
+    spark = build_session()
+    Pool(spark, options.target).load(read_extracts(spark, options.extracts), options.load)
+
+
+def _folders(options: Namespace) -> None:
+    """Print the Parquet folders of a stored table, for other tools and for retention."""
+    table = StoredTable(build_session(), options.table)
+    if not table.exists():
+        raise SystemExit(f"no table has been stored at {options.table}")
+    for folder in table.superseded_folders() if options.superseded else table.folders():
+        print(folder)
 
 
 def _backfill(options: Namespace) -> None:
@@ -123,14 +150,8 @@ def _stream(options: Namespace) -> None:
     """Keep a stored table current as files arrive."""
     if not options.source:
         raise SystemExit("a stream needs a folder as the source")
-    ongoing = {"period": Period(first=REPORTING_START)}
-    calendars = {
-        VisitCountsJob: ongoing,
-        EditedCountsJob: ongoing,
-        RemedJob: {"today": lambda: _now(options).date()},
-    }
-    kind = _STREAMS[options.job]
-    job = kind(build_session(), options.source, options.target, **calendars.get(kind, {}))
+    today = partial(local_today, options.time_zone)
+    job = _STREAMS[options.job](build_session(), options.source, options.target, today=today)
     if options.every:
         job.start(options.every).awaitTermination()
     else:
@@ -172,10 +193,6 @@ def _source(options: Namespace) -> Source:
     )
 
 
-def _now(options: Namespace) -> datetime:
-    return datetime.now(ZoneInfo(options.time_zone)).replace(tzinfo=None)
-
-
 def _period(text: str) -> Period:
     first, last = text.split("..")
     return Period(date.fromisoformat(first), date.fromisoformat(last))
@@ -240,14 +257,24 @@ def _add_sending_commands(add: Callable[..., ArgumentParser]) -> None:
         sender.add_argument("--url", required=True, help="where the records are posted")
     for sender in (sync, resend, batches):
         sender.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT, help="in seconds")
-    batches.add_argument("--connections", type=int, help="1 keeps the batches in order")
+    batches.add_argument("--connections", type=int, help="how many facilities send at a time")
     batches.add_argument("--target", required=True, help="the folder for receipts and quarantine")
 
 
 def _add_storing_commands(add: Callable[..., ArgumentParser]) -> None:
     refresh = add("refresh", _refresh)
-    refresh.add_argument("--report", choices=_REPORTS, required=True)
+    refresh.add_argument("--report", choices=_REPORTS, help="only this one, in --target itself")
     refresh.add_argument("--at", type=datetime.fromisoformat, help="the time of the run")
+    refresh.add_argument("--as-loaded", action="store_true", help="ignore rows loaded after that")
+    refresh.add_argument("--with-edits", action="store_true", help="apply ovst_edits to the visits")
+
+    pool = add("pool", _pool, reads=False)
+    pool.add_argument("--extracts", required=True, help="a folder with one folder per facility")
+    pool.add_argument("--load", type=int, required=True, help="greater than in any earlier load")
+
+    folders = add("folders", _folders, reads=False)
+    folders.add_argument("table")
+    folders.add_argument("--superseded", action="store_true", help="those that may be removed")
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
@@ -257,5 +284,5 @@ def _add_storing_commands(add: Callable[..., ArgumentParser]) -> None:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
 
-    for writer in (refresh, backfill, stream, add("extract", _extract)):
+    for writer in (refresh, pool, backfill, stream, add("extract", _extract)):
         writer.add_argument("--target", required=True, help="the folder that the job maintains")
