@@ -16,11 +16,12 @@ from tests.comparing import assert_same_rows
 from tests.llm.texts import AWKWARD, documents, prose, with_clashing_columns
 from visitflow.llm.bpe import bpe_round_trip, decode, encode, word_table
 from visitflow.llm.corpus import read_table
-from visitflow.llm.vocabularies import cut_words, encode_words, read_tokenizer, tokenizer_file
+from visitflow.llm.vocabularies import WordEncoder, cut_words, read_tokenizer, tokenizer_file
 
 PATH = tokenizer_file("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(PATH)
-WORD_LIBRARY = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+WORD_PATH = tokenizer_file("word_bpe_49k.json")
+ENCODERS = [WordEncoder(read_tokenizer(path)) for path in (PATH, WORD_PATH)]
 FRAGMENTS = [*" \n\t\r.,'!1asS  　\u0085́éΣ中\x1c", "'s", "<|endoftext|>", "the"]
 
 
@@ -32,10 +33,17 @@ def ids_of(text: str | None, library: Tokenizer = LIBRARY) -> list[int]:
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_cutting_into_words_changes_no_id(texts):
     words, offsets = cut_words(pa.array(texts))
-    for library in (LIBRARY, WORD_LIBRARY):
-        ids = encode_words(library, words)
+    for encoder in ENCODERS:
+        ids = encoder.encode(words)
         for text, first, end in zip(texts, offsets, offsets[1:]):
-            assert ids[first:end].flatten().to_pylist() == ids_of(text, library)
+            assert ids[first:end].flatten().to_pylist() == ids_of(text, encoder.tokenizer)
+
+
+def test_every_letter_encodes_as_in_the_library_wherever_it_stands():
+    words = [form.format(chr(c)) for c in range(0x600) for form in ("{0}", " A{0}", "\n{0}{0}é")]
+    for encoder in ENCODERS:
+        expected = [ids_of(word, encoder.tokenizer) for word in words]
+        assert encoder.encode(pa.array(words)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("common_words", [0, 300, 100_000])

@@ -21,9 +21,8 @@ from pyspark.sql.types import StringType, StructType
 from visitflow.llm.corpus import read_table, settle, texts_of
 from visitflow.llm.ragged import as_lists, as_strings, bytes_of, offsets_of, sliced
 from visitflow.llm.vocabularies import (
+    WordEncoder,
     cut_words,
-    encode_words,
-    load_in_task,
     load_tokenizer,
     read_tokenizer,
     tokenizer_file,
@@ -50,9 +49,9 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.record_batch(counted.flatten(), names=["word", "uses"])
 
     def add_ids(batches: Batches) -> Batches:
-        tokenizer = load_in_task(content.value)
+        encoder = WordEncoder(content.value)
         for batch in batches:
-            yield batch.append_column("ids", encode_words(tokenizer, batch["word"]))
+            yield batch.append_column("ids", encoder.encode(batch["word"]))
 
     return (
         spread(texts_of(docs))

@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 
 from visitflow.llm.corpus import read_table, settle, texts_of
 from visitflow.llm.ragged import as_strings, offsets_of, ranges, sliced
-from visitflow.llm.vocabularies import (
-    cut_words,
-    encode_words,
-    load_in_task,
-    read_tokenizer,
-    tokenizer_file,
-)
+from visitflow.llm.vocabularies import WordEncoder, cut_words, read_tokenizer, tokenizer_file
 
 WINDOW = 4096
 END_ID = 2
@@ -74,7 +68,7 @@ class _RememberingEncoder:
     """Encodes texts word by word, asking the tokenizer only for words it has not met lately."""
 
     def __init__(self, content: str) -> None:
-        self._tokenizer = load_in_task(content)
+        self._encoder = WordEncoder(content)
         self._forget()
 
     def _forget(self) -> None:
@@ -87,7 +81,7 @@ class _RememberingEncoder:
         words, offsets = cut_words(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = encode_words(self._tokenizer, coded.dictionary[known:])
+        new_ids = self._encoder.encode(coded.dictionary[known:])
         self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
         by_word = self._ids.take(coded.indices[known:])
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[offsets].astype(np.int64)

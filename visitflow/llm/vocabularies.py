@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from visitflow.llm.ragged import as_lists, as_strings, bytes_of, offsets_of
+from visitflow.llm.ragged import as_lists, as_strings, bytes_of
 
 # Unicode's white space beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_PROBE = "It's  a test, isn't it?\nYes.\n\n  No\t1,234.5 é  x　\n中文 Σ.  "
-_WORDS_PER_CALL = 4096
+_PROBE = "It's  a TeSt, isn't it?\nYes.\n\n  No\t1,234.5 é  x　\n中文 Σ.  "
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,11 +31,11 @@ def read_tokenizer(path: str) -> str:
     A tokenizer that is seen to look across the cuts of :func:`cut_words` is refused.
     """
     content = Path(path).read_text(encoding="utf-8")
-    tokenizer = load_tokenizer(content)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    encoder = WordEncoder(content)
+    special = [token.content for token in encoder.tokenizer.get_added_tokens_decoder().values()]
     probe = " ".join([_PROBE, *special, _PROBE])
-    by_word = encode_words(tokenizer, cut_words(pa.array([probe]))[0]).flatten().to_pylist()
-    if by_word != tokenizer.encode(probe, add_special_tokens=False).ids:
+    by_word = encoder.encode(cut_words(pa.array([probe]))[0]).flatten().to_pylist()
+    if by_word != encoder.tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"{path} does not encode words independently of their neighbours")
     return content
 
@@ -45,12 +47,6 @@ def load_tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
-def load_in_task(content: str) -> Tokenizer:
-    """A tokenizer that keeps to the one core that a task has."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return load_tokenizer(content)
-
-
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words that add up to the texts, and the offsets of each text's words.
 
@@ -73,12 +69,38 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_strings(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word, without added special tokens."""
-    parts = [pa.array([], pa.list_(pa.int32()))]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        ids = [word.ids for word in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        parts.append(as_lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets))
-    return pa.concat_arrays(parts)
+class WordEncoder:
+    """Encodes single words as a tokenizer does, without adding special tokens.
+
+    Most of the library's time goes into normalising and splitting. A word of letters only needs no
+    splitting, and normalises letter by letter, so it goes straight to the merges. Which letters
+    behave that way, and what they become, is asked of the tokenizer itself.
+    """
+
+    def __init__(self, content: str) -> None:
+        self.tokenizer = load_tokenizer(content)
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        inside = {letter: self._pre_tokens(f"a{letter}a") for letter in letters}
+        leading = {space: self._pre_tokens(f"{space}a") for space in " \n"}
+        inside = {letter: parts[0][1:-1] for letter, parts in inside.items() if len(parts) == 1}
+        leading = {space: parts[0][:-1] for space, parts in leading.items() if len(parts) == 1}
+        self._spelling = str.maketrans(inside | leading)
+        self._is_plain = re.compile(f"(?:{'|'.join(leading)})?[{''.join(inside)}]+").fullmatch
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _ids(self, word: str) -> list[int]:
+        if self._is_plain(word):
+            tokens = self.tokenizer.model.tokenize(word.translate(self._spelling))
+            return [token.id for token in tokens]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        ids, ends = array("i"), array("i", [0])
+        for word in words.to_numpy(zero_copy_only=False):
+            ids.extend(self._ids(word))
+            ends.append(len(ids))
+        return as_lists(np.asarray(ids), np.asarray(ends))
