@@ -61,13 +61,11 @@ def test_each_distinct_word_is_in_the_table_once(spark):
 
 
 def test_any_ids_decode_as_in_the_library(spark):
-    lists = [[], [50256, 64], [127], [127, 102, 127], [99_999, 64], list(range(50_257))[::-1] * 6]
-    rows = [(i, ids, "old", "kept") for i, ids in enumerate([*lists, None, [None, 64]])]
-    frame = spark.createDataFrame(rows, "id int, ids array<int>, text string, piece string")
+    lists = [[], [50256, 64], [127], [127, 102, 127], [99_999, 64], list(range(50_257))[::-1] * 22]
+    rows = list(enumerate([*lists, None, [None, -1, 64]]))
+    frame = spark.createDataFrame(rows, "id int, ids array<int>").coalesce(2)
     expected = [LIBRARY.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "a"]
-    decoded = decode(frame.coalesce(2), PATH)
-    assert decoded.columns == ["id", "text", "piece"]
-    assert_same_rows(decoded, [(i, text, "kept") for i, text in enumerate(expected)])
+    assert_same_rows(frame.select("id", decode(frame["ids"], PATH)), list(enumerate(expected)))
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path):

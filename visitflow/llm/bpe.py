@@ -7,19 +7,20 @@ bounded number of them is broadcast and never shuffled; all others meet the tabl
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from visitflow.llm.corpus import read_table, settle, texts_of
-from visitflow.llm.ragged import as_lists, as_strings, bytes_of, offsets_of, sliced
+from visitflow.llm.ragged import as_lists, as_strings, bytes_of, offsets_of, row_slices, sliced
 from visitflow.llm.vocabularies import (
     WordEncoder,
     cut_words,
@@ -37,6 +38,8 @@ COMMON_WORDS = 2**18
 _COMMON_WORD_BYTES = 32
 # Rows are told apart by their text too, since ids may be null or repeated.
 _ROW_KEY = ["doc_id", "text_hash"]
+_SLICE_BYTES = 4 * 2**20
+_IDS_AT_ONCE = 2**20
 
 
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -44,7 +47,7 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def count_words(batches: Batches) -> Batches:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE_BYTES):
             counted = cut_words(batch["text"])[0].value_counts()
             yield pa.record_batch(counted.flatten(), names=["word", "uses"])
 
@@ -62,22 +65,32 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
 
-def encode(docs: DataFrame, tokenizer_path: str, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer_path: str,
+    common_words: int = COMMON_WORDS,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    schema: str = "doc_id long, ids array<int>",
+) -> DataFrame:
     """(doc_id, ids) for each row, as ``tokenizers`` encodes its whole text, adding nothing.
 
     A null text is empty and has no ids. Rows with a null or repeated ``doc_id`` are each encoded
     like any other. Other columns are ignored. ``common_words`` changes the cost, never the result.
+
+    ``finish`` may turn each batch of these rows into one of another ``schema`` right where it is
+    made. Python code that follows in a step of its own needs a second worker in every task.
     """
     if not 0 <= common_words < 2**21:
         raise ValueError("common_words must lie between 0 and 2**21 - 1")
     table = settle(word_table(docs, tokenizer_path))
     common = docs.sparkSession.sparkContext.broadcast(_commonest(table, common_words))
-    texts = spread(texts_of(docs)).withColumn("text_hash", F.xxhash64("text"))
+    texts = spread(texts_of(docs)).withColumn("text_hash", F.hash("text"))
 
     found = settle(_rare_words(texts, common).join(table, "word").drop("word", "uses"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = found.groupBy(*_ROW_KEY).agg(in_order.alias("rare_ids"))
-    return _assemble(lookup_join(_layouts(texts, common), rare_ids, _ROW_KEY, "left"), common)
+    rare_ids = settle(found.groupBy(*_ROW_KEY).agg(in_order.alias("rare_ids")))
+    joined = lookup_join(_layouts(texts, common), rare_ids, _ROW_KEY, "left")
+    return joined.mapInArrow(lambda rows: map(finish, _assemble(rows, common.value[1])), schema)
 
 
 def _commonest(table: DataFrame, limit: int) -> tuple[pa.Array, pa.ListArray]:
@@ -102,7 +115,7 @@ def _look_up(texts: pa.Array, common: pa.Array) -> tuple[pa.Array, np.ndarray, n
 
 def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
     def list_rare(batches: Batches) -> Batches:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE_BYTES):
             words, offsets, slots = _look_up(batch["text"], common.value[0])
             rare = np.flatnonzero(slots == 0)
             rows = np.searchsorted(offsets, rare, "right") - 1
@@ -110,32 +123,29 @@ def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
             keys = batch.select(_ROW_KEY).take(rows)
             yield keys.append_column("position", position).append_column("word", words.take(rare))
 
-    return texts.mapInArrow(list_rare, "doc_id long, text_hash long, position int, word string")
+    return texts.mapInArrow(list_rare, "doc_id long, text_hash int, position int, word string")
 
 
 def _layouts(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Each text as the slots of its words, which take about a quarter of its bytes."""
 
     def lay_out(batches: Batches) -> Batches:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_SLICE_BYTES):
             _, offsets, slots = _look_up(batch["text"], common.value[0])
             yield batch.select(_ROW_KEY).append_column("layout", _to_varints(slots, offsets))
 
-    return texts.mapInArrow(lay_out, "doc_id long, text_hash long, layout binary")
-
+    return texts.mapInArrow(lay_out, "doc_id long, text_hash int, layout binary")
 
-def _assemble(layouts: DataFrame, common: Broadcast) -> DataFrame:
-    def fill_in(batches: Batches) -> Batches:
-        for batch in sliced(batches, "layout", 2**19):
-            slots, offsets = _from_varints(batch["layout"])
-            common_ids = common.value[1]
-            rare_ids = batch["rare_ids"].flatten().cast(common_ids.type)
-            slots[slots == 0] = len(common_ids) + 1 + np.arange(len(rare_ids))
-            by_word = pa.concat_arrays([common_ids, rare_ids]).take(slots - 1)
-            ids = as_lists(by_word.values, by_word.offsets.to_numpy()[offsets])
-            yield pa.record_batch([batch["doc_id"], ids], names=["doc_id", "ids"])
 
-    return layouts.mapInArrow(fill_in, "doc_id long, ids array<int>")
+def _assemble(batches: Batches, common_ids: pa.ListArray) -> Batches:
+    """Put the ids of common and of rare words into the slots of each layout."""
+    for batch in sliced(batches, "layout", 2**19):
+        slots, offsets = _from_varints(batch["layout"])
+        rare_ids = batch["rare_ids"].flatten().cast(common_ids.type)
+        slots[slots == 0] = len(common_ids) + 1 + np.arange(len(rare_ids))
+        by_word = pa.concat_arrays([common_ids, rare_ids]).take(slots - 1)
+        ids = as_lists(by_word.values, by_word.offsets.to_numpy()[offsets])
+        yield pa.record_batch([batch["doc_id"], ids], names=["doc_id", "ids"])
 
 
 def _to_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -159,7 +169,7 @@ def _from_varints(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(lasts, offsets)
 
 
-def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
+def piece_table(tokenizer_path: str) -> pa.Table:
     """(id, piece): the bytes that each id of a byte-level vocabulary stands for."""
     content = read_tokenizer(tokenizer_path)
     if (json.loads(content)["decoder"] or {}).get("type") != "ByteLevel":
@@ -175,63 +185,62 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
         for token in vocabulary
     ]
     ids = pa.array(vocabulary.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"id": ids, "piece": pa.array(pieces, pa.binary())}))
+    return pa.table({"id": ids, "piece": pa.array(pieces, pa.binary())})
+
+
+def _join_pieces(rows: pa.Array, table: pa.Table) -> Iterator[memoryview]:
+    """Join the ids of each row to an (id, piece) table, and lay the pieces end to end."""
+    # Ids are small integers, so the join's hash table is an array; all others find no piece.
+    ids = table["id"].to_numpy()
+    place_of = np.full(ids.max() + 2, len(ids), np.int32)
+    place_of[ids] = np.arange(len(ids))
+    pieces = pa.concat_arrays([*table["piece"].chunks, pa.array([b""])])
+    offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+    for some in row_slices(offsets, _IDS_AT_ONCE):
+        wanted = rows[some].flatten().fill_null(-1).to_numpy().view(np.uint32)
+        data, starts = bytes_of(pieces.take(place_of.take(wanted, mode="clip")))
+        bounds = starts[offsets[some.start : some.stop + 1] - offsets[some.start]]
+        yield from (data[start:end].data for start, end in pairwise(bounds))
+
+
+def _decoded(rows: pa.Array, pieces: pa.Table) -> list[str]:
+    return [str(text, "utf-8", "replace") for text in _join_pieces(rows, pieces)]
 
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Exchange the column ``ids`` for ``text``, replacing any column of that name.
+def decode(ids: Column, tokenizer_path: str) -> Column:
+    """The text that an array of ids stands for, as ``tokenizers`` decodes it.
 
     Special tokens are written out, null and unknown ids are skipped, bytes that are no UTF-8
-    become U+FFFD, and null ``ids`` give an empty text. The pieces are broadcast, as the vocabulary
-    bounds them; that keeps each row's ids together and in order, so nothing is shuffled.
+    become U+FFFD, and a null array gives an empty text. The vocabulary bounds the piece table, so
+    it is sent to every task and joined there, without making a row of each id or shuffling it.
     """
-    pieces = piece_table(encoded.sparkSession, tokenizer_path)
-    row = F.struct("*").withField("text", F.lit(True)).dropFields("ids")
-    # Passing through a generator has the other columns computed once per row, not once per id.
-    rows = encoded.select(F.inline(F.array(F.struct(row.alias("row"), "ids"))))
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    on_first_token = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left")
-    schema = StructType().add("row", rows.schema["row"].dataType).add("text", StringType())
-    texts = joined.select(on_first_token.alias("row"), "piece").mapInArrow(_join_pieces, schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
-def _join_pieces(batches: Batches) -> Batches:
-    """Concatenate the pieces from each non-null ``row`` up to the next."""
-    rows: list[pa.Array] = []
-    texts: list[bytearray] = []
-
-    def finished(count: int) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts[:count]], pa.string())
-        batch = pa.record_batch([pa.concat_arrays(rows[:count]), decoded], names=["row", "text"])
-        del rows[:count], texts[:count]
-        return batch
-
-    waiting = 0
-    for batch in batches:
-        data, offsets = bytes_of(batch["piece"])
-        firsts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        continued, *begun = np.split(data, offsets[firsts])
-        if len(continued):
-            texts[-1] += continued.data
-        heads = batch["row"].take(firsts)
-        rows += [heads[place : place + 1] for place in range(len(heads))]
-        texts += map(bytearray, begun)
-        if (waiting := waiting + len(batch)) > 2**18 and len(texts) > 1:
-            waiting = 0
-            yield finished(len(texts) - 1)
-    if texts:
-        yield finished(len(texts))
+    pieces = piece_table(tokenizer_path)
+
+    def texts(rows: pa.Array) -> pa.Array:
+        return pa.array(_decoded(rows, pieces))
+
+    return F.arrow_udf(texts, "string")(ids.cast("array<int>"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document: its number of ids, and SHA-256 of the ids and the text."""
+    """Encode and decode every document: its number of ids, and SHA-256 of the ids and the text.
+
+    The ids are digested as decimal numbers between commas.
+    """
     path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    encoded = encode(read_table(spark, folder, "documents"), path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "ids",
-    )
-    return decode(encoded, path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    pieces = piece_table(path)
+    numerals = pieces.set_column(1, "piece", [[b",%d" % each for each in pieces["id"].to_pylist()]])
+
+    def digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+        listed, texts = _join_pieces(batch["ids"], numerals), _decoded(batch["ids"], pieces)
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": batch["ids"].value_lengths().cast(pa.int64()),
+                "ids_sha256": [hashlib.sha256(ids[1:]).hexdigest() for ids in listed],
+                "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in texts],
+            }
+        )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode(read_table(spark, folder, "documents"), path, finish=digests, schema=schema)

@@ -65,10 +65,10 @@ def matrix_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _slice_bounds(strings: pa.Array, size: int) -> Iterator[slice]:
-    starts = bytes_of(strings)[1][:-1]
-    firsts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
-    return (slice(first, last) for first, last in pairwise([*firsts, len(strings)]))
+def row_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of whole rows that have about ``size`` values each."""
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1)).tolist()
+    return (slice(first, end) for first, end in pairwise([*firsts, len(offsets) - 1]))
 
 
 def sliced(
@@ -76,7 +76,7 @@ def sliced(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of a column. None is empty."""
     for batch in batches:
-        for rows in _slice_bounds(batch[column], size):
+        for rows in row_slices(bytes_of(batch[column])[1], size):
             yield batch[rows]
 
 
@@ -86,7 +86,8 @@ def text_function(
     """A column function that hands whole texts to ``function``, about ``size`` bytes at a time."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _slice_bounds(texts, size)])
+        slices = row_slices(bytes_of(texts)[1], size)
+        return pa.concat_arrays([function(texts[rows]) for rows in slices])
 
     # The optimizer would copy a deterministic function into each filter on its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()
