@@ -26,6 +26,13 @@ def numbered(first: int, end: int) -> str:
     return " ".join(f"w{i}" for i in range(first, end))
 
 
+def edited(rng: random.Random, text: str, edits: int) -> str:
+    words = text.split()
+    for place in rng.sample(range(len(words)), edits):
+        words[place] = str(rng.random())
+    return " ".join(words)
+
+
 def all_pairs(rows: list[tuple[int, str | None]]) -> list[tuple]:
     sets = {}
     for doc_id, text in rows:
@@ -55,21 +62,14 @@ def test_the_estimate_is_corrected_for_chance_agreement(bits):
 @pytest.mark.parametrize("tile_rows", [3, 1024])
 def test_groups_are_those_of_comparing_all_pairs(spark, tile_rows):
     rng = random.Random(1)
-
-    def edited(text: str, edits: int) -> str:
-        words = text.split()
-        for place in rng.sample(range(len(words)), edits):
-            words[place] = str(rng.random())
-        return " ".join(words)
-
     family = [prose(1, 150)]
     while len(family) < 250:
-        family.append(edited(rng.choice(family), rng.randint(1, 7)))
+        family.append(edited(rng, rng.choice(family), rng.randint(1, 7)))
     texts = [*AWKWARD, *AWKWARD, *family, "A b", "a\tB", "É", "é", "a b c d e", "a b c d e f"]
     texts += [numbered(0, 79), numbered(0, 104), numbered(200, 278), numbered(200, 304)]
     texts += [numbered(1000 + 10 * i, 1100 + 10 * i) for i in range(30)]
     texts += [f"{prose(2, 100)} {prose(100 + i, rng.randint(5, 60))}" for i in range(80)]
-    texts += [prose(3, 40_000), edited(prose(3, 40_000), 500)]
+    texts += [prose(3, 40_000), edited(rng, prose(3, 40_000), 500)]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     docs = with_clashing_columns(documents(spark, rows))
@@ -84,10 +84,11 @@ def test_a_large_group_costs_comparisons_in_proportion_to_its_size(spark, monkey
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    rows = [(i, f"{prose(1, 60)} {i % 2000}") for i in range(3000)]
-    found = near_duplicate_components(documents(spark, rows))
-    assert found.select("component_id").distinct().collect() == [(0,)]
-    assert sum(compared) < 4 * 2000
+    rng, original = random.Random(2), prose(1, 150)
+    # Five edits are mostly too many, so the group is surrounded by texts that just fail to link.
+    rows = [(i, edited(rng, original, 6 - i % 7)) for i in range(1000)]
+    assert_same_rows(near_duplicate_components(documents(spark, rows)), all_pairs(rows))
+    assert sum(compared) < 10 * len(rows)
 
 
 def test_stars_from_several_tasks_are_joined_up(spark, monkeypatch):

@@ -19,7 +19,11 @@ import xxhash
 from visitflow.llm.ragged import matrix_as_lists, offsets_of, ranges
 from visitflow.llm.words import find_words, run_hashes, string_hashes
 
-SKETCH = "n_shingles long, set_digest binary, buckets array<long>, signature array<long>"
+SKETCH = (
+    "n_shingles long, set_digest binary, buckets array<long>, signature array<long>,"
+    " parities array<long>"
+)
+_PARITY_BITS = 1024
 _HASHED_AT_ONCE = 128
 
 
@@ -79,12 +83,17 @@ class MinHash:
         return [np.append(each[:1], each[1:][each[1:] != each[:-1]]) for each in in_order]
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """The fields of :data:`SKETCH`. A signature is packed as one plane for each kept bit."""
+        """The fields of :data:`SKETCH`. A signature is packed as one plane for each kept bit.
+
+        For ``parities``, shingles are hashed into classes, and a bit tells if a class's size is odd.
+        """
         sets = self.shingle_sets(texts)
         names = pa.array(map(str, range(self.minima)), pa.string())
         permutations = string_hashes(names)[0].astype(np.uint32) | 1
         minima = np.full((len(sets), self.minima), 2**32 - 1, np.uint32)
-        for least, shingles in zip(minima, sets):
+        parities = np.zeros((len(sets), _PARITY_BITS), bool)
+        for least, odd, shingles in zip(minima, parities, sets):
+            odd[:] = np.bincount((shingles % _PARITY_BITS).astype(int), minlength=_PARITY_BITS) % 2
             # Zero would be the minimum under every permutation.
             values = np.maximum(shingles.astype(np.uint32), 1)[:, None]
             for first in range(0, len(values), _HASHED_AT_ONCE):
@@ -102,6 +111,7 @@ class MinHash:
             "set_digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             "buckets": matrix_as_lists(buckets.reshape(len(sets), self.bands)),
             "signature": matrix_as_lists(np.hstack(planes).view(np.int64)),
+            "parities": matrix_as_lists(np.packbits(parities, axis=1).view(np.int64)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -113,6 +123,14 @@ class MinHash:
             differing = differing | own ^ theirs
         return self._corrected(np.bitwise_count(differing.view(np.uint64)).sum(axis=-1))
 
+    def could_be_similar(self, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """False only for pairs that surely are not, given their summed sizes and their parities.
+
+        Each parity that differs proves a shingle that only one of the two sets has.
+        """
+        apart = np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1, dtype=np.int64)
+        return 100 * (sizes - apart) >= self.percent * (sizes + apart)
+
     def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test, on two full sets."""
         shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)

@@ -3,8 +3,8 @@
 A large group of copies never becomes all of its pairs:
 
 1. Documents with equal sets are replaced by one of them.
-2. Within each band's bucket, every member is compared with the smallest one only. That joins up
-   nearly all of a group of near copies, at a cost in proportion to its size.
+2. Within each band's bucket, every member is compared with the most typical one only. That joins
+   up nearly all of a group of near copies, at a cost in proportion to its size.
 3. Where a bucket still holds several components, pairs from different ones are compared by their
    signatures, in tiles of bounded size. The bucket's largest component never meets itself.
 """
@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitflow.llm.corpus import one_per_id, read_table, settle, texts_of
@@ -32,7 +32,7 @@ Batches = Iterator[pa.RecordBatch]
 TILE_ROWS = 1024
 _LINKS_PER_TASK = 1_000_000
 _COMPARED_AT_ONCE = 64
-_PAIR = "low long, high long"
+_PAIR = "one long, other long"
 
 
 def near_duplicate_components(
@@ -47,7 +47,8 @@ def near_duplicate_components(
     sketch = text_function(minhash.sketch, SKETCH)("text").alias("sketch")
     sketches = settle(spread(texts_of(docs)).select("doc_id", sketch).select("doc_id", "sketch.*"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature")]
+    of_the_set = ("n_shingles", "buckets", "signature", "parities")
+    alike = [F.first(name).alias(name) for name in of_the_set]
     distinct = settle(linkable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), *alike))
 
     members = settle(_bucket_members(distinct))
@@ -57,9 +58,9 @@ def near_duplicate_components(
     tiles = _tiles(members, stars, tile_rows).join(distinct.drop("set_digest"), "doc_id")
     bridges = _confirmed(settle(_tile_pairs(tiles, minhash)), texts, minhash)
 
-    firsts = distinct.select("set_digest", F.col("doc_id").alias("low"))
-    copies = linkable.join(firsts, "set_digest").select("low", F.col("doc_id").alias("high"))
-    known = stars.select(F.col("component_id").alias("low"), F.col("doc_id").alias("high"))
+    firsts = distinct.select("set_digest", F.col("doc_id").alias("one"))
+    copies = linkable.join(firsts, "set_digest").select("one", F.col("doc_id").alias("other"))
+    known = stars.select(F.col("component_id").alias("one"), F.col("doc_id").alias("other"))
     components = _components(union_all([copies, known, bridges]))
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
@@ -71,19 +72,22 @@ def near_duplicate_components(
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id, pivot) for the buckets of several documents; the pivot is the smallest."""
+    """(bucket, doc_id, pivot) for the buckets of several documents.
+
+    The pivot is the member with the most company over all bands. Among edited copies that is the
+    one nearest to their original, which is the likeliest to be similar to each of the others.
+    """
     banded = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return lookup_join(banded, shared.drop("members"), ["bucket"])
+    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
+    company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
+    members = settle(lookup_join(banded, shared, ["bucket"]).select("bucket", "doc_id", company))
+    pivot = F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot")
+    return lookup_join(members.drop("company"), members.groupBy("bucket").agg(pivot), ["bucket"])
 
 
 def _with_both_ends(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
-    """Add ``low_<column>`` and ``high_<column>`` from the documents at the ends of each pair."""
-    for end in ("high", "low"):
+    """Add ``one_<column>`` and ``other_<column>`` from the documents at the ends of each pair."""
+    for end in ("other", "one"):
         values = docs.select(F.col("doc_id").alias(end), F.col(column).alias(f"{end}_{column}"))
         pairs = pairs.join(values, end)
     return pairs
@@ -99,10 +103,10 @@ def _pivot_pairs(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> D
 
     def promising(batches: Batches) -> Batches:
         for batch in batches:
-            ends = (_matrix(batch[name]) for name in ("low_signature", "high_signature"))
-            yield batch.select(["low", "high"]).filter(minhash.estimate(*ends) >= least)
+            ends = (_matrix(batch[name]) for name in ("one_signature", "other_signature"))
+            yield batch.select(["one", "other"]).filter(minhash.estimate(*ends) >= least)
 
-    pairs = members.selectExpr("pivot AS low", "doc_id AS high").where("low != high").distinct()
+    pairs = members.selectExpr("pivot AS one", "doc_id AS other").where("one != other").distinct()
     return _with_both_ends(pairs, sketches, "signature").mapInArrow(promising, _PAIR)
 
 
@@ -110,15 +114,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     """The pairs whose full shingle sets are similar."""
 
     def similar(batches: Batches) -> Batches:
-        for batch in sliced(batches, "high_text"):
-            coded = pa.concat_arrays([batch["low_text"], batch["high_text"]]).dictionary_encode()
+        for batch in sliced(batches, "other_text"):
+            coded = pa.concat_arrays([batch["one_text"], batch["other_text"]]).dictionary_encode()
             sets = minhash.shingle_sets(coded.dictionary)
             ends = coded.indices.to_numpy().reshape(2, -1).T.tolist()
             verdicts = [
-                len(sets[high]) > 0 and minhash.are_similar(sets[low], sets[high])
-                for low, high in ends
+                len(sets[other]) > 0 and minhash.are_similar(sets[one], sets[other])
+                for one, other in ends
             ]
-            yield batch.select(["low", "high"]).filter(np.array(verdicts))
+            yield batch.select(["one", "other"]).filter(np.array(verdicts))
 
     return _with_both_ends(pairs, texts, "text").mapInArrow(similar, _PAIR)
 
@@ -186,11 +190,12 @@ def _whole_tiles(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
 
 
 def _tile_pairs(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs from different components whose sizes and signatures allow them to be similar."""
+    """The pairs from different components whose sketches allow them to be similar."""
     least = minhash.least_estimate
 
-    def pairs_in(tile: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    def pairs_in(tile: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ids, sizes, signatures = tile["doc_id"], tile["n_shingles"], tile["signature"]
+        parities = tile["parities"]
         lefts, rights = (np.flatnonzero(tile["block"] == tile[side]) for side in ("left", "right"))
         for first in range(0, len(lefts), _COMPARED_AT_ONCE):
             some = lefts[first : first + _COMPARED_AT_ONCE, None]
@@ -202,18 +207,20 @@ def _tile_pairs(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             rows, columns = np.nonzero(is_open)
             one, other = some[rows, 0], rights[columns]
             close = minhash.estimate(signatures[one], signatures[other]) >= least
+            together = sizes[one] + sizes[other]
+            close &= minhash.could_be_similar(together, parities[one], parities[other])
             if close.any():
                 one, other = one[close], other[close]
                 # A pair that shares several buckets is reported from the first of them only.
                 band = (tile["buckets"][one] == tile["buckets"][other]).argmax(axis=1)
                 here = tile["buckets"][one, band] == tile["bucket"][0]
-                yield np.sort([ids[one[here]], ids[other[here]]], axis=0)
+                yield ids[one[here]], ids[other[here]]
 
     def compare(batches: Batches) -> Batches:
         for tile in _whole_tiles(batches):
-            for low, high in pairs_in(tile):
-                if len(low):
-                    yield pa.record_batch([low, high], names=["low", "high"])
+            for one, other in pairs_in(tile):
+                if len(one):
+                    yield pa.record_batch([one, other], names=["one", "other"])
 
     keys = ("bucket", "left", "right")
     return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, _PAIR)
@@ -224,7 +231,7 @@ def _components(links: DataFrame) -> DataFrame:
 
     Each task first reduces a bounded share of the links to stars, which saves most of the passes.
     """
-    links = settle(links.where(F.col("low") != F.col("high")))
+    links = settle(links.where(F.col("one") != F.col("other")))
     tasks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
     stars = links.repartition(tasks).mapInArrow(_as_stars, _PAIR)
     return settle(connected_components(stars).toDF("doc_id", "component_id"))
@@ -241,12 +248,12 @@ def _as_stars(batches: Batches) -> Batches:
         return node
 
     for batch in batches:
-        for ends in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-    highs = list(parents)
-    columns = {"low": [root(node) for node in highs], "high": highs}
+        for ends in zip(batch["one"].to_pylist(), batch["other"].to_pylist()):
+            smaller, greater = sorted(map(root, ends))
+            if smaller != greater:
+                parents[greater] = smaller
+    leaves = list(parents)
+    columns = {"one": [root(node) for node in leaves], "other": leaves}
     yield pa.record_batch({name: pa.array(nodes, pa.int64()) for name, nodes in columns.items()})
 
 
