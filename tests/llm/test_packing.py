@@ -68,6 +68,11 @@ def test_odd_rows_are_cut_into_full_windows_and_a_rest(spark):
     assert Counter((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces) == expected
 
 
+def test_sequence_ids_stay_apart_when_one_task_packs_several_partitions(spark):
+    docs = documents(spark, [(i, "a b c") for i in range(40)]).repartition(4)
+    assert sum(fill_levels(pack_documents(docs, PATH, 8).coalesce(1).collect(), 8)) == 160
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     texts = ["a " * 12, "b " * 4, "c c"]
     pieces = pack_documents(documents(spark, list(enumerate(texts))).coalesce(1), PATH, 14)

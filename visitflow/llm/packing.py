@@ -10,8 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,8 +104,8 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = _RememberingEncoder(content.value), SumOfSquaresPacker(window)
-        first_sequence = TaskContext.get().partitionId() << 32
         for batch in sliced(batches, size=4 * 2**20):
+            first_sequence = batch["partition"][0].as_py() << 32
             ids, offsets = encoder.encode(batch["text"])
             ids, tokens = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             pieces = -(-tokens // window)
@@ -121,7 +119,9 @@ def pack_documents(
             yield pa.record_batch(columns, names=[*_PIECE_COLUMNS, "ids"])
 
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS) + ", ids binary"
-    return texts_of(docs).mapInArrow(pack, schema)
+    # Outside a generator, the optimizer would make this 0 for all rows of a frame of constants.
+    partition = F.explode(F.array(F.spark_partition_id()))
+    return texts_of(docs).withColumn("partition", partition).mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -147,15 +147,15 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes, with the CRC-32 of its ids in place of them."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents packed into sequences of 4,096 tokens, with the CRC-32 of each piece's ids."""
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_plan` of all documents, for sequences of 4,096 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"), tokenizer_dir)
+    """Where each piece of every document goes: :func:`training_pieces` without the ids."""
+    return training_pieces(read_table(spark, folder, "documents"), tokenizer_dir).drop("ids")
