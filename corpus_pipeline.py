@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept. All but the last return the columns of
-``documents``; the last returns where each piece of each document goes.
+``documents``; the last returns the ids of each piece of each document, and where it goes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from visitflow.llm.corpus import read_table, settle
 from visitflow.llm.language_id import drop_unidentified
 from visitflow.llm.near_duplicates import drop_near_duplicates
-from visitflow.llm.packing import packing_plan
+from visitflow.llm.packing import training_pieces
 from visitflow.llm.quality_rules import drop_low_quality, fit_quality_rules
 from visitflow.llm.repeated_passages import drop_repeats
 
@@ -40,7 +40,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences."""
-    return packing_plan(docs)
+    return training_pieces(docs)
 
 
 STAGES = [
