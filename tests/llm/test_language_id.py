@@ -28,8 +28,9 @@ def page(text: str, declared: str | None = None) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(lang, prose(i, 200, lang)[:900] + f" {NEUTRAL}") for lang in SYLLABLES for i in range(20)]
-    return fit_text_model(spark.createDataFrame([*rows, (None, "x"), ("it", None)], ["lang", "text"]))
+    rows = [(lang, prose(i, 200, lang)[:900]) for lang in SYLLABLES for i in range(20)]
+    rows = [(lang, f"{text} {NEUTRAL}") for lang, text in rows] + [(None, "x"), ("it", None)]
+    return fit_text_model(spark.createDataFrame(rows, ["lang", "text"]))
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def judged(spark, model) -> dict:
         ("no letters", "http://www.example.com/", page("12 345 !?", "en")),
         ("null", "not an address", None),
     ]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "name string, url string, html string"))
+    pages = with_clashing_columns(spark.createDataFrame(rows, ["name", "url", "html"]))
     evidence = page_evidence(pages, model)
     found = identify_languages(evidence, model, measure_surroundings(evidence, model)).collect()
     assert len(found) == len(rows)

@@ -75,7 +75,8 @@ def test_odd_texts_get_a_score_that_depends_on_the_text_alone(spark):
     docs, labels = labelled_corpus(spark, range(300))
     model = fit_quality_model(with_clashing_columns(docs), labels)
     texts = [*AWKWARD, prose(1, 100_000)]
-    scored = documents(spark, list(enumerate(texts * 2))).select("doc_id", quality_score("text", model))
+    twice = documents(spark, list(enumerate(texts * 2)))
+    scored = twice.select("doc_id", quality_score("text", model))
     scores = [score for _, score in sorted(scored.collect())]
     assert all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] and scores[: len(texts)] == scores[len(texts) :]

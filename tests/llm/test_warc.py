@@ -91,7 +91,11 @@ def test_another_writers_archive_is_deduplicated_and_a_cut_one_fails(spark, tmp_
     records = deduplicate_records(read_archives(spark, f"{tmp_path}/whole.warc"))
     assert_same_rows(
         resolve_revisits(records, "payload").select("record_id", "refers_to_record", "payload"),
-        [("<urn:a>", "<urn:b>", b"x" * 100), ("<urn:b>", None, b"x" * 100), ("<urn:c>", None, None)],
+        [
+            ("<urn:a>", "<urn:b>", b"x" * 100),
+            ("<urn:b>", None, b"x" * 100),
+            ("<urn:c>", None, None),
+        ],
     )
     with pytest.raises(Exception, match="cut.warc is no valid web archive"):
         read_archives(spark, f"{tmp_path}/cut.warc").collect()
