@@ -47,5 +47,6 @@ def test_extracts_replace_their_facility_whenever_and_however_often_they_load(sp
         **dict.fromkeys(["nameless", "blank"], "no_facility"),
         **dict.fromkeys(["twin", "other"], "same_facility"),
     }
-    repeats = [row for row in as_tuples(remed_by_facility(spark, pool.tables(code_lists))) if row[2]]
+    counts = remed_by_facility(spark, pool.tables(code_lists))
+    repeats = [row for row in as_tuples(counts) if row[2]]
     assert sorted(repeats) == [("10001", str(TODAY), 1), ("10002", "2026-04-29", 1)]

@@ -142,7 +142,7 @@ def test_a_failing_report_is_recorded_and_does_not_hold_up_the_other(spark, tmp_
     for _ in range(2):
         failures = refresh_reports(spark, source, str(tmp_path), "UTC", lambda: RECENT_RUNS[0])
     assert list(failures) == ["remed"]
-    assert as_tuples(stored_reports(spark, str(tmp_path)).select("report_name")) == [("visit_type",)]
+    assert [row[0] for row in as_tuples(stored_reports(spark, str(tmp_path)))] == ["visit_type"]
     ended = run_log(spark, str(tmp_path)).read().selectExpr("report_name", "left(error, 14)")
     assert_same_rows(ended, [("visit_type", None), ("remed", "InvalidRecords")])
 
