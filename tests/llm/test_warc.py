@@ -49,7 +49,7 @@ def test_every_payload_can_be_restored_from_deduplicated_archives(spark, tmp_pat
     rows = [*ODD_PAGES, (None, "http://example.org/", "é" * 50), (50, None, "long " * 3_500_000)]
     records = deduplicate_records(page_records(spark.createDataFrame(rows, PAGES)))
     write_archives(records, f"{tmp_path}/archives", records_per_file=40)
-    stored = b"".join(gzip.decompress(p.read_bytes()) for p in tmp_path.glob("archives/part-*"))
+    stored = b"".join(gzip.decompress(p.read_bytes()) for p in tmp_path.glob("archives/*.warc.gz"))
     assert stored.count(b"hot " * 50) == 1
     restored = resolve_revisits(read_archives(spark, f"{tmp_path}/archives"), "payload")
     expected = [(page_id, (html or "").encode()) for page_id, _, html in rows]
@@ -60,7 +60,7 @@ def test_a_revisit_is_a_gzip_member_with_fresh_headers(spark, tmp_path):
     records = page_records(spark.createDataFrame(ODD_PAGES[:2], PAGES), "2026-05-02T00:00:00Z")
     in_one_file = deduplicate_records(records).coalesce(1).sortWithinPartitions("page_id")
     write_archives(in_one_file, f"{tmp_path}/archives")
-    (path,) = tmp_path.glob("archives/part-*")
+    (path,) = tmp_path.glob("archives/*.warc.gz")
     member = zlib.decompressobj(wbits=31)
     response = member.decompress(path.read_bytes()).decode()
     head, block = gzip.decompress(member.unused_data).decode().split("\r\n\r\n", 1)

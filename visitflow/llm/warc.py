@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from visitflow import files
 from visitflow.llm.corpus import read_table, settle
 from visitflow.llm.ragged import SLICE_BYTES, sliced
 from visitflow.operators.joins import lookup_join
@@ -149,11 +150,11 @@ def _serialize(record: dict) -> bytes:
 
 
 def write_archives(records: DataFrame, folder: str, records_per_file: int = 5_000) -> None:
-    """Write to a new folder in the ``.warc.gz`` format: each record is a gzip member of its own.
+    """Write ``.warc.gz`` files to a new folder; each record is a gzip member of its own.
 
     The files go through Spark's text writer, which reaches any file system and commits each task
-    once however often it is run; they keep its ``part-*.txt`` names. Control characters in header
-    values are percent-encoded. A reader holds one compressed file in memory at a time.
+    once however often it is run. Control characters in header values are percent-encoded. A reader
+    holds a compressed file in memory, so choose ``records_per_file`` by the size of the pages.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +168,10 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 5_00
     members = records.select(*RECORD.names).mapInArrow(compress, "value binary")
     writer = members.select(F.col("value").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
+    for name in files.list_names(records.sparkSession, folder):
+        system, written = files.hadoop_path(records.sparkSession, f"{folder}/{name}")
+        final = f"{folder}/{name.removesuffix('.txt')}.warc.gz"
+        system.rename(written, files.hadoop_path(records.sparkSession, final)[1])
 
 
 def _parse(archive: BinaryIO) -> Iterator[dict]:
