@@ -18,6 +18,8 @@ SCHEMAS = {
 _FRUGAL_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch for Python is held several times over, and mostly outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
 
