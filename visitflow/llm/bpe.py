@@ -89,7 +89,8 @@ def encode(
     found = settle(_rare_words(texts, common).join(table, "word").drop("word", "uses"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     rare_ids = settle(found.groupBy(*_ROW_KEY).agg(in_order.alias("rare_ids")))
-    joined = lookup_join(_layouts(texts, common), rare_ids, _ROW_KEY, "left")
+    # A broadcast would put the Python steps on either side into one task, with a worker for each.
+    joined = lookup_join(_layouts(texts, common), rare_ids.hint("merge"), _ROW_KEY, "left")
     return joined.mapInArrow(lambda rows: map(finish, _assemble(rows, common.value[1])), schema)
 
 
