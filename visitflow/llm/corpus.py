@@ -34,10 +34,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Continue from a copy in the shared folder, and free the shuffle files that led to it."""
+def settle(rows: DataFrame, scoped: bool = True) -> DataFrame:
+    """:func:`materialize` the rows in the shared folder, and free the shuffles that led to them."""
     with changed_settings(rows.sparkSession, _FRUGAL_WRITING):
-        return materialize(rows)
+        return materialize(rows, scoped=scoped)
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
