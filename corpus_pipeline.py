@@ -15,6 +15,7 @@ from visitflow.llm.near_duplicates import drop_near_duplicates
 from visitflow.llm.packing import training_pieces
 from visitflow.llm.quality_rules import drop_low_quality, fit_quality_rules
 from visitflow.llm.repeated_passages import drop_repeats
+from visitflow.workspace import scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet to the shared folder."""
     rows = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        rows = settle(stage(spark, rows, sf_dir))
+        with scratch_scope(spark):
+            rows = settle(stage(spark, rows, sf_dir), scoped=False)
     return rows
