@@ -91,6 +91,21 @@ def test_a_large_group_costs_comparisons_in_proportion_to_its_size(spark, monkey
     assert sum(compared) < 10 * len(rows)
 
 
+def test_documents_that_share_only_boilerplate_are_not_paired(spark, monkeypatch):
+    tiled, pair_up = [], near_duplicates._tile_pairs
+
+    def counting(tiles, *rest):
+        tiled.append(tiles.count())
+        return pair_up(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_tile_pairs", counting)
+    rows = [(i, f"{prose(1, 100)} {numbered(100 * i, 100 * i + 20 + i % 9)}") for i in range(600)]
+    rows += [(600, rows[0][1].replace(" w19", " other")), (601, prose(1, 100)[50:])]
+    found = near_duplicate_components(documents(spark, rows), tile_rows=32)
+    assert_same_rows(found, all_pairs(rows))
+    assert sum(tiled) < 10 * len(rows)
+
+
 def test_stars_from_several_tasks_are_joined_up(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 4)
     rows = [(7 * i % 12, numbered(10 * i, 100 + 10 * i)) for i in range(12)]
@@ -100,7 +115,8 @@ def test_stars_from_several_tasks_are_joined_up(spark, monkeypatch):
 def test_one_whole_row_of_each_group_stays(spark):
     one, other = prose(1, 80), prose(2, 80)
     staying = [(1, one), (4, other), (6, None), (7, None), (None, one), (None, one)]
-    docs = with_clashing_columns(documents(spark, [*staying, (1, one), (2, one + " x"), (5, other)]))
+    going = [(1, one), (2, one + " x"), (5, other)]
+    docs = with_clashing_columns(documents(spark, staying + going))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), staying)

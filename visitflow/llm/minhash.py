@@ -85,7 +85,7 @@ class MinHash:
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The fields of :data:`SKETCH`. A signature is packed as one plane for each kept bit.
 
-        For ``parities``, shingles are hashed into classes, and a bit tells if a class's size is odd.
+        For ``parities``, shingles are hashed into classes, and a bit tells which have odd sizes.
         """
         sets = self.shingle_sets(texts)
         names = pa.array(map(str, range(self.minima)), pa.string())

@@ -7,6 +7,9 @@ A large group of copies never becomes all of its pairs:
    up nearly all of a group of near copies, at a cost in proportion to its size.
 3. Where a bucket still holds several components, pairs from different ones are compared by their
    signatures, in tiles of bounded size. The bucket's largest component never meets itself.
+
+Boilerplate can crowd a bucket with documents that are alike, yet not enough. Before step 3, those
+are dealt anew by their rarest shingles, which keeps every similar pair together and few others.
 """
 
 from __future__ import annotations
@@ -54,8 +57,16 @@ def near_duplicate_components(
     members = settle(_bucket_members(distinct))
     in_a_bucket = members.select("doc_id").distinct()
     texts = settle(texts_of(docs).join(in_a_bucket, "doc_id", "left_semi").distinct())
-    stars = _components(_confirmed(_pivot_pairs(members, distinct, minhash), texts, minhash))
-    tiles = _tiles(members, stars, tile_rows).join(distinct.drop("set_digest"), "doc_id")
+    with_pivots = settle(_pivot_pairs(members, distinct, minhash))
+    stars = _components(_confirmed(with_pivots, texts, minhash))
+    # Pivots have now met all members of their buckets.
+    placed = settle(
+        members.where(F.col("doc_id") != F.col("pivot"))
+        .join(stars, "doc_id", "left")
+        .select("bucket", F.coalesce("component_id", "doc_id").alias("component_id"), "doc_id")
+    )
+    placed = _without_crowds(placed, texts, minhash, tile_rows)
+    tiles = _tiles(placed, tile_rows).join(distinct.drop("set_digest"), "doc_id")
     bridges = _confirmed(settle(_tile_pairs(tiles, minhash)), texts, minhash)
 
     firsts = distinct.select("set_digest", F.col("doc_id").alias("one"))
@@ -127,37 +138,83 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     return _with_both_ends(pairs, texts, "text").mapInArrow(similar, _PAIR)
 
 
-def _tiles(members: DataFrame, components: DataFrame, tile_rows: int) -> DataFrame:
-    """(bucket, left, right, block, component_id, doc_id): who must still meet whom.
-
-    A bucket's members are dealt into blocks, first the strays and then those of its largest
-    component. A tile is a block of strays, ``left``, with itself or a later block, ``right``.
-    Pivots have met everybody and take no part.
-    """
-    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    placed = settle(
-        members.where(F.col("doc_id") != F.col("pivot"))
-        .join(components, "doc_id", "left")
-        .select("bucket", component_id, "doc_id")
-    )
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """Buckets of several components: the ``largest``, its ``mains`` and the other ``strays``."""
     size = F.col("count")
-    unsettled = (
+    return (
         placed.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
         .agg(
             F.max(F.struct(size, "component_id"))["component_id"].alias("largest"),
-            F.ceil(F.max(size) / tile_rows).alias("main_blocks"),
-            F.ceil((F.sum(size) - F.max(size)) / tile_rows).alias("stray_blocks"),
+            F.max(size).alias("mains"),
+            (F.sum(size) - F.max(size)).alias("strays"),
+        )
+        .where(F.col("strays") > 0)
+    )
+
+
+def _without_crowds(
+    placed: DataFrame, texts: DataFrame, minhash: MinHash, tile_rows: int
+) -> DataFrame:
+    """Exchange the unsettled buckets that overflow a tile for buckets of rare shingles."""
+    overflows = F.col("mains") + F.col("strays") > tile_rows
+    crowds = settle(_unsettled(placed).where(overflows).select("bucket"))
+    if crowds.isEmpty():
+        return placed
+    crowded = placed.join(crowds, "bucket").select("component_id", "doc_id").distinct()
+    dealt_anew = _rare_shingle_buckets(texts.join(crowded, "doc_id"), minhash)
+    return settle(placed.join(crowds, "bucket", "left_anti").unionByName(dealt_anew))
+
+
+def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """(bucket, component_id, doc_id), such that any two similar documents share a bucket.
+
+    This is prefix filtering (Xiao et al., 2008). With all shingles in one order, rarest first, two
+    sets overlap by no more than what either has left from their first shared shingle on. So a
+    document needs a shingle's bucket only while enough is left to match its smallest holder.
+    """
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            sets = minhash.shingle_sets(batch["text"])
+            sizes = np.array([len(each) for each in sets])
+            described = batch.drop_columns("text").append_column("size", pa.array(sizes))
+            repeated = described.take(np.repeat(np.arange(len(sets)), sizes))
+            yield repeated.append_column("bucket", pa.array(np.concatenate(sets).view(np.int64)))
+
+    shingles = settle(
+        docs.select("component_id", "doc_id", F.hash("text").alias("text_hash"), "text").mapInArrow(
+            list_shingles, "component_id long, doc_id long, text_hash int, size long, bucket long"
         )
-        .where(F.col("stray_blocks") > 0)
     )
-    strays, mains, draw = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
-    is_stray = F.col("component_id") != F.col("largest")
+    shared = (
+        shingles.groupBy("bucket")
+        .agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+        .where(F.col("holders") > 1)
+    )
+    commonest_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("holders"), "bucket")
+    left, size, percent = F.col("left"), F.col("size"), minhash.percent
+    return (
+        lookup_join(shingles, shared, ["bucket"])
+        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * left >= percent * (size + F.greatest(F.col("smallest") - left, F.lit(0))))
+        .select("bucket", "component_id", "doc_id")
+    )
+
+
+def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """(bucket, left, right, block, component_id, doc_id): who must still meet whom.
+
+    A bucket's members are dealt into blocks, first the strays and then those of its largest
+    component. A tile is a block of strays, ``left``, with itself or a later block, ``right``.
+    """
+    strays, mains = (F.ceil(F.col(members) / tile_rows) for members in ("strays", "mains"))
+    is_stray, draw = F.col("component_id") != F.col("largest"), F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     return (
-        lookup_join(placed, unsettled, ["bucket"])
+        lookup_join(placed, _unsettled(placed), ["bucket"])
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .select(
             "bucket",
@@ -211,9 +268,10 @@ def _tile_pairs(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             close &= minhash.could_be_similar(together, parities[one], parities[other])
             if close.any():
                 one, other = one[close], other[close]
-                # A pair that shares several buckets is reported from the first of them only.
-                band = (tile["buckets"][one] == tile["buckets"][other]).argmax(axis=1)
-                here = tile["buckets"][one, band] == tile["bucket"][0]
+                # A pair that shares several bands is reported from the first of them only.
+                is_this = tile["buckets"][one] == tile["bucket"][0]
+                first_shared = (tile["buckets"][one] == tile["buckets"][other]).argmax(axis=1)
+                here = first_shared >= is_this.argmax(axis=1)
                 yield ids[one[here]], ids[other[here]]
 
     def compare(batches: Batches) -> Batches:
