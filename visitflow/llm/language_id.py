@@ -104,13 +104,12 @@ def fit_text_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> TextMo
         number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
         shares = F.lit([max_rows / len(languages) / rows_of[language] for language in languages])
         drawn = labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 <= shares[number])
-        cells = (
+        cells = settle(
             drawn.select(number.alias("language"), "text")
             .mapInArrow(count_trigrams, "cell long, uses long")
             .groupBy("cell")
             .agg(F.sum("uses").alias("uses"))
-            .toArrow()
-        )
+        ).toArrow()
         counts.ravel()[cells["cell"].to_numpy()] = cells["uses"].to_numpy()
     counts[-1] = 1
     learned = counts.any(axis=1)
@@ -265,13 +264,17 @@ def identify_languages(
 def drop_unidentified(docs: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
     """The documents, unchanged, that are written in a ``wanted`` language, by default in any.
 
-    The model is learned from their own ``lang`` labels. Texts are scored twice, for the priors and
-    for the verdict, which costs less than storing them in between.
+    The model is learned from their own ``lang`` labels. A verdict depends only on text and source,
+    so those identify the rejected rows, whatever their ids.
     """
-    model = fit_text_model(docs)
-    evidence = document_evidence(spread(docs), model)
+    model, keys = fit_text_model(docs), ["digest", "source"]
+    evidence = document_evidence(spread(docs.select("text", "source")), model)
+    key = F.struct(F.md5("row.text").alias("digest"), "row.source")
+    evidence = settle(evidence.withColumn("row", key))
     judged = identify_languages(evidence, model, measure_surroundings(evidence, model), wanted)
-    return judged.where("kept").select("row.*")
+    rejected = settle(judged.where(~F.col("kept")).select("row.*").distinct())
+    keyed = docs.select(F.struct("*").alias("row"), F.md5("text").alias("digest"), "source")
+    return lookup_join(keyed, rejected, keys, "left_anti").select("row.*")
 
 
 def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
