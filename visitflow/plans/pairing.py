@@ -94,10 +94,13 @@ class RepeatSearch:
     def findings(self, baskets: DataFrame) -> DataFrame:
         """The diagnoses (``icd10``) and procedures (``operated``) of the baskets' visits.
 
-        Neither table has a date, so this cuts all of history down before anything is grouped.
+        Neither table has a date, so this cuts all of history down before anything is grouped. A
+        search over all of history has nothing to gain from that, and gets those of every visit.
         """
-        wanted = baskets.select(*self.scope, "vn").distinct()
         found = union_all([self.diagnoses, self.procedures.withColumn("operated", F.lit(True))])
+        if self.period.first is None:
+            return found
+        wanted = baskets.select(*self.scope, "vn").distinct()
         # Spark would split a semi join into one for each table, each with shuffles of its own.
         return lookup_join(found, wanted, wanted.columns)
 
