@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pyarrow as pa
+import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import AWKWARD, documents, prose, with_clashing_columns
@@ -23,6 +25,26 @@ def cut(spark, rows, units: Units = Units()) -> list[tuple]:
     return sorted(results, key=lambda result: (result[0] or 0, result[1] or ""))
 
 
+def assert_only_repeats_are_gone(rows, removed: dict, units: Units = Units()) -> None:
+    """Every repeated passage is gone whole, and no word outside a repeat as long as a line."""
+    seen = {units.line_words: {}, units.passage_words: {}}
+    for doc_id, text in sorted(rows):
+        found = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
+        words, cuts = [word[0].lower() for word in found], removed[doc_id]
+        gone = {i for i, w in enumerate(found) if any(a <= w.start() < b for a, b in cuts)}
+        may_go, must_go = set(), set()
+        for size, earlier in seen.items():
+            for i in range(len(words) - size + 1):
+                first = earlier.setdefault(hash(tuple(words[i : i + size])), (doc_id, i))
+                if first == (doc_id, i):
+                    continue
+                may_go.update(range(i, i + size))
+                if size == units.passage_words:
+                    after_first = first[1] + size if first[0] == doc_id else 0
+                    must_go.update(range(max(i, after_first), i + size))
+        assert must_go <= gone <= may_go
+
+
 def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     rows = [
         (9, "née 🙂\n ＳＥＥ  you\tsoon \r\nend"),
@@ -44,12 +66,12 @@ def test_a_passage_is_found_inside_a_line_and_when_wrapped_anew(spark):
     assert first == (*rows[0], [])
     for doc_id, text, removed in later:
         assert text.startswith(own[doc_id][0]) and text.endswith(own[doc_id][1])
-        assert len(removed) == 1 and len(set(text.split()) & set(passage)) <= 10
+        assert len(removed) == 1 and set(passage).isdisjoint(text.split())
 
 
 def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
     ((_, text, _),) = cut(spark, [(1, "ha " * 100_000)])
-    assert 40 <= len(text.split()) <= 50
+    assert len(text.split()) == 40
 
 
 def test_odd_rows(spark):
@@ -62,23 +84,28 @@ def test_odd_rows(spark):
     assert not len(Units().find(pa.array([""]))[0])
 
 
+@pytest.mark.parametrize("units", [Units(), Units(4, 6, 15), Units(8, 8, 8)])
+def test_overlapping_excerpts_of_one_text_go_whole(spark, units):
+    rng, source = random.Random(1), prose(1, 4000).split()
+
+    def excerpt() -> list[str]:
+        first = rng.randrange(len(source))
+        own = [str(rng.random()) for _ in range(rng.choice([0, 1, 5, 30]))]
+        return source[first : first + rng.randint(5, 120)] + own
+
+    texts = [excerpt() + excerpt() + excerpt() for _ in range(120)]
+    texts += rng.sample(texts, 20)
+    wrapped = ("".join(word + rng.choice(" " * 20 + "\n") for word in text) for text in texts)
+    rows = list(enumerate(wrapped))
+    removed = {doc_id: cuts for doc_id, _, cuts in cut(spark, rows, units)}
+    assert_only_repeats_are_gone(rows, removed, units)
+
+
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample):
-    results = {row.doc_id: row for row in texts_without_repeats(spark, sample).collect()}
-    seen = {20: {}, 50: {}}
-    for doc in read_table(spark, sample, "documents").orderBy("doc_id").collect():
-        found = list(re.finditer(r"[^\x20\x09-\x0D]+", doc.text))
-        words, removed = [word[0].lower() for word in found], results[doc.doc_id].removed
-        gone = {i for i, w in enumerate(found) if any(a <= w.start() < b for a, b in removed)}
-        may_go, must_go = set(), set()
-        for size, earlier in seen.items():
-            for i in range(len(words) - size + 1):
-                first = earlier.setdefault(hash(tuple(words[i : i + size])), (doc.doc_id, i))
-                if first != (doc.doc_id, i):
-                    after_first = first[1] + size if first[0] == doc.doc_id else 0
-                    may_go.update(range(i, i + size))
-                    must_go.update(range(max(i + 10, after_first), i + size - 10))
-        assert must_go <= gone <= may_go
-    assert sum(row.n_removed_chars for row in results.values()) > 0
+    results = texts_without_repeats(spark, sample).collect()
+    rows = read_table(spark, sample, "documents").select("doc_id", "text").collect()
+    assert_only_repeats_are_gone(rows, {row.doc_id: row.removed for row in results})
+    assert sum(row.n_removed_chars for row in results) > 0
 
 
 def test_no_documents_give_no_rows(spark, no_corpus):

@@ -6,7 +6,10 @@ corpus; the earliest occurrence of each stays and all others are cut out. There
 * **Lines** of at least ``line_words`` words. Shorter ones, such as headings, recur by chance.
 * **Stretches** of 40 words, for passages that were pasted into the middle of a line or wrapped
   anew, where no line is the same. They begin where the content says so (winnowing: Schleimer et
-  al., 2003), so every repeat of 50 words or more is cut out, but for at most ten at either end.
+  al., 2003), so every repeat of 50 words or more holds one within ten words of either end.
+
+A second pass does the same with all stretches near the ends of the cuts, wherever they begin. So a
+repeat of 50 words or more goes whole, although only one stretch in six is hashed elsewhere.
 """
 
 from __future__ import annotations
@@ -19,13 +22,13 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from visitflow.llm.corpus import read_table, settle, texts_of
-from visitflow.llm.ragged import owners_of, sliced
-from visitflow.llm.words import find_words, run_hashes, string_hashes
+from visitflow.llm.ragged import offsets_of, owners_of, ranges, sliced
+from visitflow.llm.words import Words, find_words, run_hashes, string_hashes, word_bounds
 from visitflow.operators.frames import spread
 from visitflow.operators.joins import lookup_join
 
@@ -49,19 +52,31 @@ class Units:
         if self.line_words < 1 or not 1 <= self.stretch_words <= self.passage_words:
             raise ValueError("units need a word at least, and a stretch must fit into a passage")
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Each unit's text, and its 96-bit digest, its bytes and whether that text had it before.
+    @property
+    def slack(self) -> int:
+        """How many words of a passage may lie on one side of its stretch."""
+        return self.passage_words - self.stretch_words
+
+    def find(
+        self, texts: pa.Array, around: pa.ListArray | None = None
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Each unit's text, and its 96-bit digest, its words and whether that text had it before.
 
         Units are equal if their words are, after compatibility normalisation and in lower case.
+        Given ascending word numbers for each text, they are the stretches that end ``around`` them.
         """
         words = find_words(texts)
         normalised = pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC"))
         high, low = (half[words.codes] for half in string_hashes(normalised))
-        owner, lines = owners_of(words.offsets), words.line_offsets()
-        long_lines = np.flatnonzero(np.diff(lines) >= self.line_words)
-        stretches = self._stretch_starts(high, owner)
-        firsts = np.concatenate([lines[long_lines], stretches])
-        ends = np.concatenate([lines[long_lines + 1], stretches + self.stretch_words])
+        owner = owners_of(words.offsets)
+        if around is None:
+            lines, stretches = words.line_offsets(), self._stretch_starts(high, owner)
+            long_lines = np.flatnonzero(np.diff(lines) >= self.line_words)
+            firsts = np.concatenate([lines[long_lines], stretches])
+            ends = np.concatenate([lines[long_lines + 1], stretches + self.stretch_words])
+        else:
+            ends = self._stretch_ends(words, around)
+            firsts = ends - self.stretch_words
 
         digests = run_hashes(high, firsts, ends)
         order = np.lexsort((firsts, digests))
@@ -75,12 +90,12 @@ class Units:
 
         real = np.flatnonzero(firsts < ends)
         real = real[np.argsort(firsts[real])]
-        text_start = words.byte_offsets[rows[real]]
+        text_start = words.offsets[rows[real]]
         return rows[real], {
             "digest_high": digests[real].view(np.int64),
             "digest_low": checks[real].astype(np.int32),
-            "start": (words.starts[firsts[real]] - text_start).astype(np.int32),
-            "end": (words.ends[ends[real] - 1] - text_start).astype(np.int32),
+            "start": (firsts[real] - text_start).astype(np.int32),
+            "end": (ends[real] - text_start).astype(np.int32),
             "again": again[real],
         }
 
@@ -99,16 +114,25 @@ class Units:
         chosen[passages + choices.argmin(axis=1)[passages]] = True
         return np.flatnonzero(chosen)
 
+    def _stretch_ends(self, words: Words, around: pa.ListArray) -> np.ndarray:
+        """The end of every stretch within ``slack`` of one of its text's word numbers, once."""
+        rows = owners_of(offsets_of(around.value_lengths().to_numpy()))
+        centres = words.offsets[rows] + around.flatten().to_numpy()
+        lowest = np.maximum(centres - self.slack, words.offsets[rows] + self.stretch_words)
+        beyond = np.minimum(centres + self.slack, words.offsets[rows + 1]) + 1
+        lowest[1:] = np.maximum(lowest[1:], beyond[:-1])
+        return ranges(lowest, np.maximum(beyond - lowest, 0))
 
-def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
-    """(doc_id, text_hash, start, end): the bytes of each unit that is not its digest's earliest."""
+
+def _shared_units(texts: DataFrame, units: Units) -> DataFrame:
+    """The units whose digest occurs more than once. Each but the earliest ``is_repeat``."""
+    arguments = [name for name in ("text", "around") if name in texts.columns]
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            rows, columns = units.find(batch["text"])
+            rows, columns = units.find(*batch.select(arguments).columns)
             yield pa.record_batch({key: batch[key].take(rows) for key in _ROW_KEY} | columns)
 
-    texts = spread(texts_of(docs).dropna(subset="doc_id")).withColumn("text_hash", F.hash("text"))
     found = settle(texts.mapInArrow(list_units, f"{_UNIT}, again boolean"))
     repeated = settle(
         found.groupBy(*_DIGEST)
@@ -117,11 +141,45 @@ def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
         .drop("uses")
     )
     is_repeat = F.col("again") | (F.col("doc_id") > F.col("earliest"))
-    return found.join(repeated, _DIGEST).where(is_repeat).select(*_ROW_KEY, "start", "end")
+    shared = found.join(repeated, _DIGEST).withColumn("is_repeat", is_repeat)
+    return settle(shared.drop("again", "earliest"))
+
+
+def _outermost_digests(repeats: DataFrame, slack: int) -> DataFrame:
+    """The digests of the repeats that have a surviving word within ``slack`` words of them."""
+    start, end, cut_start = F.col("start"), F.col("end"), F.col("cut_start")
+    in_order = Window.partitionBy(*_ROW_KEY).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    near_start = (cut_start > 0) & (start - cut_start < slack)
+    return (
+        repeats.distinct()
+        .withColumn("opening", F.when(F.coalesce(reached, F.lit(-1)) < start, start))
+        .withColumn("cut_start", F.max("opening").over(in_order))
+        .withColumn("cut_end", F.max(end).over(Window.partitionBy(*_ROW_KEY, cut_start)))
+        .where(near_start | (F.col("cut_end") - end < slack))
+        .select(*_DIGEST)
+        .distinct()
+    )
+
+
+def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
+    """(doc_id, text_hash, start, end): the words of each unit that is not its digest's earliest."""
+    texts = spread(texts_of(docs).dropna(subset="doc_id")).withColumn("text_hash", F.hash("text"))
+    coarse = _shared_units(texts, units)
+    # Earlier occurrences are looked at again too, since a longer match needs both of its sides.
+    places = settle(
+        coarse.join(settle(_outermost_digests(coarse.where("is_repeat"), units.slack)), _DIGEST)
+        .groupBy(*_ROW_KEY)
+        .agg(F.sort_array(F.collect_set("end")).alias("around"))
+    )
+    fine = _shared_units(texts.join(places, _ROW_KEY), units)
+    return coarse.union(fine).where("is_repeat").select(*_ROW_KEY, "start", "end")
 
 
 def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray) -> dict:
-    """The text without the given bytes, and what is gone in code points. Starts are ascending."""
+    """The text without the given words, and what is gone in code points. Starts are ascending."""
+    word_starts, word_ends = word_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    starts, ends = word_starts[starts], word_ends[ends - 1]
     reached = np.maximum.accumulate(ends)
     gaps = np.flatnonzero(starts[1:] > reached[:-1])
     cuts: list[tuple[int, int]] = []
@@ -157,7 +215,7 @@ def cut_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     an id take nothing from each other. A null text, and a row without an id, stay as they are.
     """
     spans = (
-        settle(_repeated_spans(docs, units))
+        _repeated_spans(docs, units)
         .groupBy(*_ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )

@@ -35,15 +35,24 @@ class Words:
         return np.union1d(after_line_feed, self.offsets)
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Split at spaces and at the control characters from tab to carriage return."""
-    data, byte_offsets = bytes_of(texts)
-    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+def _is_in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
+def word_bounds(data: np.ndarray, byte_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which words start and end, in texts that begin at ``byte_offsets``."""
+    inside = _is_in_word(data)
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[byte_offsets] = True
-    starts, ends = np.flatnonzero(edge[:-1] & inside), np.flatnonzero(edge[1:] & inside) + 1
-    encoded = as_strings(data[inside], offsets_of(ends - starts)).dictionary_encode()
+    return np.flatnonzero(edge[:-1] & inside), np.flatnonzero(edge[1:] & inside) + 1
+
+
+def find_words(texts: pa.Array) -> Words:
+    """Split at spaces and at the control characters from tab to carriage return."""
+    data, byte_offsets = bytes_of(texts)
+    starts, ends = word_bounds(data, byte_offsets)
+    encoded = as_strings(data[_is_in_word(data)], offsets_of(ends - starts)).dictionary_encode()
     offsets = np.searchsorted(starts, byte_offsets)
     return Words(
         data, byte_offsets, starts, ends, offsets, encoded.indices.to_numpy(), encoded.dictionary
