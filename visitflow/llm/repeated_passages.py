@@ -8,8 +8,8 @@ corpus; the earliest occurrence of each stays and all others are cut out. There
   anew, where no line is the same. They begin where the content says so (winnowing: Schleimer et
   al., 2003), so every repeat of 50 words or more holds one within ten words of either end.
 
-A second pass does the same with all stretches near the ends of the cuts, wherever they begin. So a
-repeat of 50 words or more goes whole, although only one stretch in six is hashed elsewhere.
+A second pass does the same with the stretches that reach just beyond a cut, wherever they begin. So
+a repeat of 50 words or more goes whole, although only one stretch in six is hashed elsewhere.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from visitflow.llm.ragged import offsets_of, owners_of, ranges, sliced
 from visitflow.llm.words import Words, find_words, run_hashes, string_hashes, word_bounds
 from visitflow.operators.frames import spread
 from visitflow.operators.joins import lookup_join
+from visitflow.session import RUNTIME_SETTINGS, changed_settings
 
 _DIGEST = ["digest_high", "digest_low"]
 # Rows are told apart by their text too, since ids may be repeated.
@@ -63,7 +64,7 @@ class Units:
         """Each unit's text, and its 96-bit digest, its words and whether that text had it before.
 
         Units are equal if their words are, after compatibility normalisation and in lower case.
-        Given ascending word numbers for each text, they are the stretches that end ``around`` them.
+        Given ascending ranges of word numbers, they are all stretches that end ``around`` there.
         """
         words = find_words(texts)
         normalised = pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC"))
@@ -107,20 +108,22 @@ class Units:
             return passages
         firsts = np.arange(len(hashes) - self.stretch_words + 1)
         stretches = run_hashes(hashes, firsts, firsts + self.stretch_words)
-        choices = np.lib.stride_tricks.sliding_window_view(
-            stretches.astype(np.uint32), self.passage_words - self.stretch_words + 1
-        )
+        # Each step doubles the number of stretches that ``least`` is the least of.
+        least, seen = stretches << 32 | firsts.view(np.uint64), 1
+        while seen <= self.slack:
+            step = min(seen, self.slack + 1 - seen)
+            least, seen = np.minimum(least[:-step], least[step:]), seen + step
         chosen = np.zeros(len(hashes), bool)
-        chosen[passages + choices.argmin(axis=1)[passages]] = True
+        chosen[least[passages].astype(np.uint32)] = True
         return np.flatnonzero(chosen)
 
     def _stretch_ends(self, words: Words, around: pa.ListArray) -> np.ndarray:
-        """The end of every stretch within ``slack`` of one of its text's word numbers, once."""
+        """The end of every stretch that ends in one of its text's ranges, once."""
         rows = owners_of(offsets_of(around.value_lengths().to_numpy()))
-        centres = words.offsets[rows] + around.flatten().to_numpy()
-        lowest = np.maximum(centres - self.slack, words.offsets[rows] + self.stretch_words)
-        beyond = np.minimum(centres + self.slack, words.offsets[rows + 1]) + 1
-        lowest[1:] = np.maximum(lowest[1:], beyond[:-1])
+        first, last = (field.to_numpy() for field in around.flatten().flatten())
+        lowest = words.offsets[rows] + np.maximum(first, self.stretch_words)
+        beyond = np.minimum(words.offsets[rows] + last, words.offsets[rows + 1]) + 1
+        lowest[1:] = np.maximum(lowest[1:], np.maximum.accumulate(beyond)[:-1])
         return ranges(lowest, np.maximum(beyond - lowest, 0))
 
 
@@ -145,35 +148,50 @@ def _shared_units(texts: DataFrame, units: Units) -> DataFrame:
     return settle(shared.drop("again", "earliest"))
 
 
-def _outermost_digests(repeats: DataFrame, slack: int) -> DataFrame:
-    """The digests of the repeats that have a surviving word within ``slack`` words of them."""
+def _outermost(repeats: DataFrame, slack: int) -> DataFrame:
+    """Merge repeats into cuts, and keep those within ``slack`` of ``cut_start`` or ``cut_end``."""
     start, end, cut_start = F.col("start"), F.col("end"), F.col("cut_start")
     in_order = Window.partitionBy(*_ROW_KEY).orderBy(start)
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    near_start = (cut_start > 0) & (start - cut_start < slack)
+    earlier, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    opening = F.when(F.coalesce(F.max(end).over(earlier), F.lit(-1)) < start, start)
     return (
         repeats.distinct()
-        .withColumn("opening", F.when(F.coalesce(reached, F.lit(-1)) < start, start))
-        .withColumn("cut_start", F.max("opening").over(in_order))
+        .withColumn("cut_start", opening)
+        .withColumn("cut_start", F.max(cut_start).over(so_far))
         .withColumn("cut_end", F.max(end).over(Window.partitionBy(*_ROW_KEY, cut_start)))
-        .where(near_start | (F.col("cut_end") - end < slack))
-        .select(*_DIGEST)
-        .distinct()
+        .where(F.least(start - cut_start, F.col("cut_end") - end) < max(slack, 1))
+    )
+
+
+def _shifts_beyond_cuts(outermost: DataFrame, slack: int) -> DataFrame:
+    """For each digest and side, the shifts from ``least`` to ``most`` that lead out of some cut."""
+    before, after = F.col("start") - F.col("cut_start"), F.col("cut_end") - F.col("end")
+    backwards = [F.lit(-slack), F.when(F.col("cut_start") > 0, -before - 1)]
+    both_sides = F.stack(F.lit(2), *backwards, after + 1, F.lit(slack)).alias("least", "most")
+    return (
+        outermost.select(*_DIGEST, both_sides)
+        .where(F.col("least") <= F.col("most"))
+        .groupBy(*_DIGEST, (F.col("most") > 0).alias("forwards"))
+        .agg(F.min("least").alias("least"), F.max("most").alias("most"))
     )
 
 
 def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
-    """(doc_id, text_hash, start, end): the words of each unit that is not its digest's earliest."""
+    """(doc_id, text_hash, start, end): runs of words that occurred earlier. They may overlap."""
     texts = spread(texts_of(docs).dropna(subset="doc_id")).withColumn("text_hash", F.hash("text"))
-    coarse = _shared_units(texts, units)
-    # Earlier occurrences are looked at again too, since a longer match needs both of its sides.
-    places = settle(
-        coarse.join(settle(_outermost_digests(coarse.where("is_repeat"), units.slack)), _DIGEST)
-        .groupBy(*_ROW_KEY)
-        .agg(F.sort_array(F.collect_set("end")).alias("around"))
-    )
-    fine = _shared_units(texts.join(places, _ROW_KEY), units)
-    return coarse.union(fine).where("is_repeat").select(*_ROW_KEY, "start", "end")
+    shifted = F.struct(*((F.col("end") + F.col(by)).alias(by) for by in ("least", "most")))
+    with changed_settings(docs.sparkSession, RUNTIME_SETTINGS):
+        coarse = _shared_units(texts, units)
+        outermost = settle(_outermost(coarse.where("is_repeat"), units.slack))
+        # Earlier occurrences are looked at again too, since a longer match needs both of its sides.
+        places = settle(
+            coarse.join(settle(_shifts_beyond_cuts(outermost, units.slack)), _DIGEST)
+            .groupBy(*_ROW_KEY)
+            .agg(F.sort_array(F.collect_set(shifted)).alias("around"))
+        )
+        fine = _shared_units(texts.join(places, _ROW_KEY), units)
+    cuts = outermost.select(*_ROW_KEY, "cut_start", "cut_end")
+    return fine.where("is_repeat").select(*_ROW_KEY, "start", "end").union(cuts)
 
 
 def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray) -> dict:
