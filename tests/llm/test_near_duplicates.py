@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -106,6 +107,23 @@ def test_documents_that_share_only_boilerplate_are_not_paired(spark, monkeypatch
     assert sum(tiled) < 10 * len(rows)
 
 
+def test_few_strays_meet_a_large_component_once_each_in_small_tiles(spark):
+    placed = spark.range(1040).selectExpr(
+        "7L AS bucket", "greatest(id, 999) AS component_id", "id AS doc_id"
+    )
+    tiles = defaultdict(list)
+    for row in near_duplicates._tiles(placed, 1024).collect():
+        tiles[row.left, row.right].append(row)
+    met = [
+        (one.doc_id, other.doc_id)
+        for (left, right), rows in tiles.items()
+        for one, other in combinations(sorted(rows, key=lambda row: row.doc_id), 2)
+        if {one.block, other.block} == {left, right}
+    ]
+    assert sorted(met) == [pair for pair in combinations(range(1040), 2) if pair[1] >= 1000]
+    assert max(map(len, tiles.values())) < 250
+
+
 def test_stars_from_several_tasks_are_joined_up(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 4)
     rows = [(7 * i % 12, numbered(10 * i, 100 + 10 * i)) for i in range(12)]

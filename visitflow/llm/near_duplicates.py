@@ -208,8 +208,13 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
 
     A bucket's members are dealt into blocks, first the strays and then those of its largest
     component. A tile is a block of strays, ``left``, with itself or a later block, ``right``.
+
+    Tiles are about square: a few strays are cheap to copy, so the component that they meet is cut
+    into more blocks. That spreads it over more tasks, and the copies weigh no more than it does.
     """
-    strays, mains = (F.ceil(F.col(members) / tile_rows) for members in ("strays", "mains"))
+    least_rows = F.lit(math.ceil(tile_rows / 8))
+    main_rows = F.least(F.greatest("strays", least_rows), F.lit(tile_rows))
+    strays, mains = F.ceil(F.col("strays") / tile_rows), F.ceil(F.col("mains") / main_rows)
     is_stray, draw = F.col("component_id") != F.col("largest"), F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
