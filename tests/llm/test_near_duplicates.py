@@ -60,6 +60,20 @@ def test_the_estimate_is_corrected_for_chance_agreement(bits):
         assert all((estimates >= minhash.least_estimate) == (similarity >= 0.75))
 
 
+@pytest.mark.parametrize(("shared", "shingles"), [(3, 4), (6, 8)])
+def test_short_texts_that_are_just_similar_are_all_linked(spark, shared, shingles):
+    # No word is in two pairs, so each pair can be compared by itself.
+    pairs = [
+        [(first + size, numbered(first, first + size + 4)) for size in (shared, shingles)]
+        for first in range(0, 300_000, 100)
+    ]
+    expected = [row for pair in pairs for row in all_pairs(pair)]
+    assert sum(kept for *_, kept in expected) == len(pairs)
+    found = near_duplicate_components(documents(spark, [row for pair in pairs for row in pair]))
+    assert found.where("kept").count() == len(pairs)
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("tile_rows", [3, 1024])
 def test_groups_are_those_of_comparing_all_pairs(spark, tile_rows):
     rng = random.Random(1)

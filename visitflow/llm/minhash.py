@@ -1,8 +1,8 @@
 """Shingle sets and their b-bit MinHash signatures.
 
 See Li and König, "b-Bit Minwise Hashing" (2010). Two sets share a minimum with a probability equal
-to their Jaccard similarity. Only the lowest bits of each minimum are kept, so unequal minima agree
-by chance once in ``2**bits``, which the estimate corrects for.
+to their Jaccard similarity. Only the lowest bits of a hash of each minimum are kept, so unequal
+minima agree by chance once in ``2**bits``, which the estimate corrects for.
 """
 
 from __future__ import annotations
@@ -27,6 +27,13 @@ _PARITY_BITS = 1024
 _HASHED_AT_ONCE = 128
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """MurmurHash3's 32-bit finalizer: one to one, and every bit depends on all bits of a value."""
+    values = (values ^ values >> 16) * np.uint32(0x85EBCA6B)
+    values = (values ^ values >> 13) * np.uint32(0xC2B2AE35)
+    return values ^ values >> 16
+
+
 @dataclass(frozen=True)
 class MinHash:
     """Texts are similar if they share ``percent`` of all their shingles of ``shingle_words``.
@@ -105,7 +112,10 @@ class MinHash:
         numbered = (minima[:, :banded] | np.arange(1, banded + 1, dtype=np.uint64) << 32).ravel()
         firsts = np.arange(0, len(numbered), self.band_rows)
         buckets = run_hashes(numbered, firsts, firsts + self.band_rows).view(np.int64)
-        planes = [np.packbits(minima >> bit & 1, axis=1) for bit in range(self.bits)]
+        # A product's lowest bits depend on its factors' lowest bits alone. Unmixed, those of two
+        # shingles would agree under all permutations or under none.
+        mixed = _mixed(minima)
+        planes = [np.packbits(mixed >> bit & 1, axis=1) for bit in range(self.bits)]
         fields = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "set_digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
