@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -25,14 +26,32 @@ def cut(spark, rows, units: Units = Units()) -> list[tuple]:
     return sorted(results, key=lambda result: (result[0] or 0, result[1] or ""))
 
 
+def boilerplate_words(rows, units: Units) -> dict[int, set[int]]:
+    """The numbers of each text's words in later occurrences of short lines that many texts have."""
+    places, later = defaultdict(list), defaultdict(set)
+    for doc_id, text in sorted(rows):
+        first = 0
+        for line in text.lower().split("\n"):
+            words = tuple(re.findall(r"[^\x20\x09-\x0D]+", line))
+            if len(words) < units.line_words:
+                places[words].append((doc_id, first))
+            first += len(words)
+    for words, found in places.items():
+        if len(dict(found)) >= units.boilerplate_docs:
+            for doc_id, first in found[1:]:
+                later[doc_id].update(range(first, first + len(words)))
+    return later
+
+
 def assert_only_repeats_are_gone(rows, removed: dict, units: Units = Units()) -> None:
-    """Every repeated passage is gone whole, and no word outside a repeat as long as a line."""
+    """Repeated passages and boilerplate are gone whole, and else only repeats as long as a line."""
+    boilerplate = boilerplate_words(rows, units)
     seen = {units.line_words: {}, units.passage_words: {}}
     for doc_id, text in sorted(rows):
         found = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
         words, cuts = [word[0].lower() for word in found], removed[doc_id]
         gone = {i for i, w in enumerate(found) if any(a <= w.start() < b for a, b in cuts)}
-        may_go, must_go = set(), set()
+        may_go, must_go = set(boilerplate[doc_id]), set(boilerplate[doc_id])
         for size, earlier in seen.items():
             for i in range(len(words) - size + 1):
                 first = earlier.setdefault(hash(tuple(words[i : i + size])), (doc_id, i))
@@ -58,6 +77,17 @@ def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     ]
 
 
+def test_a_short_line_goes_once_many_documents_have_it(spark):
+    # The footer and the headings are made up for the test.
+    footer = "All rights reserved."
+    own = {i: f"Summary\ntext {i}\n" for i in range(1, 10)} | {10: "text 10\n"}
+    untouched = [(11, "Note\n" * 12), *[(12, "Note")] * 12, (13, f"It says: {footer}")]
+    rows = [(i, text + footer) for i, text in own.items()]
+    rows[0] = (1, f"{own[1]}{footer}\n{footer.upper()}")
+    expected = own | {1: f"{own[1]}{footer}\n"}
+    assert [row[:2] for row in cut(spark, rows + untouched)] == [*expected.items(), *untouched]
+
+
 def test_a_passage_is_found_inside_a_line_and_when_wrapped_anew(spark):
     passage = [f"p{i}" for i in range(50)]
     own = {i: (prose(i, 30), prose(100 + i, 30)) for i in range(1, 9)}

@@ -3,7 +3,8 @@
 Each text is cut into units, which are normalised and hashed. The digests are grouped over the whole
 corpus; the earliest occurrence of each stays and all others are cut out. There are two kinds:
 
-* **Lines** of at least ``line_words`` words. Shorter ones, such as headings, recur by chance.
+* **Lines**. Those of fewer than ``line_words`` words, such as headings, can recur by chance, so
+  they count as repeats only if ``boilerplate_docs`` documents or more have them.
 * **Stretches** of 40 words, for passages that were pasted into the middle of a line or wrapped
   anew, where no line is the same. They begin where the content says so (winnowing: Schleimer et
   al., 2003), so every repeat of 50 words or more holds one within ten words of either end.
@@ -22,7 +23,7 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -37,6 +38,7 @@ _DIGEST = ["digest_high", "digest_low"]
 # Rows are told apart by their text too, since ids may be repeated.
 _ROW_KEY = ["doc_id", "text_hash"]
 _UNIT = "doc_id long, text_hash int, digest_high long, digest_low int, start int, end int"
+_FOUND = f"{_UNIT}, again boolean, short boolean"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CLEANED = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
 
@@ -48,6 +50,7 @@ class Units:
     line_words: int = 20
     stretch_words: int = 40
     passage_words: int = 50
+    boilerplate_docs: int = 10
 
     def __post_init__(self) -> None:
         if self.line_words < 1 or not 1 <= self.stretch_words <= self.passage_words:
@@ -65,6 +68,7 @@ class Units:
 
         Units are equal if their words are, after compatibility normalisation and in lower case.
         Given ascending ranges of word numbers, they are all stretches that end ``around`` there.
+        Lines of fewer than ``line_words`` words are marked as ``short``.
         """
         words = find_words(texts)
         normalised = pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC"))
@@ -72,16 +76,17 @@ class Units:
         owner = owners_of(words.offsets)
         if around is None:
             lines, stretches = words.line_offsets(), self._stretch_starts(high, owner)
-            long_lines = np.flatnonzero(np.diff(lines) >= self.line_words)
-            firsts = np.concatenate([lines[long_lines], stretches])
-            ends = np.concatenate([lines[long_lines + 1], stretches + self.stretch_words])
+            firsts = np.concatenate([lines[:-1], stretches])
+            ends = np.concatenate([lines[1:], stretches + self.stretch_words])
+            short = np.pad(np.diff(lines) < self.line_words, (0, len(stretches)))
         else:
             ends = self._stretch_ends(words, around)
-            firsts = ends - self.stretch_words
+            firsts, short = ends - self.stretch_words, np.zeros(len(ends), bool)
 
-        digests = run_hashes(high, firsts, ends)
+        # A short line is not the same unit as a stretch of the same words.
+        digests = run_hashes(high, firsts, ends) ^ short
         order = np.lexsort((firsts, digests))
-        firsts, ends, digests = firsts[order], ends[order], digests[order]
+        firsts, ends, digests, short = firsts[order], ends[order], digests[order], short[order]
         checks, rows = run_hashes(low, firsts, ends), owner[firsts]
         again = np.zeros(len(rows), bool)
         again[1:] = (digests[1:] == digests[:-1]) & (rows[1:] == rows[:-1])
@@ -98,6 +103,7 @@ class Units:
             "start": (firsts[real] - text_start).astype(np.int32),
             "end": (ends[real] - text_start).astype(np.int32),
             "again": again[real],
+            "short": short[real],
         }
 
     def _stretch_starts(self, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -127,8 +133,8 @@ class Units:
         return ranges(lowest, np.maximum(beyond - lowest, 0))
 
 
-def _shared_units(texts: DataFrame, units: Units) -> DataFrame:
-    """The units whose digest occurs more than once. Each but the earliest ``is_repeat``."""
+def _found_units(texts: DataFrame, units: Units) -> DataFrame:
+    """A row for each unit of each text."""
     arguments = [name for name in ("text", "around") if name in texts.columns]
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,16 +142,20 @@ def _shared_units(texts: DataFrame, units: Units) -> DataFrame:
             rows, columns = units.find(*batch.select(arguments).columns)
             yield pa.record_batch({key: batch[key].take(rows) for key in _ROW_KEY} | columns)
 
-    found = settle(texts.mapInArrow(list_units, f"{_UNIT}, again boolean"))
+    return settle(texts.mapInArrow(list_units, _FOUND))
+
+
+def _shared_units(found: DataFrame, often_enough: Column) -> DataFrame:
+    """The units whose digest occurs ``often_enough``. Each but the earliest ``is_repeat``."""
     repeated = settle(
         found.groupBy(*_DIGEST)
-        .agg(F.min("doc_id").alias("earliest"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-        .drop("uses")
+        .agg(F.min("doc_id").alias("earliest"), often_enough.alias("often_enough"))
+        .where("often_enough")
+        .drop("often_enough")
     )
     is_repeat = F.col("again") | (F.col("doc_id") > F.col("earliest"))
     shared = found.join(repeated, _DIGEST).withColumn("is_repeat", is_repeat)
-    return settle(shared.drop("again", "earliest"))
+    return settle(shared.drop("again", "short", "earliest"))
 
 
 def _outermost(repeats: DataFrame, slack: int) -> DataFrame:
@@ -180,8 +190,11 @@ def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
     """(doc_id, text_hash, start, end): runs of words that occurred earlier. They may overlap."""
     texts = spread(texts_of(docs).dropna(subset="doc_id")).withColumn("text_hash", F.hash("text"))
     shifted = F.struct(*((F.col("end") + F.col(by)).alias(by) for by in ("least", "most")))
+    twice, widespread = F.count("*") > 1, F.count_distinct("doc_id") >= units.boilerplate_docs
     with changed_settings(docs.sparkSession, RUNTIME_SETTINGS):
-        coarse = _shared_units(texts, units)
+        found = _found_units(texts, units)
+        boilerplate = _shared_units(found.where(F.col("short")), widespread)
+        coarse = _shared_units(found.where(~F.col("short")), twice)
         outermost = settle(_outermost(coarse.where("is_repeat"), units.slack))
         # Earlier occurrences are looked at again too, since a longer match needs both of its sides.
         places = settle(
@@ -189,9 +202,9 @@ def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
             .groupBy(*_ROW_KEY)
             .agg(F.sort_array(F.collect_set(shifted)).alias("around"))
         )
-        fine = _shared_units(texts.join(places, _ROW_KEY), units)
+        fine = _shared_units(_found_units(texts.join(places, _ROW_KEY), units), twice)
     cuts = outermost.select(*_ROW_KEY, "cut_start", "cut_end")
-    return fine.where("is_repeat").select(*_ROW_KEY, "start", "end").union(cuts)
+    return fine.union(boilerplate).where("is_repeat").select(*_ROW_KEY, "start", "end").union(cuts)
 
 
 def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray) -> dict:
