@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.building import HOME, PowerCut, power_cut, write_tables
 from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
@@ -13,6 +16,7 @@ from visitflow.delivery.records import InvalidRecords
 from visitflow.plans.repeats_sql import REMED_SUMMARY
 from visitflow.plans.visit_types_sql import VISIT_TYPE_DAILY
 from visitflow.reports import REMED, VISIT_TYPE
+from visitflow.session import changed_settings
 from visitflow.sinks.stored_table import StoredTable
 from visitflow.sources.extract import extract_tables
 from visitflow.sources.schemas import REPORT_COLUMNS
@@ -123,6 +127,41 @@ def test_the_visit_summary_is_divided_by_month_and_replaced_whole(spark, awkward
     assert visit_summary_table(spark, empty, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("shares_per_core", [2, 4])
+def test_a_larger_visit_summary_gets_more_tasks_not_larger_ones(
+    spark, empty, monkeypatch, shares_per_core
+):
+    tasks = shares_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * tasks).selectExpr(
+        "id AS visit_id",
+        "id AS line_id",
+        "string(id) AS vn",
+        "'10001' AS hcode",
+        "DATE '2026-04-01' AS vstdate",
+        "'A' AS icode",
+        "2 AS qty",
+        "3 AS unitprice",
+    )
+    made = open_tables(spark, {"ovst": rows, "opitemrece": rows})
+    tables = open_tables(spark, empty).replacing(ovst=made["ovst"], opitemrece=made["opitemrece"])
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments):
+        writer._df.collect()
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    monkeypatch.setattr("visitflow.session.ROWS_PER_TASK", 100, raising=False)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        summary = visit_summary_table(spark, tables)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    (plan,) = plans
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan)) == {str(tasks)}
+    assert "coalesced" not in plan
+    assert summary.agg(F.count("*"), F.sum("billed_amount")).first() == (100 * tasks, 600 * tasks)
+
+
 def test_both_reports_refresh_from_an_extract_of_the_report_columns(spark, awkward, tmp_path):
     tables = open_tables(spark, awkward)
     bare = {name: tables[name].select(*columns) for name, columns in REPORT_COLUMNS.items()}

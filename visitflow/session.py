@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Hash tables over this many narrow rows take a task a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def build_session(
@@ -59,3 +62,17 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def settings_for_rows(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Runtime settings that give so many rows more tasks, not larger ones, in scans and shuffles.
+
+    A grouping that hardly reduces its rows holds a task's whole share in memory. Spark sizes that
+    share by compressed bytes, many times smaller, and never exceeds the set number of partitions.
+    """
+    tasks = str(max(ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism))
+    return {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }

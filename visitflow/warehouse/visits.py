@@ -11,6 +11,7 @@ from visitflow.operators.frames import union_all
 from visitflow.operators.joins import lookup_join
 from visitflow.operators.keyed import last_row, latest_per_key
 from visitflow.periods import Period
+from visitflow.session import changed_settings, settings_for_rows
 from visitflow.sinks.stored_table import StoredTable, by_month
 from visitflow.sources.tables import Source, Tables, open_tables
 from visitflow.workspace import new_folder
@@ -18,6 +19,8 @@ from visitflow.workspace import new_folder
 EDIT_ORDER = ("edited_at", "edit_id")
 EDITABLE = ("hcode", "vstdate", "ovstist")
 
+_SUMMARIZED = ("ovst", "opitemrece", "ovstdiag", "doctor_operation")
+
 
 def deciding_edits(edits: DataFrame) -> DataFrame:
     """The last edit of each visit by the time it was made, whenever it arrived."""
@@ -95,7 +98,8 @@ def visit_summary_table(
 ) -> DataFrame:
     """Store one row per visit with its drugs, charges, diagnoses and procedures, by month.
 
-    Details belong to every visit with their visit number, and copies of a row count once.
+    Details belong to every visit with their visit number, and copies of a row count once. The
+    number of tasks follows the largest table, so that the memory of each does not grow with it.
     """
     tables = open_tables(spark, source)
     visit_date = F.to_date("vstdate").alias("visit_date")
@@ -108,7 +112,9 @@ def visit_summary_table(
     )
     path = target or new_folder(spark, "visit_summary")
     table = StoredTable(spark, path, partitioning=by_month("visit_date"))
-    table.replace(summary)
+    largest = max(tables[name].count() for name in _SUMMARIZED)
+    with changed_settings(spark, settings_for_rows(spark, largest)):
+        table.replace(summary)
     return table.read()
 
 
