@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.comparing import as_tuples, assert_same_rows
 from visitflow.delivery.export import export_json_lines
 from visitflow.delivery.receipts import decode_receipts, delivery_outcomes
 from visitflow.operators.joins import lookup_join
@@ -169,6 +171,64 @@ def test_the_repeat_search_splits_a_patient_with_a_third_of_all_visits(spark):
         assert re.search(r"Join\(skew=true\).*hn.*vstdate", plan_of(repeats))
 
 
+def chronic_visits(spark, visits: DataFrame):
+    """Tables in which the given visits all have the same drug and diagnosis, and no procedure."""
+    rows = visits.selectExpr("*", "'A' AS icode", "1 AS qty", "'I10' AS icd10")
+    frames = {"drugitems": F.broadcast(rows.limit(1)), "doctor_operation": rows.limit(0)}
+    return open_tables(spark, frames | dict.fromkeys(["opitemrece", "ovstdiag"], rows))
+
+
+@pytest.fixture
+def copies(monkeypatch):
+    """The number of rows and the final plan of everything that is written."""
+    noted, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        noted.append((writer._df.toArrow().num_rows, plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return noted
+
+
+def test_a_short_period_copies_only_the_baskets_that_it_compares(spark, copies):
+    # A hundred patients came in February and March, and only one of them again in April.
+    visits = spark.range(201).selectExpr(
+        "string(id % 100) AS hn",
+        "string(id) AS vn",
+        "add_months(DATE '2026-02-20', int(id div 100)) AS vstdate",
+    )
+    repeats = RepeatSearch(chronic_visits(spark, visits), RESTATED_PERIOD).repeats()
+    assert as_tuples(repeats.select("hn", "vn", "prior_vn")) == [("0", "200", "100")]
+    assert {size for size, _ in copies} == {2}
+
+
+def test_a_short_period_splits_a_crowded_day_in_any_session(spark, copies):
+    visits = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'walk-in', string(id)) AS hn",
+        "sha1(string(id)) AS vn",
+        "if(id = 0, DATE '2026-03-20', DATE '2026-04-20') AS vstdate",
+    )
+    unprepared = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with changed_settings(spark, AS_IF_LARGE | unprepared):
+        repeats = RepeatSearch(chronic_visits(spark, visits), RESTATED_PERIOD).repeats()
+        assert repeats.count() == 9_999
+    assert any(re.search(r"Join\(skew=true\).*hn.*vstdate", plan) for _, plan in copies)
+
+
+@pytest.mark.parametrize("per_facility", [False, True])
+def test_short_and_long_periods_give_the_same_outcomes(spark, awkward, per_facility):
+    tables = open_tables(spark, awkward)
+    so_far = tables["opitemrece"].where(Period(last=RESTATED_PERIOD.last).contains("vstdate"))
+    tables = tables.replacing(opitemrece=so_far)
+    short, long = (
+        RepeatSearch(tables, period, per_facility=per_facility).outcomes().toArrow()
+        for period in (RESTATED_PERIOD, Period(RESTATED_PERIOD.first, date(2030, 1, 1)))
+    )
+    assert long.num_rows
+    assert_same_rows(short, as_tuples(long))
+
+
 def test_exported_lines_are_scanned_and_encoded_once(all_plans, awkward):
     assert all_plans(export_json_lines, awkward).count("/opitemrece.parquet") == 1
 

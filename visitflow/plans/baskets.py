@@ -30,14 +30,19 @@ def drug_lines(tables: Tables, period: Period | None = None) -> DataFrame:
     return lines.join(tables["drugitems"].select("icode"), "icode", "left_semi")
 
 
-def basket_contents(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def basket_contents(
+    lines: DataFrame, scope: Sequence[str] = (), gathered: bool = False
+) -> DataFrame:
     """Each basket's ``contents``: (icode, total) in code order, without drugs that lack a quantity.
 
     Lines are summed before they are collected, so an array is never longer than the drug list.
+    ``gathered`` spares a shuffle where a join has already brought each basket's lines together.
     """
     key = [*scope, *BASKET_KEY]
-    # Summing scatters a basket's drugs, so collecting them before the next shuffle gains nothing.
-    totals = lines.groupBy(*key, "icode").agg(F.sum("qty").alias("total")).repartition(*key)
+    totals = lines.groupBy(*key, "icode").agg(F.sum("qty").alias("total"))
+    if not gathered:
+        # Summing scatters a basket's drugs, so collecting them before this shuffle gains nothing.
+        totals = totals.repartition(*key)
     entry = F.when(F.col("total").isNotNull(), F.struct("icode", "total"))
     return totals.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias("contents"))
 

@@ -7,9 +7,11 @@
 3. The pair is a *repeat* if both baskets have the same drugs in the same quantities and the same
    diagnoses. If they differ, no older basket is tried.
 
-The report takes these steps in one pass, :meth:`RepeatSearch.outcomes`: each basket is reduced to a
-digest, which travels with it through the look-back. Analyses that choose their own pairs, or look
-into both baskets, pair the keys first and build contents and diagnosis sets for those pairs only.
+The report takes these steps in :meth:`RepeatSearch.outcomes`, which compares digests of baskets.
+Most baskets within reach of a short period are never compared, so there the days are paired first
+and only their baskets get a digest. Over a long period each basket gets one, which travels with it
+through the look-back. Analyses that choose their own pairs, or look into both baskets, pair the
+keys first and build contents and diagnosis sets for those pairs only.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from visitflow.plans.baskets import (
     drug_lines,
     priors_by_day,
 )
+from visitflow.session import SKEW_SETTINGS, changed_settings
 from visitflow.sources.tables import Tables
 from visitflow.workspace import materialize
 
@@ -114,29 +117,13 @@ class RepeatSearch:
 
     def outcomes(self, with_contents: bool = False) -> DataFrame:
         """The kept pairs with ``is_repeat``, and if asked the tested basket's ``contents``."""
-        visit, patient = [*self.scope, "vn"], [*self.scope, "hn"]
-        code_key = set_key(F.sort_array(F.collect_set("icd10"))).alias("code_key")
-        findings = self.findings(self.lines).groupBy(*visit)
-        visits = findings.agg(_is_eligible(self.in_cohort()), code_key)
         key = [*self.scope, *BASKET_KEY, *(["contents"] if with_contents else [])]
-        digest = F.concat(set_key(F.col("contents")), "code_key").alias("digest")
-        described = lookup_join(basket_contents(self.lines, self.scope), visits, visit, "left")
-        baskets = materialize(described.select(*key, "eligible", digest))
-
-        day, in_period = [*patient, "vstdate"], self.period.contains("vstdate")
-        prior = latest_within(patient, "vstdate", "last", self.rules.lookback)
-        priors = (
-            baskets.groupBy(*day)
-            .agg(F.max(F.struct("vn", "digest")).alias("last"))
-            .select(*day, prior.alias("prior"))
-            .where(in_period & F.col("prior").isNotNull())
-        )
-        pairs = lookup_join(baskets.where(in_period & F.col("eligible")), priors, day).select(
-            *key,
-            F.col("prior.last.vn").alias("prior_vn"),
-            F.col("prior.vstdate").alias("prior_date"),
-            equal_keys("digest", "prior.last.digest").alias("is_repeat"),
-        )
+        closed = None not in (self.period.first, self.period.last)
+        short = closed and self.period.length <= self.rules.lookback.max_gap
+        baskets, priors = self._pair_then_describe(key) if short else self._describe_then_pair(key)
+        is_repeat = equal_keys("digest", "prior_digest").alias("is_repeat")
+        pairs = lookup_join(baskets.where("eligible"), priors, [*self.scope, "hn", "vstdate"])
+        pairs = pairs.select(*key, "prior_vn", "prior_date", is_repeat)
         return one_pair_per_visit(pairs, self.scope)
 
     def with_prior(self, baskets: DataFrame, how: str = "inner") -> DataFrame:
@@ -170,6 +157,69 @@ class RepeatSearch:
         """The kept pairs that are repeats."""
         return self.outcomes(with_contents).where("is_repeat")
 
+    def _describe(self, baskets: DataFrame, findings: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Per basket: whether it is ``eligible``, and one ``digest`` of its drugs and diagnoses."""
+        visit = [*self.scope, "vn"]
+        code_key = set_key(F.sort_array(F.collect_set("icd10"))).alias("code_key")
+        visits = findings.groupBy(*visit).agg(_is_eligible(self.in_cohort()), code_key)
+        digest = F.unhex(F.sha2(F.concat(set_key(F.col("contents")), "code_key"), 256))
+        described = lookup_join(baskets, visits, visit, "left")
+        return materialize(described.select(*key, "eligible", digest.alias("digest")))
+
+    def _describe_then_pair(self, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The period's described baskets, and per patient and day the earlier one to compare."""
+        patient, in_period = [*self.scope, "hn"], self.period.contains("vstdate")
+        contents = basket_contents(self.lines, self.scope)
+        baskets = self._describe(contents, self.findings(self.lines), key)
+        prior = latest_within(patient, "vstdate", "last", self.rules.lookback)
+        priors = (
+            baskets.groupBy(*patient, "vstdate")
+            .agg(F.max(F.struct("vn", "digest")).alias("last"))
+            .select(*patient, "vstdate", prior.alias("prior"))
+            .where(in_period & F.col("prior").isNotNull())
+        )
+        return baskets.where(in_period), priors.select(
+            *patient,
+            "vstdate",
+            F.col("prior.last.vn").alias("prior_vn"),
+            F.col("prior.vstdate").alias("prior_date"),
+            F.col("prior.last.digest").alias("prior_digest"),
+        )
+
+    def _pair_then_describe(self, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The same without describing a basket that is on neither side of any pair."""
+        with changed_settings(self.lines.sparkSession, SKEW_SETTINGS):
+            contents = materialize(self._contents_by_tested_date())
+        baskets = self._describe(contents, self.findings(contents), [*key, "tested_date"])
+        priors = baskets.where("vstdate < tested_date").select(
+            *self.scope,
+            "hn",
+            F.col("tested_date").alias("vstdate"),
+            F.col("vn").alias("prior_vn"),
+            F.col("vstdate").alias("prior_date"),
+            F.col("digest").alias("prior_digest"),
+        )
+        return baskets.where("vstdate = tested_date"), priors
+
+    def _contents_by_tested_date(self) -> DataFrame:
+        """For each patient's ``tested_date`` that has an earlier basket: that one and the day's."""
+        priors = priors_by_day(self.lines, self.rules.lookback, self.scope)
+        sides = priors.where(self.period.contains("vstdate")).select(
+            *(F.col(name).alias(f"side_{name}") for name in (*self.scope, "hn")),
+            F.explode(F.array("vstdate", "prior_date")).alias("side_date"),
+            F.col("vstdate").alias("tested_date"),
+            "prior_vn",
+        )
+        # With plain keys the sums need no shuffle of their own, unless Spark splits a crowded day.
+        matches = [
+            F.col("hn") == F.col("side_hn"),
+            F.col("vstdate") == F.col("side_date"),
+            *(F.equal_null(name, f"side_{name}") for name in self.scope),
+            (F.col("vstdate") == F.col("tested_date")) | F.equal_null("vn", "prior_vn"),
+        ]
+        lines = self.lines.join(sides, matches)
+        return basket_contents(lines, [*self.scope, "tested_date"], gathered=True)
+
 
 def _is_eligible(in_cohort: Column) -> Column:
     """Over a visit's findings: whether it has a cohort diagnosis and no procedure."""

@@ -9,11 +9,14 @@ from math import ceil
 from pyspark.sql import SparkSession
 
 # Every setting that the jobs count on is in this file. These can be given to a running session.
+SKEW_SETTINGS = {
+    # Split an oversized join partition even when the next step then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 RUNTIME_SETTINGS = {
     # JSON allows a member name twice. Without this, such a body is taken for invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split an oversized join partition even when the next step then needs its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Join by hashing instead of sorting when every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
